@@ -29,13 +29,17 @@ class StarModel:
 
     def __init__(self, spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
                  ordering: dict | None = None, feeds: DataFrame | None = None,
-                 erp_costs: DataFrame | None = None):
+                 erp_costs: DataFrame | None = None, current: DataFrame | None = None,
+                 row_bounds: dict[str, int] | None = None):
         self.spark = ensure_session(spark)
         self.folder = folder
         self.as_of = as_of
         self.ordering = ordering or {}
         self._feeds = feeds
         self._erp_costs = erp_costs
+        self._current = current
+        if row_bounds:
+            self.__dict__["_line_counts"] = dict(row_bounds)
 
     # raw layer
     @cached_property
@@ -71,6 +75,9 @@ class StarModel:
         return validate_records(self.feeds)
 
     def current(self, entity: str) -> DataFrame:
+        """Current raw records of an entity: given, or the last valid line per GID of its feed."""
+        if self._current is not None:
+            return self._current.filter(self._current.entity == entity)
         return current_records(self.judged(entity))
 
     @cached_property
