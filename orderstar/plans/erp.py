@@ -14,6 +14,30 @@ from orderstar.sources import erp
 from orderstar.sources.tables import read_table
 
 ERP_ENTITY = "erp_costs"
+
+# DuckDB SQL stating the ERP queries' results over the landed cost log (view ``cost_changes``).
+ERP_SCAN_SQL = "SELECT sku, unit_cost, on_hand, updated_at FROM cost_changes"
+ERP_UPSERT_SQL = """
+SELECT sku, unit_cost, on_hand, updated_at AS erp_updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY sku ORDER BY updated_at DESC) AS rn FROM cost_changes)
+WHERE rn = 1
+"""
+DIM_INVENTORY_SQL = f"SELECT sku, on_hand, unit_cost FROM ({ERP_UPSERT_SQL})"
+COST_MERGE_SQL = """
+WITH target AS (
+  SELECT sku, unit_cost, on_hand, updated_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY sku ORDER BY updated_at DESC) AS rn
+    FROM cost_changes WHERE updated_at <= TIMESTAMP '2025-07-01 02:00:00') WHERE rn = 1),
+source AS (
+  SELECT sku, unit_cost, on_hand FROM (
+    SELECT *, row_number() OVER (PARTITION BY sku ORDER BY updated_at DESC) AS rn
+    FROM cost_changes WHERE updated_at > TIMESTAMP '2025-07-01 02:00:00') WHERE rn = 1)
+SELECT coalesce(s.sku, t.sku) AS sku,
+       CASE WHEN s.sku IS NOT NULL THEN s.unit_cost ELSE t.unit_cost END AS unit_cost,
+       CASE WHEN s.sku IS NOT NULL THEN s.on_hand ELSE t.on_hand END AS on_hand,
+       CASE WHEN s.sku IS NOT NULL THEN TIMESTAMP '2026-06-01 00:00:00' ELSE t.updated_at END AS updated_at
+FROM target t FULL OUTER JOIN source s ON t.sku = s.sku
+"""
 # The first nightly ERP batch and the time a cost merge is stamped with.
 FIRST_NIGHTLY_BATCH = dt.datetime(2025, 7, 1, 2, 0, 0)
 MERGE_TIME = dt.datetime(2026, 6, 1, 0, 0, 0)

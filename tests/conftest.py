@@ -15,10 +15,8 @@ def build_session(*args, **kwargs):
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="orderstar-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="run-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     yield session
 
 
