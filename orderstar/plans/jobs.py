@@ -177,3 +177,23 @@ def sync_costs(spark: SparkSession, wh: Warehouse, log: DataFrame, bookmark: dt.
 
 
 __all__ = ["DEFAULT_AS_OF"]
+
+
+def domain_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """NOT NULL and allowed-value checks on the replay's raw and control tables and the event ledger."""
+    from orderstar.plans.webhooks import event_ledger
+    wh = replay_warehouse(spark, folder)
+    checks = [
+        quality.domain_violations("raw.records", wh.raw_records(),
+                                  ["gid", "payload", "load_id", "extracted_at"]),
+        quality.domain_violations("raw.rejects", wh.rejects(), ["reject_id", "entity", "payload", "reason", "load_id"]),
+        quality.domain_violations("meta.load_audit", wh.audit_rows(), ["load_id", "status", "at"],
+                                  {"status": quality.LOAD_STATUSES}),
+        quality.domain_violations("meta.watermarks", wh.watermark_rows(), ["entity"]),
+        quality.domain_violations("meta.webhook_events", event_ledger(spark, folder),
+                                  ["event_id", "hmac_valid", "status"], {"status": quality.EVENT_STATUSES}),
+    ]
+    out = checks[0]
+    for c in checks[1:]:
+        out = out.unionByName(c)
+    return out
