@@ -33,11 +33,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 def dedup_keep_last(validated: DataFrame) -> DataFrame:
     """Per entity, load and GID, the ``record_no`` of the last valid line.
 
-    Validation comes first, so an invalid later copy leaves the valid earlier one.
+    Validation comes first, so an invalid later copy leaves the valid earlier
+    one. Validity is folded into the aggregate rather than filtered first: a
+    filter on a derived column would be pushed below the projection and parse
+    every line twice.
     """
-    return (validated.filter(F.col("valid"))
-            .groupBy("entity", "load_id", "gid")
-            .agg(F.max("record_no").alias("record_no")))
+    kept = (validated.groupBy("entity", "load_id", "gid")
+            .agg(F.max(F.when(F.col("valid"), F.col("record_no"))).alias("record_no")))
+    return kept.filter(F.col("record_no").isNotNull())
 
 
 def current_records(validated: DataFrame) -> DataFrame:
@@ -45,7 +48,11 @@ def current_records(validated: DataFrame) -> DataFrame:
 
     Columns: entity, gid, load_id, record_no, extracted_at, updated_at, payload.
     An older record sent later still wins: arrival order, not update time, decides.
+    Validity leads the ordering key, so a GID's winner is valid whenever it has
+    a valid line; groups without one are dropped after the aggregate. (A valid
+    line always has a GID. Filtering on the GID itself would be pushed below the
+    aggregate into the parse and evaluate it twice.)
     """
-    valid = validated.filter(F.col("valid"))
-    return latest_per_key(valid, ["entity", "gid"], ["load_id", "record_no"],
-                          ["extracted_at", "updated_at", "payload"])
+    won = latest_per_key(validated, ["entity", "gid"], ["valid", "load_id", "record_no"],
+                         ["extracted_at", "updated_at", "payload"])
+    return won.filter(F.col("valid")).drop("valid")

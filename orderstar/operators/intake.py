@@ -35,8 +35,9 @@ def incremental_inclusive(lines: DataFrame, bookmarks: DataFrame) -> DataFrame:
 
 def high_watermark(judged: DataFrame) -> DataFrame:
     """Greatest update time per entity and load over valid lines (before dedup)."""
-    return (judged.filter(F.col("valid")).groupBy("entity", "load_id")
-            .agg(F.max("updated_at").alias("high_watermark")))
+    marks = (judged.groupBy("entity", "load_id")
+             .agg(F.max(F.when(F.col("valid"), F.col("updated_at"))).alias("high_watermark")))
+    return marks.filter(F.col("high_watermark").isNotNull())
 
 
 def entity_counts(judged: DataFrame, keys=("entity",)) -> DataFrame:

@@ -16,6 +16,7 @@ from orderstar.operators.current import latest_per_key
 from orderstar.plans import loads
 from orderstar.plans.erp import ERP_ENTITY, stored_bookmark
 from orderstar.plans.model import DEFAULT_AS_OF, StarModel
+from orderstar.plans.rebuild import write_star
 from orderstar.plans.warehouse import Warehouse, committed_bookmarks, fold_audit
 from orderstar.session import ensure_session, fresh_dir
 from orderstar.sources import erp
@@ -105,8 +106,7 @@ def watermark_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def _rebuilt(spark: SparkSession, folder: str, label: str) -> dict[str, DataFrame]:
     wh = _warehouse(spark, label)
-    model = StarModel(spark, folder)
-    return wh.write_build(0, model.tables())
+    return write_star(StarModel(spark, folder), wh, 0)
 
 
 def star_schema_rebuild(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,9 +117,13 @@ def star_schema_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Every gate's violation count over the written star schema (one Spark job)."""
+    """Every gate's violation count over the written star schema, as one SQL statement."""
     built = _rebuilt(spark, folder, "quality")
-    return quality.gate_counts(quality.short_names(built))
+    views = {}
+    for name, df in quality.short_names(built).items():
+        views[name] = f"quality_{name}"
+        df.createOrReplaceTempView(views[name])
+    return spark.sql(quality.gates_sql(views))
 
 
 def run_quality_report(spark: SparkSession, folder: str) -> list[tuple[str, int]]:

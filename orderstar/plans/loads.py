@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from orderstar.operators import intake, quality
 from orderstar.operators.current import latest_per_key
 from orderstar.operators.validate import validate_records
-from orderstar.plans.model import DEFAULT_AS_OF, StarModel
+from orderstar.plans.model import DEFAULT_AS_OF
+from orderstar.plans.rebuild import rebuild_from
 from orderstar.plans.warehouse import Warehouse, committed_bookmarks
 from orderstar.sources.feeds import ENTITIES, LOAD_ORDER
 
@@ -69,14 +70,17 @@ def rebuild(spark: SparkSession, wh: Warehouse, build_id: int, erp_costs: DataFr
     raw = wh.raw_records()
     current = latest_per_key(raw, ["entity", "gid"], ["load_id", "record_no"],
                              ["extracted_at", "updated_at", "payload"])
-    bounds = {r["entity"]: r["count"] for r in raw.groupBy("entity").count().collect()}
-    model = StarModel(spark, wh.root, as_of=as_of, current=current, erp_costs=erp_costs,
-                      row_bounds={e: bounds.get(e, 0) for e in ENTITIES})
-    return wh.write_build(build_id, model.tables())
+    return rebuild_from(spark, wh, build_id, current=current, erp_costs=erp_costs, as_of=as_of)
 
 
-def run_gates(tables: dict[str, DataFrame]) -> list[tuple[str, int]]:
-    counts = quality.gate_counts(quality.short_names(tables)).collect()
+def run_gates(tables: dict[str, DataFrame], prefix: str = "gate") -> list[tuple[str, int]]:
+    """Every gate over written tables, as one SQL statement over temporary views."""
+    views = {}
+    for name, df in quality.short_names(tables).items():
+        views[name] = f"{prefix}_{name}"
+        df.createOrReplaceTempView(views[name])
+    spark = next(iter(tables.values())).sparkSession
+    counts = spark.sql(quality.gates_sql(views)).collect()
     return [(r["check_name"], r["violations"]) for r in counts]
 
 

@@ -18,7 +18,7 @@ from orderstar.operators.current import current_records
 from orderstar.operators.validate import validate_records
 from orderstar.session import ensure_session
 from orderstar.sources import erp
-from orderstar.sources.feeds import ENTITIES, read_feed, read_feeds
+from orderstar.sources.feeds import ENTITIES, read_feed, read_feeds, spread
 
 # Reporting date of the landed data: the calendar runs to 30 days after it.
 DEFAULT_AS_OF = dt.date(2026, 6, 1)
@@ -49,6 +49,9 @@ class StarModel:
     def feed(self, entity: str) -> DataFrame:
         if self._feeds is not None:
             return self._feeds.filter(self._feeds.entity == entity)
+        return spread(self._raw_feed(entity), self.feed_lines(entity))
+
+    def _raw_feed(self, entity: str) -> DataFrame:
         return read_feed(self.spark, self.folder, entity)
 
     def feed_lines(self, entity: str) -> int:
@@ -59,7 +62,8 @@ class StarModel:
         """
         cache = self.__dict__.setdefault("_line_counts", {})
         if entity not in cache:
-            cache[entity] = self.feed(entity).count()
+            source = self._raw_feed(entity) if self._feeds is None else self.feed(entity)
+            cache[entity] = source.count()
         return cache[entity]
 
     def ordering_for(self, entity: str) -> dict:
@@ -68,11 +72,16 @@ class StarModel:
         return opts
 
     def judged(self, entity: str) -> DataFrame:
-        return validate_records(self.feed(entity))
+        """One feed's lines judged by that entity's rules only (small plans, one parse)."""
+        return validate_records(self.feed(entity), entities=[entity])
 
     @cached_property
     def validated(self) -> DataFrame:
-        return validate_records(self.feeds)
+        """All feeds judged, each by its own rules, as one DataFrame."""
+        if self._feeds is not None:
+            return validate_records(self.feeds)
+        parts = [self.judged(e) for e in ENTITIES]
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
     def current(self, entity: str) -> DataFrame:
         """Current raw records of an entity: given, or the last valid line per GID of its feed."""

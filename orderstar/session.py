@@ -35,7 +35,9 @@ def build_session(master: str | None = None, app_name: str = "orderstar",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the warehouse settings and no web UI."""
     builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false"))
+               .config("spark.ui.showConsoleProgress", "false")
+               # Call-site capture for error messages costs about a millisecond per Column call.
+               .config("spark.python.sql.dataFrameDebugging.enabled", "false"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:

@@ -23,23 +23,23 @@ LOAD_ORDER = ("products", "customers", "orders")
 FEED_COLUMNS = ["entity", "record_no", "load_id", "extracted_at", "payload"]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer splits than cores.
+def spread(df: DataFrame, lines: int, below: int = 5_000_000) -> DataFrame:
+    """Spread a small feed over all cores before parsing it.
 
     Parsing JSON dominates the feed jobs; a small file with few row groups
-    would otherwise parse on one or two cores. Large inputs already have more
-    splits than cores and are left as they are (no shuffle).
+    would otherwise parse on one or two cores. Feeds of ``below`` lines or more
+    already span many splits and are left as they are, so large inputs never
+    pay for this shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if lines < below:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 
 def read_feed(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     """The landed lines of one entity's feed, tagged with the entity name."""
     df = read_table(spark, folder, FEED_TABLES[entity])
-    return spread(df.select(F.lit(entity).alias("entity"), "record_no", "load_id", "extracted_at", "payload"))
+    return df.select(F.lit(entity).alias("entity"), "record_no", "load_id", "extracted_at", "payload")
 
 
 def read_feeds(spark: SparkSession, folder: str, entities=ENTITIES) -> DataFrame:

@@ -1,10 +1,26 @@
-"""Parquet tables of one landing folder, read by name."""
+"""Parquet tables of one landing folder, read by name with their fixed schemas."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+FEED_SCHEMA = "record_no bigint, load_id bigint, extracted_at timestamp, payload string"
+# Schemas of the landed tables; reading with them skips a schema-inference job per read.
+LANDED_SCHEMAS = {
+    "order_feed": FEED_SCHEMA,
+    "product_feed": FEED_SCHEMA,
+    "customer_feed": FEED_SCHEMA,
+    "api_pages": "run_id bigint, entity string, page_no bigint, fetched_at timestamp, body string",
+    "deliveries": ("seq bigint, received_at timestamp, body binary, signature string, event_id string, "
+                   "topic string"),
+    "cost_changes": "sku string, unit_cost decimal(12,2), on_hand int, updated_at timestamp_ntz",
+    "bookmarks": "entity string, last_updated_at timestamp",
+}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``folder`` (``<folder>/<name>.parquet``)."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    reader = spark.read
+    if name in LANDED_SCHEMAS:
+        reader = reader.schema(LANDED_SCHEMAS[name])
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
