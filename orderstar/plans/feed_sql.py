@@ -113,3 +113,25 @@ FROM both_"""
 RAW_UPSERT_SQL = " UNION ALL ".join(
     f"SELECT entity, gid AS shopify_gid, payload, load_id, timezone('UTC', extracted_at) AS extracted_at "
     f"FROM ({current_sql(e)})" for e in RULES)
+
+JSONL_SCAN_SQL = " UNION ALL ".join(
+    f"SELECT entity, record_no, load_id, timezone('UTC', extracted_at) AS extracted_at, gid, updated_at, payload "
+    f"FROM ({judged_sql(e)})" for e in RULES)
+
+INCREMENTAL_INCLUSIVE_SQL = f"""
+SELECT j.entity, j.record_no, j.load_id
+FROM ({ALL_JUDGED_SQL}) j LEFT JOIN bookmarks b ON b.entity = j.entity
+WHERE b.last_updated_at IS NULL OR j.updated_at IS NULL
+   OR j.updated_at >= timezone('UTC', b.last_updated_at)"""
+
+LATE_RECORDS_SQL = f"""
+WITH v AS (SELECT * FROM ({ALL_JUDGED_SQL}) WHERE reason_path IS NULL),
+per AS (SELECT entity, load_id, max(updated_at) AS m FROM v GROUP BY ALL),
+prior AS (SELECT a.entity, a.load_id, max(b.m) AS prior_max FROM per a JOIN per b
+          ON a.entity = b.entity AND b.load_id < a.load_id GROUP BY ALL)
+SELECT v.entity, v.record_no, v.load_id, v.gid, v.updated_at, p.prior_max
+FROM v JOIN prior p USING (entity, load_id) WHERE v.updated_at < p.prior_max"""
+
+CHANGE_ORDER_SQL = " UNION ALL ".join(
+    f"SELECT entity, gid, updated_at, row_number() OVER (ORDER BY updated_at, gid) AS change_rank "
+    f"FROM ({current_sql(e)})" for e in RULES)
