@@ -208,13 +208,18 @@ def delivery_outcomes(deliveries: DataFrame, secret: bytes, seen: DataFrame | No
     authorized = authorized.withColumn("ledger_id", ledger_id(F.col("event_id")))
     firsts = (authorized.filter("authorized").groupBy("ledger_id")
               .agg(F.min("seq").alias("_first_seq")))
-    marked = authorized.join(firsts, "ledger_id", "left")
-    dup = F.col("authorized") & _non_empty(F.col("event_id")) & (F.col("seq") > F.col("_first_seq"))
+    # Only deliveries with an id can be duplicates; the id-less ones (all under
+    # 'unknown') skip the join, so they never form a hot key on its probe side.
+    has_id = _non_empty(F.col("event_id"))
+    with_id = authorized.filter(has_id).join(firsts, "ledger_id", "left")
+    dup = F.col("authorized") & (F.col("seq") > F.col("_first_seq"))
     if seen is not None:
         prior = seen.select(F.col("ledger_id").alias("_seen_id")).distinct().withColumn("_seen", F.lit(True))
-        marked = marked.join(prior, marked["ledger_id"] == prior["_seen_id"], "left").drop("_seen_id")
-        dup = dup | (F.col("authorized") & _non_empty(F.col("event_id")) & F.col("_seen").isNotNull())
-    marked = marked.withColumn("is_duplicate", dup)
+        with_id = with_id.join(prior, with_id["ledger_id"] == prior["_seen_id"], "left").drop("_seen_id")
+        dup = dup | (F.col("authorized") & F.col("_seen").isNotNull())
+    with_id = with_id.select(*authorized.columns, dup.alias("is_duplicate"))
+    without_id = authorized.filter(~has_id).withColumn("is_duplicate", F.lit(False))
+    marked = with_id.unionByName(without_id)
     normalized = normalize_orders(parse_deliveries(marked))
     reason = order_rule_failure(normalized)
     outcome = (F.when(~F.col("authorized"), F.lit("unauthorized"))
