@@ -44,7 +44,7 @@ MERGE_TIME = dt.datetime(2026, 6, 1, 0, 0, 0)
 
 
 def stored_bookmark(spark: SparkSession, folder: str, entity: str) -> dt.datetime | None:
-    """The stored bookmark of one entity (a single value read on the driver)."""
+    """The stored bookmark of one entity (a single value read on the Spark driver)."""
     rows = (read_table(spark, folder, "bookmarks").filter(F.col("entity") == entity)
             .select("last_updated_at").limit(1).collect())
     return rows[0][0] if rows else None
