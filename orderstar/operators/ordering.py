@@ -52,8 +52,25 @@ def _fill_value(dtype: T.DataType):
     raise TypeError(f"unsupported group column type: {dtype}")
 
 
+def _sample_column(f: T.StructField) -> Column:
+    """A key column as collected for boundaries; instants travel as epoch microseconds.
+
+    Collected timestamps would become local-time Python datetimes, which are
+    ambiguous around daylight-saving changes on some hosts.
+    """
+    if isinstance(f.dataType, T.TimestampType):
+        return F.unix_micros(F.col(f.name)).alias(f.name)
+    return F.col(f.name)
+
+
+def _literal(value, f: T.StructField) -> Column:
+    if isinstance(f.dataType, T.TimestampType):
+        return F.timestamp_micros(F.lit(value))
+    return F.lit(value).cast(f.dataType)
+
+
 def _literal_struct(row, fields: Sequence[T.StructField]) -> Column:
-    return F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in fields])
+    return F.struct(*[_literal(row[f.name], f).alias(f.name) for f in fields])
 
 
 def _bucket_expr(key: Column, bounds: list[Column]) -> Column:
@@ -92,7 +109,7 @@ def assign_buckets(df: DataFrame, order_cols: Sequence[str], group_cols: Sequenc
         return work.withColumn("_bucket", F.lit(0)), 1
 
     fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / max(1, n))
-    sample = (work.select(*[f.name for f in key_fields]).sample(False, fraction, seed)
+    sample = (work.select(*[_sample_column(f) for f in key_fields]).sample(False, fraction, seed)
               .orderBy(*[f.name for f in key_fields]).collect())
     picks, last = [], None
     for i in range(1, buckets):

@@ -64,3 +64,14 @@ def test_sequences_do_not_depend_on_bucketing(spark):
     b = _model(spark, ordering={"rows_per_bucket": 1}).fact_orders
     cols = ["order_gid", "customer_order_seq", "running_revenue", "customer_key"]
     assert sorted(a.select(cols).collect(), key=str) == sorted(b.select(cols).collect(), key=str)
+
+
+def test_bucketed_facts_equal_single_bucket_on_landed_data(spark, data_dir):
+    import os
+    folder = os.path.join(data_dir, "odd")
+    cols = ["order_gid", "customer_order_seq", "running_revenue", "customer_key"]
+    one = StarModel(spark, folder).fact_orders.select(cols).collect()
+    many = StarModel(spark, folder, ordering={"rows_per_bucket": 97, "row_count": 3300}).fact_orders.select(cols)
+    assert sorted(one, key=str) == sorted(many.collect(), key=str)
+    keys = StarModel(spark, folder, ordering={"rows_per_bucket": 13, "row_count": 800}).dim_customer
+    assert sorted(keys.collect(), key=str) == sorted(StarModel(spark, folder).dim_customer.collect(), key=str)
