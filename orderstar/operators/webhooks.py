@@ -55,6 +55,15 @@ def _string(v: Column) -> Column:
     return F.when(_is(v, "STRING"), F.try_variant_get(v, "$", "string"))
 
 
+def _scalar_text(v: Column) -> Column:
+    """Text of a JSON scalar (a number keeps its digits); NULL when absent or null.
+
+    Line items are not validated, so their values travel as they came: a
+    numeric price still reaches staging as its text.
+    """
+    return F.when(~_absent_or_null(v), F.try_variant_get(v, "$", "string"))
+
+
 def _digits(v: Column) -> Column:
     """Exact digits of a JSON integer id (never via double); a string id is kept as is."""
     k = _kind(v)
@@ -107,11 +116,11 @@ def _line_node(e: Column) -> Column:
         build_gid("LineItem", _digits(F.try_variant_get(e, "$.id", "variant"))))
     return F.struct(
         gid.alias("id"),
-        _string(F.try_variant_get(e, "$.title", "variant")).alias("title"),
+        _scalar_text(F.try_variant_get(e, "$.title", "variant")).alias("title"),
         F.try_variant_get(e, "$.quantity", "int").alias("quantity"),
-        _string(F.try_variant_get(e, "$.sku", "variant")).alias("sku"),
+        _scalar_text(F.try_variant_get(e, "$.sku", "variant")).alias("sku"),
         product.alias("product"),
-        F.struct(F.struct(_string(F.try_variant_get(e, "$.price", "variant")).alias("amount"))
+        F.struct(F.struct(_scalar_text(F.try_variant_get(e, "$.price", "variant")).alias("amount"))
                  .alias("shopMoney")).alias("originalUnitPriceSet"),
     )
 

@@ -143,13 +143,18 @@ def reject_sink(spark: SparkSession, folder: str) -> DataFrame:
     return wh.rejects().select("reject_id", "entity", "payload", F.col("reason").alias("reason_path"), "load_id")
 
 
+def write_archive(spark: SparkSession, folder: str, path: str) -> str:
+    """Write each load's valid, deduplicated records of every feed as JSON lines under ``path``."""
+    valid = StarModel(spark, folder).validated.filter("valid")
+    kept = latest_per_key(valid, ["entity", "load_id", "gid"], ["record_no"], ["extracted_at", "payload"])
+    loads.archive_records(kept, path)
+    return path
+
+
 def jsonl_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive each load's valid deduplicated records as JSON lines; the archive read back."""
     wh = _warehouse(spark, "archive")
-    valid = StarModel(spark, folder).validated.filter("valid")
-    kept = latest_per_key(valid, ["entity", "load_id", "gid"], ["record_no"], ["extracted_at", "payload"])
-    loads.archive_records(kept, wh.path("archive"))
-    back = spark.read.text(wh.path("archive"))
+    back = spark.read.text(write_archive(spark, folder, wh.path("archive")))
     return back.select(
         "entity", F.col("load_date").cast("date").alias("load_date"), F.col("load_id").cast("long").alias("load_id"),
         F.get_json_object("value", "$.id").alias("gid"), F.col("value").alias("payload"))

@@ -63,6 +63,20 @@ def read_jsonl(spark: SparkSession, path: str, entity: str, load_id: int | None
     )
 
 
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Feed rows from a JSON-line archive partitioned by entity, load date and load id.
+
+    Each archived load holds one record per id, so the position of a line
+    inside its load never decides a winner; ``record_no`` is a unique id only.
+    """
+    lines = spark.read.text(path)
+    return lines.select(
+        "entity", F.monotonically_increasing_id().alias("record_no"),
+        F.col("load_id").cast("bigint").alias("load_id"),
+        F.col("load_date").cast("timestamp").alias("extracted_at"),
+        F.col("value").alias("payload"))
+
+
 def scan_records(feed: DataFrame) -> DataFrame:
     """Feed lines with ``gid`` and ``updated_at`` exposed as columns.
 
