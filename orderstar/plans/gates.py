@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstar.operators import quality
@@ -32,9 +34,29 @@ def item_revenue_reconciles_per_order(spark: SparkSession, folder: str) -> DataF
     return quality.item_revenue_reconciles_per_order(t["fact_orders"], t["fact_order_items"])
 
 
+def _as_views(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Register the model's tables as uniquely named temporary views."""
+    tag = uuid.uuid4().hex[:8]
+    views = {}
+    for name, df in _tables(spark, folder).items():
+        views[name] = f"gate_{tag}_{name}"
+        df.createOrReplaceTempView(views[name])
+    return views
+
+
 def key_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.key_constraints(_tables(spark, folder))
+    """Key checks of every table, one SQL statement (analyzed once, not call by call)."""
+    views = _as_views(spark, folder)
+    out = spark.sql(quality.key_constraints_sql(views))
+    for v in views.values():
+        spark.catalog.dropTempView(v)
+    return out
 
 
 def foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.foreign_keys(_tables(spark, folder))
+    """The four star-schema links, one SQL statement."""
+    views = _as_views(spark, folder)
+    out = spark.sql(quality.foreign_keys_sql(views))
+    for v in views.values():
+        spark.catalog.dropTempView(v)
+    return out
