@@ -8,6 +8,7 @@ joins and skewed partitions at run time.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,14 +55,18 @@ def shared_dir(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Jobs
     that need a scratch or output location take a fresh sub-folder of it, so a
-    lost executor never loses a written table.
+    lost executor never loses a written table. Only a local-mode session, where
+    every task runs on this one machine, gets its own folder when none is set;
+    on a cluster an unset folder is an error, never a machine-local fallback.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
-    return path
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return path
+    if spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(path)
+        return spark.sparkContext.getCheckpointDir() or path
+    raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
