@@ -17,8 +17,12 @@ from orderstar.session import fresh_dir
 from orderstar.sources.tables import read_table
 
 ARRIVALS = "doc_id bigint, digest binary, file string"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Else each of the many small stores reserves megabytes of disk that it never fills.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def text_digest(text: Column) -> Column:
@@ -40,13 +44,15 @@ def stream_classes(spark: SparkSession, arrivals: str, root: str, max_files: int
     def save(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{root}/classes/batch={batch}")
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, DISK_STORE)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         (classes.writeStream.outputMode("update").option("checkpointLocation", f"{root}/state")
          .trigger(availableNow=True).foreachBatch(save).start().awaitTermination())
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
     seen = spark.read.schema("digest binary, keeper struct<doc_id: bigint, file: string>, copies bigint, batch int")
     return seen.parquet(f"{root}/classes").groupBy("digest").agg(
         F.max("keeper").alias("keeper"), F.max("copies").alias("copies"))
