@@ -73,7 +73,8 @@ def find_copies(docs: DataFrame, digest=text_digest, max_files: int | None = Non
                  F.sha2(text, 256).alias("text_sha256")).write.parquet(f"{root}/arrivals"))
     classes = stream_classes(spark, f"{root}/arrivals", root, max_files)
     hit = classes.filter("copies > 1").select("digest", F.col("keeper.file").alias("keep_file"))
-    members = hashed.join(hit, "digest")
+    hashed.join(hit, "digest").write.parquet(f"{root}/members")
+    members = spark.read.schema("digest binary, doc_id bigint, text string, keep_file string").parquet(f"{root}/members")
     equal = members.groupBy("digest", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     judged = (members.join(equal, ["digest", "text"])
               .select("doc_id", "keep_id", "group_size", F.sha2("text", 256).alias("text_sha256"),
