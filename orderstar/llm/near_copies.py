@@ -34,8 +34,9 @@ from orderstar.session import fresh_dir
 from orderstar.sources.tables import read_table
 
 WORDS, PERCENT = 5, 80  # words of an n-gram, and least similarity in per cent
-#: Share of the hashes looked at beyond those in which two partners can differ: first over all sets, then over the rest.
-FIRST_SLACK, SECOND_SLACK = 0.3, 3.0
+#: How many of a set's smallest hashes to look at beyond those in which two partners can differ, as a share of
+#: the set: first over all sets, then over the rest. More of them cost more rows and rule out more sets.
+FIRST_EXTRA, SECOND_EXTRA = 0.1, 0.3
 GROUP_TOKENS = 150_000
 MATRIX_COLUMNS = 4096
 MARK_BITS = 1 << 25  # of the filter that marks the texts to read again; fixed, whatever their number
@@ -78,19 +79,14 @@ def _least(n: int, percent: int) -> int:
     return -(-n * percent // 100)
 
 
-def _extra(n: int, percent: int, slack: float) -> int:
-    return 1 + int(n * slack * (100 - percent) / 100)
-
-
-def _looked_at(n: int, percent: int, slack: float) -> int:
+def _looked_at(n: int, percent: int, extra: float) -> int:
     """How many of a set's smallest hashes to look at, so that partners share ``_needed`` of them."""
-    return min(n, n - _least(n, percent) + _extra(n, percent, slack))
+    return min(n, n - _least(n, percent) + 1 + int(n * extra))
 
 
-def _needed(n: Column, percent: int, slack: float) -> Column:
+def _needed(n: Column, percent: int, extra: float) -> Column:
     """How many of the hashes looked at any partner shares: the extra ones of the smallest partner."""
-    smallest = F.ceil(n * percent / 100)
-    return 1 + F.floor(smallest * slack * (100 - percent) / 100)
+    return 1 + F.floor(F.ceil(n * percent / 100) * extra)
 
 
 def _read_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -101,7 +97,7 @@ def _read_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for first, last, data, offsets in text_chunks(batch.column(1)):
                 sets = ngram_sets(data, offsets, words)
                 digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-                heads = [s[:_looked_at(len(s), percent, FIRST_SLACK)] for s in sets]
+                heads = [s[:_looked_at(len(s), percent, FIRST_EXTRA)] for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[first:last], pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary()),
                      pa.array([int.from_bytes(d[:8], "little", signed=True) for d in digests], pa.int64()), _lists(heads)],
@@ -149,7 +145,7 @@ def _possible(sets: DataFrame, percent: int) -> DataFrame:
     shared = tokens.groupBy("token").agg(F.min("set_key").alias("one"), F.max("set_key").alias("other")).filter("one != other")
     counts = tokens.select("doc_id", "token").join(shared.select("token"), "token").groupBy("doc_id").agg(F.count("*").alias("n"))
     left = sets.select("doc_id", "n_shingles", "digest").join(counts, "doc_id")
-    return (left.filter(F.col("n") >= _needed(F.col("n_shingles"), percent, FIRST_SLACK))
+    return (left.filter(F.col("n") >= _needed(F.col("n_shingles"), percent, FIRST_EXTRA))
             .groupBy("digest").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
 
 
@@ -162,7 +158,7 @@ def _rarest_shared(sets: DataFrame, percent: int) -> DataFrame:
     spread = tokens.groupBy("token").agg(F.count("*").alias("spread")).filter("spread > 1")
     shared = tokens.join(spread, "token").groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("spread", "token"))).alias("shared"), F.min("token").alias("kin"))
-    surplus = F.size("shared") - _needed(F.col("n"), percent, SECOND_SLACK) + 1
+    surplus = F.size("shared") - _needed(F.col("n"), percent, SECOND_EXTRA) + 1
     return (sets.select("doc_id", "n").join(shared, "doc_id").withColumn("surplus", surplus.cast("int"))
             .filter("surplus > 0").select("doc_id", "n", "kin", F.slice("shared.token", F.lit(1), F.col("surplus")).alias("rare")))
 
@@ -262,7 +258,7 @@ def similarity_classes(docs: DataFrame, words: int = WORDS, percent: int = PERCE
     _whole_sets(docs, spark.read.schema("doc_id bigint").parquet(f"{root}/possible"), words).write.parquet(f"{root}/whole")
     whole = spark.read.schema("doc_id bigint, tokens array<bigint>").parquet(f"{root}/whole").withColumn("n", F.size("tokens"))
     looked_at = F.least("n", F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-                        + F.floor(F.col("n") * SECOND_SLACK * (100 - percent) / 100)).cast("int")
+                        + F.floor(F.col("n") * SECOND_EXTRA)).cast("int")
     rarest = _rarest_shared(whole.select("doc_id", "n", F.slice("tokens", F.lit(1), looked_at).alias("head")), percent)
     _groups(rarest).select("doc_id", "part", "rare").write.parquet(f"{root}/groups")
     groups = spark.read.schema("doc_id bigint, part bigint, rare array<bigint>").parquet(f"{root}/groups")
