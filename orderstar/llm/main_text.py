@@ -41,7 +41,7 @@ OTHER_MARKS = frozenset("ad ads advert adverts advertisement banner sponsor spon
                         "alert popup modal comment comments respond sidebar menu nav navigation navbar breadcrumb "
                         "breadcrumbs header footer share sharing social related newsletter subscribe login search "
                         "widget".split())
-OTHER = "other"
+OTHER, OTHER_INSIDE = "other", "other inside"  # the latter within an article, which goes on after it
 TAG_SCORE, UNKNOWN_WORD_SCORE = -0.01, 0.1
 
 
@@ -62,7 +62,9 @@ def read_page(page: str) -> Iterator[tuple[str | None, str, bool]]:
 
     def current() -> str:
         kinds = [k for _, k in open_kinds if k]
-        return OTHER if OTHER in kinds else kinds[-1] if kinds else "body"
+        if OTHER in kinds:
+            return OTHER_INSIDE if any(n == "article" for n, _ in open_kinds) else OTHER
+        return kinds[-1] if kinds else "body"
 
     for tag in TAG.finditer(page):
         if tag.start() > at:
@@ -97,11 +99,11 @@ def learn_weights(pages: Iterable[str]) -> dict[str, float]:
         for kind, text, _ in read_page(page):
             depth += (kind == "article") - (kind == "/article") if not text else 0
             if text:
-                (inside if depth > 0 and kind != OTHER else outside)[kind] += len(text.split())
+                (inside if depth > 0 and kind != OTHER_INSIDE else outside)[kind] += len(text.split())
     total_in, total_out = 1 + inside.total(), 1 + outside.total()
     weights = {k: math.log((inside[k] + 0.5) / total_in) - math.log((outside[k] + 0.5) / total_out)
                for k in inside.keys() | outside.keys()}
-    return {"article": 1.0, "main": 1.0} | weights | {OTHER: min(-1.0, weights.get(OTHER, -1.0))}
+    return {"article": 1.0, "main": 1.0} | weights | {OTHER: min(-1.0, weights.get(OTHER, -1.0)), OTHER_INSIDE: 0.0}
 
 
 def extract(page: str | None, weights: Mapping[str, float]) -> str:
