@@ -131,9 +131,11 @@ def extract(page: str | None, weights: Mapping[str, float]) -> str:
 
 
 def labelled_pages(pages: DataFrame, most: int = TRAINING_PAGES) -> list[str]:
-    """Pages whose markup names one article, at most ``most``, picked evenly by a hash of their text."""
-    named = pages.filter(F.col("html").rlike("(?i)<article[ >]")).select("html")
-    return [r.html for r in named.orderBy(F.xxhash64("html")).limit(most).collect()]
+    """Pages whose markup names an article, at most ``most``, picked evenly by a hash of their ``page_id``."""
+    named = pages.filter(F.col("html").rlike("(?i)<article[ >]")).select("page_id").distinct()
+    picked = named.orderBy(F.xxhash64("page_id"), "page_id").limit(most)
+    rows = pages.select("page_id", "html").join(F.broadcast(picked), "page_id").collect()
+    return [r.html for r in rows if r.html]
 
 
 def extract_pages(pages: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
