@@ -1,70 +1,24 @@
-"""JSON type tests on parsed documents.
-
-Documents are parsed once into a VARIANT. A field's JSON type is read with
-``schema_of_variant``: ``STRING``, ``BIGINT``/``DECIMAL``/``DOUBLE`` for
-numbers, ``BOOLEAN``, ``OBJECT<...>``, ``ARRAY<...>``, ``VOID`` for JSON null,
-and SQL NULL when the field is absent. Unlike ``from_json``, this never turns a
-number into a string, so "numbers are never strings" can be enforced.
-"""
+"""Strict reading of texts that should be one JSON object."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A JSON object's text opens with "{" and closes with "}"; only these blanks may surround it.
+# A JSON object's text opens with "{"; only these blanks may stand before it.
 OBJECT_OPEN_PATTERN = r"^[ \t\n\r]*\{"
-OBJECT_CLOSE_PATTERN = r"\}[ \t\n\r]*\z"
-
-
-def parse_document(text: Column) -> Column:
-    """VARIANT of a JSON text, NULL when it does not parse."""
-    return F.try_parse_json(text)
+STRICT_JSON = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def is_json_object(text: Column, doc: Column) -> Column:
-    """True when ``text`` parses and is one JSON object (no trailing text).
+def with_json_object(df: DataFrame, text: str, fields: str, out: str) -> DataFrame:
+    """Add ``out``: the ``fields`` (DDL) of a text that is exactly one JSON object, else NULL.
 
-    Text that parses and is delimited by braces is an object; checking the
-    delimiters is much cheaper than deriving the whole document's schema.
+    The parser stops after the first value, so the text is put into an array
+    with a field behind it: text after the object then breaks the whole.
     """
-    return doc.isNotNull() & text.rlike(OBJECT_OPEN_PATTERN) & text.rlike(OBJECT_CLOSE_PATTERN)
-
-
-def field(doc: Column, path: str) -> Column:
-    """The sub-document at a ``$.a.b`` path as a VARIANT (NULL when absent)."""
-    return F.try_variant_get(doc, path, "variant")
-
-
-def json_kind(doc: Column, path: str) -> Column:
-    """JSON type name of the value at ``path``; NULL when absent, VOID when null."""
-    return F.schema_of_variant(field(doc, path))
-
-
-def is_string(doc: Column, path: str) -> Column:
-    return F.coalesce(json_kind(doc, path) == F.lit("STRING"), F.lit(False))
-
-
-def is_object(doc: Column, path: str) -> Column:
-    return F.coalesce(json_kind(doc, path).startswith("OBJECT"), F.lit(False))
-
-
-def is_array(doc: Column, path: str) -> Column:
-    return F.coalesce(json_kind(doc, path).startswith("ARRAY"), F.lit(False))
-
-
-def is_absent_or_null(doc: Column, path: str) -> Column:
-    kind = json_kind(doc, path)
-    return kind.isNull() | (kind == F.lit("VOID"))
-
-
-def string_at(doc: Column, path: str) -> Column:
-    """The text at ``path`` when the value is a JSON string, else NULL."""
-    return F.when(is_string(doc, path), F.try_variant_get(doc, path, "string"))
-
-
-def integer_digits_at(doc: Column, path: str) -> Column:
-    """Exact decimal digits of a JSON integer at ``path`` (never via double)."""
-    kind = json_kind(doc, path)
-    is_integral = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$")
-    return F.when(is_integral, F.try_variant_get(doc, path, "decimal(38,0)").cast("string"))
+    whole = F.concat(F.lit('{"value":['), F.col(text), F.lit('],"end":1}'))
+    parsed = df.withColumn("_json", F.from_json(
+        whole, f"value array<struct<{fields}>>, end int, _corrupt string", STRICT_JSON))
+    good = (F.col("_json._corrupt").isNull() & (F.col("_json.end") == 1) & (F.size("_json.value") == 1)
+            & F.col(text).rlike(OBJECT_OPEN_PATTERN))
+    return parsed.withColumn(out, F.when(good, F.get("_json.value", F.lit(0)))).drop("_json")

@@ -53,6 +53,6 @@ def cost_merge(target: DataFrame, source: DataFrame, merge_time: dt.datetime) ->
         "sku",
         F.when(hit, F.col("s_cost")).otherwise(F.col("t_cost")).alias("unit_cost"),
         F.when(hit, F.col("s_hand")).otherwise(F.col("t_hand")).alias("on_hand"),
-        F.when(hit, F.lit(merge_time).cast(target.schema["updated_at"].dataType))
+        F.when(hit, F.lit(str(merge_time)).cast(target.schema["updated_at"].dataType))
          .otherwise(F.col("t_time")).alias("updated_at"),
     )

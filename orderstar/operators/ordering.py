@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-DEFAULT_MAX_BUCKETS = 1024
+MIN_BUCKETS = 8
 SAMPLES_PER_BUCKET = 40
 
 
@@ -85,12 +85,11 @@ def _bucket_expr(key: Column, bounds: list[Column]) -> Column:
 
 def assign_buckets(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (),
                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                   max_buckets: int = DEFAULT_MAX_BUCKETS, row_count: int | None = None,
-                   seed: int = 17) -> tuple[DataFrame, int]:
+                   row_count: int | None = None,
+                   seed: int = 17) -> DataFrame:
     """Add ``_bucket``: ordered ranges of (groups, order) holding ~rows_per_bucket rows.
 
     Order columns must be non-null; NULL group values form their own group.
-    Returns the DataFrame and the number of buckets.
     """
     schema = {f.name: f for f in df.schema.fields}
     work = df
@@ -104,9 +103,7 @@ def assign_buckets(df: DataFrame, order_cols: Sequence[str], group_cols: Sequenc
     key = F.struct(*[F.col(f.name) for f in key_fields])
 
     n = df.count() if row_count is None else row_count
-    buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
-    if buckets == 1:
-        return work.withColumn("_bucket", F.lit(0)), 1
+    buckets = max(MIN_BUCKETS, math.ceil(n / max(1, rows_per_bucket)))
 
     fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / max(1, n))
     sample = (work.select(*[_sample_column(f) for f in key_fields]).sample(False, fraction, seed)
@@ -118,13 +115,13 @@ def assign_buckets(df: DataFrame, order_cols: Sequence[str], group_cols: Sequenc
             picks.append(row)
             last = row
     bounds = [_literal_struct(r, key_fields) for r in picks]
-    return work.withColumn("_bucket", _bucket_expr(key, bounds)), len(bounds) + 1
+    return work.withColumn("_bucket", _bucket_expr(key, bounds))
 
 
 def ordered_index(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (),
                   index_col: str | None = "idx", running_col: str | None = None,
                   running_out: str = "running", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                  max_buckets: int = DEFAULT_MAX_BUCKETS, row_count: int | None = None) -> DataFrame:
+                  row_count: int | None = None) -> DataFrame:
     """Add ``row_number()`` (``index_col``) and/or a running sum of ``running_col``.
 
     Both follow ``PARTITION BY group_cols ORDER BY order_cols ROWS BETWEEN
@@ -134,7 +131,7 @@ def ordered_index(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence
     """
     cols = df.columns
     order_cols, group_cols = list(order_cols), list(group_cols)
-    based, buckets = assign_buckets(df, order_cols, group_cols, rows_per_bucket, max_buckets, row_count)
+    based = assign_buckets(df, order_cols, group_cols, rows_per_bucket, row_count)
     w = Window.partitionBy("_bucket", *group_cols).orderBy(*order_cols)
     local = based
     if index_col:
@@ -143,25 +140,20 @@ def ordered_index(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence
         local = local.withColumn(
             "_local_s", F.sum(running_col).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
-    if buckets > 1:
-        aggs = [F.count(F.lit(1)).alias("_n")]
-        if running_col:
-            aggs.append(F.sum(running_col).alias("_s"))
-        stats = based.groupBy("_bucket", *group_cols).agg(*aggs)
-        before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = stats.withColumn("_off_n", F.sum("_n").over(before))
-        if running_col:
-            offsets = offsets.withColumn("_off_s", F.sum("_s").over(before))
-        offsets = offsets.filter(F.col("_off_n") > 0).select(
-            F.col("_bucket").alias("_ob"), *[F.col(g).alias(f"_og_{i}") for i, g in enumerate(group_cols)],
-            "_off_n", *(["_off_s"] if running_col else []))
-        cond = [F.col("_bucket") == F.col("_ob")] + [
-            F.col(g).eqNullSafe(F.col(f"_og_{i}")) for i, g in enumerate(group_cols)]
-        local = local.join(F.broadcast(offsets), cond, "left")
-    else:
-        local = local.withColumn("_off_n", F.lit(None).cast("long"))
-        if running_col:
-            local = local.withColumn("_off_s", F.lit(None))
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    if running_col:
+        aggs.append(F.sum(running_col).alias("_s"))
+    stats = based.groupBy("_bucket", *group_cols).agg(*aggs)
+    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.withColumn("_off_n", F.sum("_n").over(before))
+    if running_col:
+        offsets = offsets.withColumn("_off_s", F.sum("_s").over(before))
+    offsets = offsets.filter(F.col("_off_n") > 0).select(
+        F.col("_bucket").alias("_ob"), *[F.col(g).alias(f"_og_{i}") for i, g in enumerate(group_cols)],
+        "_off_n", *(["_off_s"] if running_col else []))
+    cond = [F.col("_bucket") == F.col("_ob")] + [
+        F.col(g).eqNullSafe(F.col(f"_og_{i}")) for i, g in enumerate(group_cols)]
+    local = local.join(F.broadcast(offsets), cond, "left")
 
     out = [F.col(c) for c in cols]
     if index_col:

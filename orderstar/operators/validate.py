@@ -135,16 +135,13 @@ def validate_records(feed: DataFrame, entity_col: str = "entity", payload_col: s
 
     The text is parsed once with ``from_json`` into VARIANT fields for just the
     fields the rules read; the rest of the document (line items, variants) is
-    only tokenized, and a malformed document lands in the corrupt-record column.
+    only tokenized. Text that is not exactly one JSON object is invalid.
     """
     entities = list(entities or RECORD_RULES)
     kinds, texts = _field_columns(entities)
     tops = _top_fields(entities)
-    schema = ", ".join(f"`{n}` variant" for n in tops) + ", `_corrupt` string"
-    payload = F.col(payload_col)
-    parsed = feed.withColumn("_r", F.from_json(payload, schema, {"columnNameOfCorruptRecord": "_corrupt"}))
-    is_obj = (F.col("_r").isNotNull() & F.col("_r._corrupt").isNull()
-              & payload.rlike(J.OBJECT_OPEN_PATTERN) & payload.rlike(J.OBJECT_CLOSE_PATTERN))
+    parsed = J.with_json_object(feed, payload_col, ", ".join(f"`{n}`: variant" for n in tops), "_r")
+    is_obj = F.col("_r").isNotNull()
     fields = parsed.select(
         *feed.columns,
         is_obj.alias("_obj"),
@@ -164,8 +161,3 @@ def validate_records(feed: DataFrame, entity_col: str = "entity", payload_col: s
         reason.alias("reason_path"),
     )
     return judged.withColumn("valid", F.col("reason_path").isNull())
-
-
-def route_rejects(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split judged lines into (valid, rejects); callers persist once if both are used."""
-    return validated.filter(F.col("valid")), validated.filter(~F.col("valid"))

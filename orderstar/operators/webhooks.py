@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions.gids import build_gid
+from orderstar.functions.jsontypes import with_json_object
 from orderstar.functions.signatures import signature_matches
 from orderstar.functions.timestamps import iso_instant
 
@@ -28,9 +29,9 @@ WEBHOOK_LOAD_ID = 0
 UNKNOWN_EVENT = "unknown"
 OUTCOMES = ("unauthorized", "duplicate", "parse_reject", "validation_reject", "processed")
 
-BODY_SCHEMA = ", ".join(f"`{n}` variant" for n in (
+BODY_FIELDS = ", ".join(f"`{n}`: variant" for n in (
     "id", "admin_graphql_api_id", "name", "created_at", "processed_at", "updated_at",
-    "currency", "total_price", "subtotal_price", "customer", "line_items")) + ", `_corrupt` string"
+    "currency", "total_price", "subtotal_price", "customer", "line_items"))
 
 LINE_FIELDS = ("id", "admin_graphql_api_id", "title", "quantity", "sku", "price", "product_id")
 
@@ -89,12 +90,9 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     an object.
     """
     text = decode_body(F.col("body"))
-    parsed = deliveries.withColumn("raw_text", text).withColumn(
-        "_b", F.from_json("raw_text", BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"}))
+    parsed = with_json_object(deliveries.withColumn("raw_text", text), "raw_text", BODY_FIELDS, "_b")
     b = F.col("_b")
-    t = F.col("raw_text")
-    not_object = (b.isNull() | b["_corrupt"].isNotNull()
-                  | ~t.rlike(r"^[ \t\n\r]*\{") | ~t.rlike(r"\}[ \t\n\r]*\z"))
+    not_object = b.isNull()
     items = b["line_items"]
     elements = F.try_variant_get(items, "$", "array<variant>")
     bad_element = F.exists(elements, lambda e: ~_is(e, "OBJECT"))

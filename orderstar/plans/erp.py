@@ -73,7 +73,7 @@ def cost_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Changes after the first nightly batch merged into the table as of that batch."""
     ensure_session(spark)
     log = erp.read_cost_log(spark, folder)
-    cut = F.lit(FIRST_NIGHTLY_BATCH).cast("timestamp_ntz")
+    cut = F.lit(str(FIRST_NIGHTLY_BATCH)).cast("timestamp_ntz")
     target = latest_per_key(log.filter(F.col("updated_at") <= cut), ["sku"], ["updated_at"],
                             ["unit_cost", "on_hand"])
     source = latest_per_key(log.filter(F.col("updated_at") > cut), ["sku"], ["updated_at"],

@@ -23,8 +23,6 @@ from orderstar.sources import erp
 from orderstar.sources.feeds import ENTITIES, read_feeds
 from orderstar.sources.tables import read_table
 
-_REPLAYS: dict[tuple[int, str], str] = {}
-
 
 def _warehouse(spark: SparkSession, label: str) -> Warehouse:
     ensure_session(spark)
@@ -62,19 +60,15 @@ def full_reload(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replay_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse after replaying every load of the feeds in order (run once per session)."""
-    key = (id(spark), folder)
-    if key not in _REPLAYS:
-        wh = _warehouse(spark, "replay")
-        wh.write_erp_costs(_erp_table(spark, folder))
-        lines = read_feeds(spark, folder)
-        ids = [r[0] for r in lines.select("load_id").distinct().orderBy("load_id").collect()]
-        results = loads.replay(spark, wh, lines, ids, wh.erp_costs())
-        rows = [(r.load_id, *row) for r in results for row in r.rows]
-        spark.createDataFrame(rows, "load_id bigint, " + loads.RUN_COLUMNS).write.mode("overwrite").parquet(
-            wh.path("control/run_results"))
-        _REPLAYS[key] = wh.root
-    return Warehouse(spark, _REPLAYS[key])
+    """The warehouse after replaying every load of the feeds in order."""
+    wh = _warehouse(spark, "replay")
+    wh.write_erp_costs(_erp_table(spark, folder))
+    lines = read_feeds(spark, folder)
+    ids = [r[0] for r in lines.select("load_id").distinct().orderBy("load_id").collect()]
+    results = loads.replay(spark, wh, lines, ids, wh.erp_costs())
+    rows = [(r.load_id, *row) for r in results for row in r.rows]
+    spark.createDataFrame(rows, "load_id bigint, " + loads.RUN_COLUMNS).write.parquet(wh.path("control/run_results"))
+    return wh
 
 
 def incremental_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +123,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def run_quality_report(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     """The quality job: counts every gate and raises one error naming all failures."""
     counts = [(r["check_name"], r["violations"]) for r in quality_report(spark, folder).collect()]
-    quality.enforce(counts)
+    quality.require_clean(counts)
     return counts
 
 

@@ -114,12 +114,12 @@ def run_load(spark: SparkSession, wh: Warehouse, lines: DataFrame, load_id: int,
             archive_records(kept.withColumn("load_id", F.lit(load_id).cast("long")), wh.path("archive"))
 
         tables = rebuild(spark, wh, load_id, erp_costs, as_of)
-        gates = run_gates(tables)
-        failed = [(n, v) for n, v in gates if v]
-        error = ("quality checks failed: " + ", ".join(f"{n} ({v} violations)" for n, v in failed)) if failed else None
-    except Exception as exc:  # a failed run is audited, never half-committed
-        error = f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
-    status = "FAILED" if error else "SUCCESS"
+        quality.require_clean(run_gates(tables))
+        failure = None
+    except Exception as exc:  # audited below; anything but a rejected build is then raised again
+        failure = exc
+    error = f"{type(failure).__name__}: {failure}" if failure else None
+    status = "FAILED" if failure else "SUCCESS"
 
     rows, marks = [], []
     for entity in LOAD_ORDER:
@@ -138,6 +138,8 @@ def run_load(spark: SparkSession, wh: Warehouse, lines: DataFrame, load_id: int,
     wh.append_watermarks(marks if status == "SUCCESS" else [])
     wh.append_audit([(load_id, "finish", status, _now(), sum(r[1] for r in rows),
                       sum(r[3] for r in rows), sum(r[2] for r in rows), error)])
+    if failure and not isinstance(failure, quality.BuildRejected):
+        raise failure
     return RunResult(load_id, status, error, rows)
 
 

@@ -18,7 +18,7 @@ from orderstar.operators.current import current_records
 from orderstar.operators.validate import validate_records
 from orderstar.session import ensure_session
 from orderstar.sources import erp
-from orderstar.sources.feeds import ENTITIES, read_feed, read_feeds, spread
+from orderstar.sources.feeds import ENTITIES, read_feed, read_feeds
 
 # Reporting date of the landed data: the calendar runs to 30 days after it.
 DEFAULT_AS_OF = dt.date(2026, 6, 1)
@@ -49,7 +49,7 @@ class StarModel:
     def feed(self, entity: str) -> DataFrame:
         if self._feeds is not None:
             return self._feeds.filter(self._feeds.entity == entity)
-        return spread(self._raw_feed(entity), self.feed_lines(entity))
+        return self._raw_feed(entity)
 
     def _raw_feed(self, entity: str) -> DataFrame:
         return read_feed(self.spark, self.folder, entity)

@@ -14,7 +14,6 @@ AS_OF = "DATE '2026-06-01'"
 def _money(path: str) -> str:
     return f"CAST(payload->>'$.{path}' AS DECIMAL(12,2))"
 
-
 STG_ORDERS_SQL = f"""
 SELECT payload->>'$.id' AS order_gid, payload->>'$.name' AS order_name,
   {instant_sql("(payload->>'$.createdAt')")} AS created_at,
@@ -54,63 +53,6 @@ ERP_TABLE_SQL = """
 SELECT sku, unit_cost, on_hand FROM (
   SELECT *, row_number() OVER (PARTITION BY sku ORDER BY updated_at DESC) AS rn FROM cost_changes) WHERE rn = 1"""
 
-DIM_DATE_SQL = f"""
-SELECT d::DATE AS date_key, year(d)::INTEGER AS year, month(d)::INTEGER AS month,
-  strftime(d, '%Y-%m') AS year_month, isodow(d)::INTEGER AS day_of_week, strftime(d, '%a') AS day_name
-FROM generate_series(
-  (SELECT coalesce(min(processed_at)::DATE, {AS_OF}) - 7 FROM ({STG_ORDERS_SQL})),
-  {AS_OF} + 30, INTERVAL 1 DAY) AS t(d)"""
-
-DIM_PRODUCT_SQL = f"""
-SELECT row_number() OVER (ORDER BY product_gid) AS product_key, product_gid, title, vendor, product_type, status
-FROM ({STG_PRODUCTS_SQL})"""
-
-DIM_CUSTOMER_SQL = f"""
-SELECT row_number() OVER (ORDER BY customer_gid) AS customer_key, customer_gid, display_name, orders_count,
-  created_at
-FROM ({STG_CUSTOMERS_SQL})"""
-
-FACT_ORDERS_SQL = f"""
-SELECT o.order_gid, o.order_name, o.processed_at, o.processed_at::DATE AS date_key, c.customer_key,
-  o.currency, o.subtotal_amount, o.total_amount,
-  row_number() OVER (PARTITION BY o.customer_gid ORDER BY o.processed_at, o.order_gid) AS customer_order_seq,
-  CAST(sum(o.total_amount) OVER (ORDER BY o.processed_at, o.order_gid
-       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(22,2)) AS running_revenue
-FROM ({STG_ORDERS_SQL}) o LEFT JOIN ({DIM_CUSTOMER_SQL}) c USING (customer_gid)"""
-
-FACT_ORDER_ITEMS_SQL = f"""
-SELECT i.line_item_gid, i.order_gid, p.product_key, i.title, i.sku, i.quantity, i.unit_price,
-  CAST(i.quantity * i.unit_price AS DECIMAL(12,2)) AS line_revenue, ec.unit_cost,
-  CAST(i.quantity * ec.unit_cost AS DECIMAL(12,2)) AS line_cost,
-  CAST(i.quantity * i.unit_price - i.quantity * ec.unit_cost AS DECIMAL(12,2)) AS line_margin
-FROM ({STG_ORDER_ITEMS_SQL}) i
-LEFT JOIN ({DIM_PRODUCT_SQL}) p USING (product_gid)
-LEFT JOIN ({ERP_TABLE_SQL}) ec ON ec.sku = i.sku"""
-
-REVENUE_BY_MONTH_SQL = f"""
-SELECT d.year_month, count(*) AS orders, CAST(sum(f.total_amount) AS DECIMAL(22,2)) AS revenue
-FROM ({FACT_ORDERS_SQL}) f JOIN ({DIM_DATE_SQL}) d USING (date_key) GROUP BY d.year_month"""
-
-REVENUE_BY_CURRENCY_MONTH_SQL = f"""
-SELECT strftime(date_key, '%Y-%m') AS year_month, currency, count(*) AS orders,
-  CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue, CAST(sum(subtotal_amount) AS DECIMAL(22,2)) AS subtotal
-FROM ({FACT_ORDERS_SQL}) GROUP BY ALL"""
-
-TOP_PRODUCTS_SQL = f"""
-SELECT CAST(row_number() OVER (ORDER BY revenue DESC, title) AS INTEGER) AS rank, title, revenue FROM (
-  SELECT p.title, CAST(sum(i.line_revenue) AS DECIMAL(22,2)) AS revenue
-  FROM ({FACT_ORDER_ITEMS_SQL}) i JOIN ({DIM_PRODUCT_SQL}) p USING (product_key)
-  GROUP BY p.title ORDER BY revenue DESC, title LIMIT 10)"""
-
-NEW_VS_REPEAT_SQL = f"""
-SELECT customer_order_seq, count(*) AS orders FROM ({FACT_ORDERS_SQL}) GROUP BY ALL"""
-
-MARGIN_SUMMARY_SQL = f"""
-SELECT count(*) AS costed_lines, CAST(sum(line_revenue) AS DECIMAL(22,2)) AS revenue,
-  CAST(sum(line_margin) AS DECIMAL(22,2)) AS margin,
-  CASE WHEN sum(line_revenue) <> 0 THEN sum(line_margin)::DOUBLE / sum(line_revenue)::DOUBLE END AS margin_ratio
-FROM ({FACT_ORDER_ITEMS_SQL}) WHERE unit_cost IS NOT NULL"""
-
 GUEST_SHARE_BY_MONTH_SQL = f"""
 SELECT strftime(processed_at::DATE, '%Y-%m') AS year_month, count(*) AS orders,
   count(*) FILTER (WHERE customer_gid IS NULL) AS guest_orders,
@@ -118,12 +60,6 @@ SELECT strftime(processed_at::DATE, '%Y-%m') AS year_month, count(*) AS orders,
   CAST(sum(total_amount) FILTER (WHERE customer_gid IS NULL) AS DECIMAL(22,2)) AS guest_revenue
 FROM ({STG_ORDERS_SQL}) GROUP BY ALL"""
 
-CUSTOMER_SUMMARY_SQL = f"""
-SELECT o.customer_gid, c.customer_key, count(*) AS orders, CAST(sum(o.total_amount) AS DECIMAL(22,2)) AS revenue,
-  min(o.processed_at) AS first_order_at, max(o.processed_at) AS last_order_at
-FROM ({STG_ORDERS_SQL}) o LEFT JOIN ({DIM_CUSTOMER_SQL}) c USING (customer_gid)
-WHERE o.customer_gid IS NOT NULL GROUP BY o.customer_gid, c.customer_key"""
-
 SKU_SELL_THROUGH_SQL = f"""
 WITH sold AS (SELECT sku, sum(quantity) AS units, count(*) AS lines FROM ({STG_ORDER_ITEMS_SQL})
               WHERE sku IS NOT NULL GROUP BY sku)
@@ -152,61 +88,6 @@ FROM (SELECT payload->>'$.id' AS product_gid,
       FROM ({current_sql('products')})
       WHERE json_type(payload, '$.variants.edges') = 'ARRAY')"""
 
-STAR_JOIN_SQL = f"""
-SELECT i.order_gid, i.line_item_gid, o.date_key, d.year_month, o.customer_key, c.display_name,
-  i.product_key, p.title AS product_title, i.quantity, i.line_revenue, i.line_margin
-FROM ({FACT_ORDER_ITEMS_SQL}) i
-LEFT JOIN ({FACT_ORDERS_SQL}) o ON i.order_gid = o.order_gid
-LEFT JOIN ({DIM_PRODUCT_SQL}) p ON i.product_key = p.product_key
-LEFT JOIN ({DIM_CUSTOMER_SQL}) c ON o.customer_key = c.customer_key
-LEFT JOIN ({DIM_DATE_SQL}) d ON o.date_key = d.date_key"""
-
-DAILY_REVENUE_SQL = f"""
-SELECT d.date_key, d.day_name, coalesce(f.orders, 0)::BIGINT AS orders,
-  coalesce(f.revenue, 0)::DECIMAL(22,2) AS revenue
-FROM ({DIM_DATE_SQL}) d
-LEFT JOIN (SELECT date_key, count(*) AS orders, sum(total_amount) AS revenue
-           FROM ({FACT_ORDERS_SQL}) GROUP BY date_key) f USING (date_key)"""
-
-SALES_KPIS_SQL = f"""
-SELECT CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue, count(*) AS order_count,
-  CASE WHEN count(*) > 0 THEN
-    CAST(round(sum(total_amount) * 100 / count(*)) / 100 AS DECIMAL(22,2)) END AS avg_order_value
-FROM ({FACT_ORDERS_SQL})"""
-
-CUSTOMER_COHORTS_SQL = f"""
-WITH k AS (SELECT customer_key, processed_at::DATE AS d, total_amount FROM ({FACT_ORDERS_SQL})
-           WHERE customer_key IS NOT NULL),
-f AS (SELECT customer_key, min(d) AS first_day FROM k GROUP BY customer_key)
-SELECT strftime(f.first_day, '%Y-%m') AS cohort_month,
-  CAST((year(k.d) * 12 + month(k.d)) - (year(f.first_day) * 12 + month(f.first_day)) AS INTEGER) AS months_since,
-  count(DISTINCT k.customer_key) AS customers, CAST(sum(k.total_amount) AS DECIMAL(22,2)) AS revenue
-FROM k JOIN f USING (customer_key) GROUP BY ALL"""
-
-MARGIN_BY_PRODUCT_SQL = f"""
-SELECT i.product_key, p.title, count(*) AS costed_lines, CAST(sum(i.line_revenue) AS DECIMAL(22,2)) AS revenue,
-  CAST(sum(i.line_margin) AS DECIMAL(22,2)) AS margin,
-  CASE WHEN sum(i.line_revenue) <> 0 THEN sum(i.line_margin)::DOUBLE / sum(i.line_revenue)::DOUBLE END
-    AS margin_ratio
-FROM ({FACT_ORDER_ITEMS_SQL}) i LEFT JOIN ({DIM_PRODUCT_SQL}) p USING (product_key)
-WHERE i.unit_cost IS NOT NULL AND i.product_key IS NOT NULL GROUP BY i.product_key, p.title"""
-
-ON_HAND_BY_PRODUCT_SQL = f"""
-SELECT x.product_key, p.title, count(DISTINCT x.sku) AS skus, sum(e.on_hand)::BIGINT AS on_hand
-FROM (SELECT DISTINCT sku, product_key FROM ({FACT_ORDER_ITEMS_SQL})
-      WHERE product_key IS NOT NULL AND sku IS NOT NULL) x
-JOIN ({ERP_TABLE_SQL}) e ON e.sku = x.sku
-LEFT JOIN ({DIM_PRODUCT_SQL}) p ON p.product_key = x.product_key
-GROUP BY x.product_key, p.title"""
-
-UNCOSTED_SKUS_SQL = f"""
-SELECT i.sku, count(*) AS lines, sum(i.quantity)::BIGINT AS units,
-  CAST(sum(i.line_revenue) AS DECIMAL(22,2)) AS revenue,
-  bool_or(e.sku IS NOT NULL) AS in_erp
-FROM ({FACT_ORDER_ITEMS_SQL}) i
-LEFT JOIN (SELECT sku FROM ({ERP_TABLE_SQL}) WHERE unit_cost IS NULL) e ON e.sku = i.sku
-WHERE i.sku IS NOT NULL AND i.unit_cost IS NULL GROUP BY i.sku"""
-
 SKU_AVG_PRICE_SQL = f"""
 SELECT sku, count(*) AS line_count,
   CAST(round(sum(unit_price)::DECIMAL(38,6) / count(unit_price), 6) AS DECIMAL(16,6)) AS avg_price
@@ -216,47 +97,3 @@ SKU_COST_ESTIMATE_SQL = f"""
 SELECT sku, CAST(CAST(sign(sum(unit_price)) * floor((abs(sum(unit_price) * 100) * 55 * 2 + count(unit_price) * 100)
                      / (count(unit_price) * 100 * 2)) AS BIGINT) / 100.0 AS DECIMAL(12,2)) AS unit_cost
 FROM ({STG_ORDER_ITEMS_SQL}) WHERE sku IS NOT NULL GROUP BY sku"""
-
-_KEYS = [("STG_ORDERS_SQL", "stg_orders", "order_gid"), ("STG_ORDER_ITEMS_SQL", "stg_order_items", "line_item_gid"),
-         ("STG_PRODUCTS_SQL", "stg_products", "product_gid"), ("STG_CUSTOMERS_SQL", "stg_customers", "customer_gid"),
-         ("DIM_DATE_SQL", "dim_date", "date_key"), ("DIM_PRODUCT_SQL", "dim_product", "product_key"),
-         ("DIM_PRODUCT_SQL", "dim_product", "product_gid"), ("DIM_CUSTOMER_SQL", "dim_customer", "customer_key"),
-         ("DIM_CUSTOMER_SQL", "dim_customer", "customer_gid"), ("DIM_INVENTORY_SQL", "dim_inventory", "sku"),
-         ("FACT_ORDERS_SQL", "fact_orders", "order_gid"), ("FACT_ORDER_ITEMS_SQL", "fact_order_items", "line_item_gid")]
-
-KEY_CONSTRAINTS_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, '{c}' AS key_column, "
-    f"(coalesce(sum(n) FILTER (WHERE k IS NULL), 0) + count(*) FILTER (WHERE k IS NOT NULL AND n > 1))::BIGINT "
-    f"AS violations FROM (SELECT {c} AS k, count(*) AS n FROM ({globals()[q]}) GROUP BY {c})"
-    for q, t, c in _KEYS)
-
-FOREIGN_KEYS_SQL = " UNION ALL ".join(
-    f"SELECT '{ct}' AS child_table, '{cc}' AS child_column, count(*)::BIGINT AS violations "
-    f"FROM ({globals()[cq]}) ch WHERE ch.{cc} IS NOT NULL AND ch.{cc} NOT IN (SELECT {pc} FROM ({globals()[pq]}) "
-    f"WHERE {pc} IS NOT NULL)"
-    for cq, ct, cc, pq, pc in [
-        ("FACT_ORDERS_SQL", "fact_orders", "customer_key", "DIM_CUSTOMER_SQL", "customer_key"),
-        ("FACT_ORDERS_SQL", "fact_orders", "date_key", "DIM_DATE_SQL", "date_key"),
-        ("FACT_ORDER_ITEMS_SQL", "fact_order_items", "order_gid", "FACT_ORDERS_SQL", "order_gid"),
-        ("FACT_ORDER_ITEMS_SQL", "fact_order_items", "product_key", "DIM_PRODUCT_SQL", "product_key")])
-
-FACT_ORDERS_MATCHES_STAGING_SQL = f"""
-SELECT abs((SELECT count(*) FROM ({FACT_ORDERS_SQL})) - (SELECT count(*) FROM ({STG_ORDERS_SQL})))::BIGINT
-  AS violations"""
-
-NO_ORPHAN_ORDER_ITEMS_SQL = f"""
-SELECT count(*)::BIGINT AS violations FROM ({FACT_ORDER_ITEMS_SQL}) i
-WHERE i.order_gid IS NULL OR i.order_gid NOT IN (SELECT order_gid FROM ({FACT_ORDERS_SQL}))"""
-
-NO_DUPLICATE_GIDS_SQL = f"""
-SELECT 'dim_product' AS dimension, (SELECT count(*) FROM (SELECT product_gid FROM ({DIM_PRODUCT_SQL})
-  WHERE product_gid IS NOT NULL GROUP BY product_gid HAVING count(*) > 1))::BIGINT AS violations
-UNION ALL
-SELECT 'dim_customer', (SELECT count(*) FROM (SELECT customer_gid FROM ({DIM_CUSTOMER_SQL})
-  WHERE customer_gid IS NOT NULL GROUP BY customer_gid HAVING count(*) > 1))::BIGINT"""
-
-ITEM_REVENUE_RECONCILES_SQL = f"""
-SELECT count(*)::BIGINT AS violations FROM ({FACT_ORDERS_SQL}) o
-JOIN (SELECT order_gid, sum(line_revenue) AS t FROM ({FACT_ORDER_ITEMS_SQL}) GROUP BY order_gid) i
-  USING (order_gid)
-WHERE i.t IS NOT NULL AND abs(o.subtotal_amount - i.t) > 0.01"""

@@ -9,8 +9,6 @@ from orderstar.session import ensure_session, fresh_dir
 from orderstar.sources.deliveries import DELIVERY_TABLE
 from orderstar.streaming import webhook_stream as W
 
-_INGESTS: dict[tuple[int, str], str] = {}
-
 
 def _source(folder: str) -> str:
     return folder.rstrip("/")
@@ -30,14 +28,11 @@ def delivery_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SECRET) -> W.WebhookSink:
-    """Run the ingestion stream over a folder's deliveries once per session; its sink."""
-    key = (id(spark), folder)
-    if key not in _INGESTS:
-        ensure_session(spark)
-        root = fresh_dir(spark, "webhook-ingest")
-        W.start_ingest(spark, _source(folder), root, secret, file_glob=GLOB).awaitTermination()
-        _INGESTS[key] = root
-    return W.WebhookSink(spark, _INGESTS[key])
+    """Run the ingestion stream over a folder's deliveries; its sink."""
+    ensure_session(spark)
+    root = fresh_dir(spark, "webhook-ingest")
+    W.start_ingest(spark, _source(folder), root, secret, file_glob=GLOB).awaitTermination()
+    return W.WebhookSink(spark, root)
 
 
 def webhook_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,4 +51,4 @@ def changed_after(log: DataFrame, bookmark: dt.datetime | None) -> DataFrame:
     if bookmark is None:
         return log
     wall = bookmark.astimezone(dt.timezone.utc).replace(tzinfo=None) if bookmark.tzinfo else bookmark
-    return log.filter(F.col("updated_at") > F.lit(wall).cast("timestamp_ntz"))
+    return log.filter(F.col("updated_at") > F.lit(str(wall)).cast("timestamp_ntz"))

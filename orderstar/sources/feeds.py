@@ -23,19 +23,6 @@ LOAD_ORDER = ("products", "customers", "orders")
 FEED_COLUMNS = ["entity", "record_no", "load_id", "extracted_at", "payload"]
 
 
-def spread(df: DataFrame, lines: int, below: int = 5_000_000) -> DataFrame:
-    """Spread a small feed over all cores before parsing it.
-
-    Parsing JSON dominates the feed jobs; a small file with few row groups
-    would otherwise parse on one or two cores. Feeds of ``below`` lines or more
-    already span many splits and are left as they are, so large inputs never
-    pay for this shuffle.
-    """
-    if lines < below:
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    return df
-
-
 def read_feed(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     """The landed lines of one entity's feed, tagged with the entity name."""
     df = read_table(spark, folder, FEED_TABLES[entity])
@@ -47,22 +34,6 @@ def read_feeds(spark: SparkSession, folder: str, entities=ENTITIES) -> DataFrame
     return reduce(DataFrame.unionByName, [read_feed(spark, folder, e) for e in entities])
 
 
-def read_jsonl(spark: SparkSession, path: str, entity: str, load_id: int | None = None) -> DataFrame:
-    """JSON-line files as feed rows; unparseable lines survive to be rejected.
-
-    Arrival order is the file name and the line's position in it.
-    """
-    df = spark.read.text(path).withColumn("_file", F.input_file_name())
-    df = df.withColumn("_pos", F.monotonically_increasing_id())
-    return df.select(
-        F.lit(entity).alias("entity"),
-        F.col("_pos").alias("record_no"),
-        (F.lit(load_id) if load_id is not None else F.lit(None)).cast("bigint").alias("load_id"),
-        F.current_timestamp().alias("extracted_at"),
-        F.col("value").alias("payload"),
-    )
-
-
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Feed rows from a JSON-line archive partitioned by entity, load date and load id.
 

@@ -30,10 +30,11 @@ def page_status(pages: DataFrame) -> DataFrame:
     conn = F.col("_p.data")[F.col("entity")]
     errors = F.coalesce(F.col("_p.errors"), F.array())
     other = F.filter(errors, lambda e: F.coalesce(e["extensions"]["code"], F.lit("")) != F.lit(THROTTLED))
+    answered = (F.size(errors) == 0) | (F.size(other) > 0)  # else throttled: such a page gives nothing
     return p.select(
         "run_id", "entity", "page_no",
-        conn["edges"].alias("edges"),
-        (conn.isNotNull() & (conn["pageInfo"]["hasNextPage"] == F.lit(False))).alias("ends"),
+        F.when(answered, conn["edges"]).alias("edges"),
+        (answered & conn.isNotNull() & (conn["pageInfo"]["hasNextPage"] == F.lit(False))).alias("ends"),
         F.when(F.size(other) > 0, F.coalesce(other[0]["extensions"]["code"], F.lit("UNKNOWN")))
          .when(F.col("_p").isNull(), F.lit("UNPARSEABLE_PAGE")).alias("error_code"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 FEED_SCHEMA = "record_no bigint, load_id bigint, extracted_at timestamp, payload string"
@@ -19,8 +20,13 @@ LANDED_SCHEMAS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` under ``folder`` (``<folder>/<name>.parquet``)."""
-    reader = spark.read
-    if name in LANDED_SCHEMAS:
-        reader = reader.schema(LANDED_SCHEMAS[name])
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """The Parquet table ``name`` under ``folder`` (``<folder>/<name>.parquet``); a landed table that is missing is empty."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if name not in LANDED_SCHEMAS:
+        return spark.read.parquet(path)
+    try:
+        return spark.read.schema(LANDED_SCHEMAS[name]).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LANDED_SCHEMAS[name])

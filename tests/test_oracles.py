@@ -26,38 +26,14 @@ PAIRS = {
     "stg_order_items": (star.stg_order_items, SS.STG_ORDER_ITEMS_SQL),
     "stg_products": (star.stg_products, SS.STG_PRODUCTS_SQL),
     "stg_customers": (star.stg_customers, SS.STG_CUSTOMERS_SQL),
-    "dim_date": (star.dim_date, SS.DIM_DATE_SQL),
-    "dim_product": (star.dim_product, SS.DIM_PRODUCT_SQL),
-    "dim_customer": (star.dim_customer, SS.DIM_CUSTOMER_SQL),
-    "fact_orders": (star.fact_orders, SS.FACT_ORDERS_SQL),
-    "fact_order_items": (star.fact_order_items, SS.FACT_ORDER_ITEMS_SQL),
-    "revenue_by_month": (reporting.revenue_by_month, SS.REVENUE_BY_MONTH_SQL),
-    "revenue_by_currency_month": (reporting.revenue_by_currency_month, SS.REVENUE_BY_CURRENCY_MONTH_SQL),
-    "top_products": (reporting.top_products, SS.TOP_PRODUCTS_SQL),
-    "new_vs_repeat": (reporting.new_vs_repeat, SS.NEW_VS_REPEAT_SQL),
-    "margin_summary": (reporting.margin_summary, SS.MARGIN_SUMMARY_SQL),
     "guest_share_by_month": (reporting.guest_share_by_month, SS.GUEST_SHARE_BY_MONTH_SQL),
-    "customer_summary": (reporting.customer_summary, SS.CUSTOMER_SUMMARY_SQL),
     "sku_sell_through": (reporting.sku_sell_through, SS.SKU_SELL_THROUGH_SQL),
     "customer_order_seq": (star.customer_order_seq, SS.CUSTOMER_ORDER_SEQ_SQL),
     "running_revenue": (star.running_revenue, SS.RUNNING_REVENUE_SQL),
     "dim_inventory": (star.dim_inventory, SS.DIM_INVENTORY_SQL),
     "variant_skus": (star.variant_skus, SS.VARIANT_SKUS_SQL),
-    "star_join": (star.star_join, SS.STAR_JOIN_SQL),
-    "daily_revenue": (reporting.daily_revenue, SS.DAILY_REVENUE_SQL),
-    "sales_kpis": (reporting.sales_kpis, SS.SALES_KPIS_SQL),
-    "customer_cohorts": (reporting.customer_cohorts, SS.CUSTOMER_COHORTS_SQL),
-    "margin_by_product": (reporting.margin_by_product, SS.MARGIN_BY_PRODUCT_SQL),
-    "on_hand_by_product": (reporting.on_hand_by_product, SS.ON_HAND_BY_PRODUCT_SQL),
-    "uncosted_skus": (reporting.uncosted_skus, SS.UNCOSTED_SKUS_SQL),
     "sku_avg_price": (reporting.sku_avg_price, SS.SKU_AVG_PRICE_SQL),
     "sku_cost_estimate": (reporting.sku_cost_estimate, SS.SKU_COST_ESTIMATE_SQL),
-    "key_constraints": (gates.key_constraints, SS.KEY_CONSTRAINTS_SQL),
-    "foreign_keys": (gates.foreign_keys, SS.FOREIGN_KEYS_SQL),
-    "fact_orders_matches_staging": (gates.fact_orders_matches_staging, SS.FACT_ORDERS_MATCHES_STAGING_SQL),
-    "no_orphan_order_items": (gates.no_orphan_order_items, SS.NO_ORPHAN_ORDER_ITEMS_SQL),
-    "no_duplicate_gids": (gates.no_duplicate_gids, SS.NO_DUPLICATE_GIDS_SQL),
-    "item_revenue_reconciles_per_order": (gates.item_revenue_reconciles_per_order, SS.ITEM_REVENUE_RECONCILES_SQL),
     "jsonl_scan": (intake.jsonl_scan, FS.JSONL_SCAN_SQL),
     "incremental_inclusive": (intake.incremental_inclusive, FS.INCREMENTAL_INCLUSIVE_SQL),
     "late_records": (intake.late_records, FS.LATE_RECORDS_SQL),

@@ -3,60 +3,58 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from orderstar.operators import costs, quality, reports
+from orderstar.operators import costs, reports
+from orderstar.plans.loads import run_gates
 from orderstar.plans.model import StarModel
-from tests.fixtures import three_order_feeds
+from tests.fixtures import shop_feed
 
-AS_OF = dt.date(2026, 6, 12)
+AS_OF = dt.date(2026, 5, 4)
 
 
 def _model(spark, **kw):
-    erp = spark.createDataFrame([("SKU-1", Decimal("6.00"), 100, dt.datetime(2026, 6, 1))],
+    erp = spark.createDataFrame([("LAMP-72", Decimal("11.10"), 40, dt.datetime(2026, 4, 1))],
                                 "sku string, unit_cost decimal(12,2), on_hand int, updated_at timestamp")
-    return StarModel(spark, "unused", as_of=AS_OF, feeds=three_order_feeds(spark),
-                     erp_costs=costs.erp_upsert(erp), row_bounds={"orders": 3, "products": 2, "customers": 2}, **kw)
+    return StarModel(spark, "unused", as_of=AS_OF, feeds=shop_feed(spark),
+                     erp_costs=costs.erp_upsert(erp), row_bounds={"orders": 4, "products": 3, "customers": 2}, **kw)
 
 
-def test_three_order_star(spark):
-    m = _model(spark)
-    assert m.dim_product.count() == 2 and m.dim_customer.count() == 2
-    facts = {r["order_gid"][-1]: r for r in m.fact_orders.collect()}
-    assert [facts[k]["customer_order_seq"] for k in "123"] == [1, 2, 1]
-    assert facts["3"]["customer_key"] is None
-    assert [facts[k]["running_revenue"] for k in "123"] == [Decimal("30.00"), Decimal("50.00"), Decimal("65.00")]
-    items = {r["line_item_gid"][-1]: r for r in m.fact_order_items.collect()}
-    assert items["1"]["line_cost"] == Decimal("12.00") and items["1"]["line_margin"] == Decimal("18.00")
-    assert items["2"]["line_cost"] is None and items["2"]["line_margin"] is None
+def test_order_fact_by_hand(spark):
+    facts = {r["order_name"]: (r["customer_key"], r["customer_order_seq"], r["running_revenue"])
+             for r in _model(spark).fact_orders.collect()}
+    assert facts == {"F-9001": (2, 1, Decimal("295.10")), "F-9002": (None, 1, Decimal("324.10")),
+                     "F-9003": (1, 1, Decimal("360.50")), "F-9004": (2, 2, Decimal("367.75"))}
+
 
+def test_item_fact_by_hand(spark):
+    items = {r["line_item_gid"][-2:]: (r["product_key"], r["line_revenue"], r["line_cost"], r["line_margin"])
+             for r in _model(spark).fact_order_items.collect()}
+    assert items == {
+        "81": (1, Decimal("240.50"), None, None), "82": (2, Decimal("54.60"), Decimal("33.30"), Decimal("21.30")),
+        "83": (3, Decimal("29.00"), None, None), "84": (2, Decimal("36.40"), Decimal("22.20"), Decimal("14.20")),
+        "85": (3, Decimal("7.25"), None, None)}
 
-def test_calendar_and_reports(spark):
+
+def test_calendar_and_reports_by_hand(spark):
     m = _model(spark)
-    days = m.dim_date.agg(F.count("*"), F.min("date_key"), F.max("date_key")).first()
-    assert tuple(days) == (49, dt.date(2026, 5, 25), dt.date(2026, 7, 12))
-    assert reports.revenue_by_month(m.fact_orders, m.dim_date).collect()[0].asDict() == {
-        "year_month": "2026-06", "orders": 3, "revenue": Decimal("65.00")}
+    days = {r["date_key"]: (r["day_of_week"], r["day_name"], r["year_month"]) for r in m.dim_date.collect()}
+    assert (len(days), min(days), max(days)) == (100, dt.date(2026, 2, 24), dt.date(2026, 6, 3))
+    assert days[dt.date(2026, 3, 2)] == (1, "Mon", "2026-03")
+    months = {r["year_month"]: (r["orders"], r["revenue"]) for r in reports.revenue_by_month(m.fact_orders, m.dim_date).collect()}
+    assert months == {"2026-03": (2, Decimal("324.10")), "2026-04": (2, Decimal("43.65"))}
     top = {r["title"]: r["revenue"] for r in reports.top_products(m.fact_order_items, m.dim_product).collect()}
-    assert top == {"Mug": Decimal("45.00"), "Tee": Decimal("20.00")}
-    kpi = reports.sales_kpis(m.fact_orders).first()
-    assert kpi["avg_order_value"] == Decimal("21.67")
-    monday = m.dim_date.filter(F.col("date_key") == dt.date(2026, 6, 1)).first()
-    assert (monday["day_of_week"], monday["day_name"], monday["year_month"]) == (1, "Mon", "2026-06")
+    assert top == {"Walnut Desk": Decimal("240.50"), "Reading Lamp": Decimal("91.00"), "Cork Board": Decimal("36.25")}
+    assert reports.sales_kpis(m.fact_orders).first()["avg_order_value"] == Decimal("91.94")
 
 
-def test_gates_pass_then_count_planted_faults(spark):
-    m = _model(spark)
-    tables = quality.short_names(m.tables())
-    assert all(r["violations"] == 0 for r in quality.gate_counts(tables).collect())
-    tables["fact_orders"] = tables["fact_orders"].filter(~F.col("order_gid").endswith("/3"))
-    bumped = tables["fact_order_items"].withColumn(
-        "line_revenue", F.when(F.col("line_item_gid").endswith("/1"), F.col("line_revenue") + 5)
-        .otherwise(F.col("line_revenue")))
-    tables["fact_order_items"] = bumped
-    got = {r["check_name"]: r["violations"] for r in quality.gate_counts(tables).collect()}
-    assert got["fact_orders_matches_staging"] == 1
-    assert got["no_orphan_order_items"] == 1
-    assert got["item_revenue_reconciles_per_order"] == 1
-    assert got["foreign_keys"] == 1
+def test_gates_count_planted_faults(spark):
+    tables = dict(_model(spark).tables())
+    assert all(v == 0 for _, v in run_gates(tables, "clean"))
+    tables["curated.fact_orders"] = tables["curated.fact_orders"].filter("order_name != 'F-9002'")
+    wrong = F.when(F.col("sku") == "DESK-71", F.lit(Decimal("1.00"))).otherwise(F.col("line_revenue"))
+    tables["curated.fact_order_items"] = tables["curated.fact_order_items"].withColumn("line_revenue", wrong.cast("decimal(12,2)"))
+    found = dict(run_gates(tables, "planted"))
+    for check in ("fact_orders_matches_staging", "no_orphan_order_items", "item_revenue_reconciles_per_order", "foreign_keys"):
+        assert found[check] == 1, check
 
 
 def test_sequences_do_not_depend_on_bucketing(spark):

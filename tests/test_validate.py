@@ -1,17 +1,17 @@
 import json
 
 from orderstar.operators.validate import validate_records
-from tests.fixtures import THREE_ORDERS, feed_frame, feed_rows
+from tests.fixtures import FEED, feed_rows, order_records
 
 
 def _reasons(spark, entity, payloads):
-    rows = feed_rows(entity, payloads, raw=True)
-    got = validate_records(feed_frame(spark, rows)).orderBy("record_no").collect()
+    rows = feed_rows(entity, payloads)
+    got = validate_records(spark.createDataFrame(rows, FEED)).orderBy("record_no").collect()
     return [r["reason_path"] for r in got]
 
 
 def _order(**changes):
-    rec = json.loads(json.dumps(THREE_ORDERS[0]))
+    rec = order_records()[0]
     for k, v in changes.items():
         if v is KeyError:
             rec.pop(k)
@@ -57,12 +57,18 @@ def test_product_and_customer_rules(spark):
 
 
 def test_unknown_entity_is_rejected(spark):
-    got = validate_records(feed_frame(spark, feed_rows("invoices", ['{"id": "x"}'], raw=True))).first()
+    got = validate_records(spark.createDataFrame(feed_rows("invoices", ['{"id": "x"}']), FEED)).first()
     assert got["reason_path"] == "unknown entity: invoices" and not got["valid"]
 
 
 def test_gid_and_update_time_exposed(spark):
-    got = validate_records(feed_frame(spark, feed_rows("orders", [_order(updatedAt="2026-06-01T12:00:00+02:00")],
-                                                       raw=True))).first()
-    assert got["gid"] == "gid://shopify/Order/1"
+    got = validate_records(spark.createDataFrame(
+        feed_rows("orders", [_order(updatedAt="2026-06-01T12:00:00+02:00")]), FEED)).first()
+    assert got["gid"] == "gid://shopify/Order/9001"
     assert got["updated_at"].isoformat().startswith("2026-06-01T10:00:00")
+
+
+def test_only_one_strict_json_object_counts(spark):
+    good = _order()
+    broken = ["{'id': 'x'}", good + good, good + " x}", good + "}", good[:-1] + ', "n": NaN}', good[:-1], "[" + good + "]", ""]
+    assert _reasons(spark, "orders", [" " + good + "\n", *broken]) == [None] + ["$"] * len(broken)
