@@ -150,8 +150,9 @@ def find_nearest(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST)
 
     # A given set of queries meets all rows block by block; no pairs of single rows are formed.
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = _blocks(usable(vectors), "").repartition(tasks).crossJoin(_blocks(usable(queries), "q_")).filter("width = q_width")
-    found = pairs.mapInArrow(search, "query_id long, vec_id long, score double")
+    pairs = _blocks(usable(vectors), "").crossJoin(_blocks(usable(queries), "q_")).filter("width = q_width")
+    # Comparing two blocks takes far longer than moving them.
+    found = pairs.repartition(tasks).mapInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= nearest)
             .select("query_id", "rank", "vec_id", "score"))
