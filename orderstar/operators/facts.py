@@ -35,6 +35,16 @@ def running_revenue(stg_orders: DataFrame, **ordering) -> DataFrame:
     return out.withColumn("running_revenue", F.col("running_revenue").cast(SUM_TYPE))
 
 
+def dated_orders(stg_orders: DataFrame) -> DataFrame:
+    """Staged orders with their UTC date: all that reports without keys or sequences need."""
+    return stg_orders.withColumn("date_key", utc_date(F.col("processed_at")))
+
+
+def priced_lines(stg_items: DataFrame) -> DataFrame:
+    """Staged lines with their revenue, without product keys or costs."""
+    return stg_items.withColumn("line_revenue", (F.col("quantity") * F.col("unit_price")).cast(MONEY_TYPE))
+
+
 def fact_orders(stg_orders: DataFrame, dim_customer: DataFrame, **ordering) -> DataFrame:
     """Order-grain fact with customer key, date key, sequence and running revenue."""
     seq = customer_order_seq(stg_orders, **ordering)
@@ -89,4 +99,3 @@ def star_join(items: DataFrame, orders: DataFrame, products: DataFrame, customer
     return wide.select("order_gid", "line_item_gid", "date_key", "year_month", "customer_key",
                        "display_name", "product_key", "product_title", "quantity", "line_revenue",
                        "line_margin")
-

@@ -20,9 +20,10 @@ from orderstar.schemas import SUM_TYPE
 
 TOP_PRODUCTS = 10
 TOP_SKUS = 20
+POSITIONS_PER_STEP = 100_000
 
 
-def _money_sum(col: str):
+def _money_sum(col):
     return F.sum(col).cast(SUM_TYPE)
 
 
@@ -51,17 +52,16 @@ def daily_revenue(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
                     F.coalesce(F.col("revenue"), F.lit(0).cast(SUM_TYPE)).cast(SUM_TYPE).alias("revenue")))
 
 
-def top_products(fact_items: DataFrame, dim_product: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
+def top_products(items: DataFrame, products: DataFrame, key: str = "product_key", k: int = TOP_PRODUCTS) -> DataFrame:
     """The ``k`` product titles with the most line revenue; equal titles merge.
 
-    Ties are broken by title in binary order. The top-k runs per partition
-    first and only ``k`` rows per partition meet in the final merge.
+    Lines are summed per product (``key`` in both inputs) before titles are
+    looked up. Ties are broken by title in binary order. The top-k runs per
+    partition first and only ``k`` rows per partition meet in the final merge.
     """
-    titled = (fact_items.filter(F.col("product_key").isNotNull())
-              .join(dim_product.select("product_key", "title").withColumnRenamed("title", "_ptitle"),
-                    "product_key")
-              .groupBy(F.col("_ptitle").alias("title"))
-              .agg(_money_sum("line_revenue").alias("revenue")))
+    per_product = items.filter(F.col(key).isNotNull()).groupBy(key).agg(F.sum("line_revenue").alias("_revenue"))
+    titled = (per_product.join(products.select(key, "title"), key)
+              .groupBy("title").agg(_money_sum("_revenue").alias("revenue")))
     top = titled.orderBy(F.col("revenue").desc_nulls_last(), F.col("title").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("revenue").desc_nulls_last(), F.col("title").asc()))
     return top.select(rank.cast("int").alias("rank"), "title", "revenue")
@@ -75,31 +75,60 @@ def sales_kpis(fact_orders: DataFrame) -> DataFrame:
                       F.when(F.col("order_count") > 0, avg).alias("avg_order_value"))
 
 
-def new_vs_repeat(fact_orders: DataFrame) -> DataFrame:
-    """Order count per position in the customer's order sequence (guests included)."""
-    return fact_orders.groupBy("customer_order_seq").agg(F.count(F.lit(1)).alias("orders"))
+def new_vs_repeat(orders: DataFrame) -> DataFrame:
+    """Order count per position in the customer's order sequence (guests are one customer).
 
-
-def customer_cohorts(fact_orders: DataFrame) -> DataFrame:
+    Position ``k`` holds one order of every customer with at least ``k`` orders,
+    so customers are counted by their number of orders and no order is ranked.
+    The windows see one row per distinct number of orders, at most the square
+    root of twice the order count. Long runs of positions are made in steps.
+    """
+    sizes = (orders.groupBy("customer_gid").agg(F.count(F.lit(1)).alias("last"))
+             .groupBy("last").agg(F.count(F.lit(1)).alias("customers")))
+    runs = sizes.select(
+        "last", (F.lag("last", 1, 0).over(Window.orderBy("last")) + 1).alias("first"),
+        F.sum("customers").over(Window.orderBy(F.col("last").desc())).alias("orders"))
+    steps = runs.select(
+        "last", "orders", F.explode(F.sequence("first", "last", F.lit(POSITIONS_PER_STEP).cast("long"))).alias("from"))
+    until = F.least(F.col("last"), F.col("from") + POSITIONS_PER_STEP - 1)
+    return steps.repartition("from").select(
+        F.explode(F.sequence("from", until)).alias("customer_order_seq"), "orders")
+
+
+def customer_cohorts(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers and revenue by first-order month and months since, known customers only.
 
-    The first order per customer is an aggregate joined back, not a window, so
-    the wholesale account's orders never gather in one task.
+    Orders are summed per customer and month first, so the wholesale account is
+    a few rows when its first month and its customer record are looked up.
+    """
+    day = utc_date(F.col("processed_at"))
+    monthly = (orders.filter(F.col("customer_gid").isNotNull())
+               .groupBy("customer_gid", (F.year(day) * 12 + F.month(day)).alias("_month"))
+               .agg(F.min(day).alias("_day"), F.sum("total_amount").alias("_revenue")))
+    whole = Window.partitionBy("customer_gid")
+    placed = (monthly.join(customers.select("customer_gid"), "customer_gid", "left_semi")
+              .select("_revenue", F.min("_day").over(whole).alias("_first_day"),
+                      (F.col("_month") - F.min("_month").over(whole)).cast("int").alias("months_since")))
+    return (placed.groupBy(year_month(F.col("_first_day")).alias("cohort_month"), "months_since")
+            .agg(F.count(F.lit(1)).alias("customers"), _money_sum("_revenue").alias("revenue")))
+
+
+def _costed(stg_items: DataFrame, dim_inventory: DataFrame, *keys: str) -> DataFrame:
+    """Lines, revenue and margin per SKU (and ``keys``), for SKUs with a cost.
+
+    A SKU has one cost, so lines are summed before the cost is looked up.
     """
-    known = fact_orders.filter(F.col("customer_key").isNotNull()).select(
-        "customer_key", "processed_at", "total_amount")
-    first = known.groupBy("customer_key").agg(utc_date(F.min("processed_at")).alias("_first_day"))
-    d = utc_date(F.col("processed_at"))
-    months = (F.year(d) * 12 + F.month(d)) - (F.year("_first_day") * 12 + F.month("_first_day"))
-    return (known.join(first, "customer_key")
-            .groupBy(year_month(F.col("_first_day")).alias("cohort_month"), months.cast("int").alias("months_since"))
-            .agg(F.count_distinct("customer_key").alias("customers"), _money_sum("total_amount").alias("revenue")))
+    revenue = F.col("quantity") * F.col("unit_price")
+    sums = (stg_items.filter(F.col("sku").isNotNull()).groupBy("sku", *keys)
+            .agg(F.count(F.lit(1)).alias("_lines"), F.sum(revenue).alias("_revenue"),
+                 F.sum(F.when(revenue.isNotNull(), F.col("quantity"))).alias("_units")))
+    costs = dim_inventory.filter(F.col("unit_cost").isNotNull()).select("sku", "unit_cost")
+    return sums.join(costs, "sku").withColumn("_margin", F.col("_revenue") - F.col("_units") * F.col("unit_cost"))
 
 
 def _margin_aggs():
-    revenue = F.sum("line_revenue").cast(SUM_TYPE)
-    margin = F.sum("line_margin").cast(SUM_TYPE)
-    return [F.count(F.lit(1)).alias("costed_lines"), revenue.alias("revenue"), margin.alias("margin")]
+    return [F.coalesce(F.sum("_lines"), F.lit(0)).cast("long").alias("costed_lines"),
+            _money_sum("_revenue").alias("revenue"), _money_sum("_margin").alias("margin")]
 
 
 def _ratio(df: DataFrame) -> DataFrame:
@@ -107,27 +136,25 @@ def _ratio(df: DataFrame) -> DataFrame:
         F.col("revenue") != 0, F.col("margin").cast("double") / F.col("revenue").cast("double")))
 
 
-def margin_summary(fact_items: DataFrame) -> DataFrame:
+def margin_summary(stg_items: DataFrame, dim_inventory: DataFrame) -> DataFrame:
     """Costed lines, their revenue and margin, and margin as a share of that revenue."""
-    return _ratio(fact_items.filter(F.col("unit_cost").isNotNull()).agg(*_margin_aggs()))
+    return _ratio(_costed(stg_items, dim_inventory).agg(*_margin_aggs()))
 
 
-def margin_by_product(fact_items: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """The margin summary per product over its costed lines."""
-    per = (fact_items.filter(F.col("unit_cost").isNotNull() & F.col("product_key").isNotNull())
-           .groupBy("product_key").agg(*_margin_aggs()))
-    titled = per.join(dim_product.select("product_key", "title"), "product_key", "left")
+def margin_by_product(stg_items: DataFrame, dim_inventory: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The margin summary per known product over its costed lines."""
+    per = _costed(stg_items, dim_inventory, "product_gid").groupBy("product_gid").agg(*_margin_aggs())
+    titled = per.join(dim_product.select("product_gid", "product_key", "title"), "product_gid")
     return _ratio(titled).select("product_key", "title", "costed_lines", "revenue", "margin", "margin_ratio")
 
 
-def on_hand_by_product(fact_items: DataFrame, dim_inventory: DataFrame, dim_product: DataFrame) -> DataFrame:
+def on_hand_by_product(stg_items: DataFrame, dim_inventory: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Stock per sold product through its distinct SKUs, not multiplied by sales."""
-    pairs = (fact_items.filter(F.col("product_key").isNotNull() & F.col("sku").isNotNull())
-             .select("sku", "product_key").distinct())
-    stocked = pairs.join(dim_inventory.select("sku", "on_hand"), "sku")
-    per = stocked.groupBy("product_key").agg(
-        F.count_distinct("sku").alias("skus"), F.sum("on_hand").cast("long").alias("on_hand"))
-    return (per.join(dim_product.select("product_key", "title"), "product_key", "left")
+    pairs = (stg_items.filter(F.col("product_gid").isNotNull() & F.col("sku").isNotNull())
+             .select("sku", "product_gid").distinct())
+    per = (pairs.join(dim_inventory.select("sku", "on_hand"), "sku").groupBy("product_gid")
+           .agg(F.count(F.lit(1)).alias("skus"), F.sum("on_hand").cast("long").alias("on_hand")))
+    return (per.join(dim_product.select("product_gid", "product_key", "title"), "product_gid")
             .select("product_key", "title", "skus", "on_hand"))
 
 
@@ -214,12 +241,12 @@ def sku_sell_through(stg_items: DataFrame, dim_inventory: DataFrame) -> DataFram
         F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines"), "on_hand", "unit_cost")
 
 
-def uncosted_skus(fact_items: DataFrame, dim_inventory: DataFrame) -> DataFrame:
+def uncosted_skus(stg_items: DataFrame, dim_inventory: DataFrame) -> DataFrame:
     """Sold SKUs without an ERP cost, with their lines, units and revenue."""
-    per = (fact_items.filter(F.col("sku").isNotNull() & F.col("unit_cost").isNull())
-           .groupBy("sku").agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("long").alias("units"),
-                               _money_sum("line_revenue").alias("revenue")))
-    known = dim_inventory.filter(F.col("unit_cost").isNull()).select("sku", F.lit(True).alias("_in_erp"))
-    return (per.join(known, "sku", "left")
+    per = (stg_items.filter(F.col("sku").isNotNull()).groupBy("sku")
+           .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("long").alias("units"),
+                _money_sum(F.col("quantity") * F.col("unit_price")).alias("revenue")))
+    known = dim_inventory.select("sku", "unit_cost", F.lit(True).alias("_in_erp"))
+    return (per.join(known, "sku", "left").filter(F.col("unit_cost").isNull())
             .select("sku", "lines", "units", "revenue",
                     F.coalesce(F.col("_in_erp"), F.lit(False)).alias("in_erp")))

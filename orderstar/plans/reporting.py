@@ -1,66 +1,72 @@
-"""Reports on the star schema of a landing folder, as named queries."""
+"""Reports on the star schema of a landing folder, as named queries.
+
+Reports that show no surrogate key or running figure are built from staged
+rows, so they number nothing and look nothing up that they do not show.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderstar.operators import reports
+from orderstar.operators import facts, reports
 from orderstar.plans.model import StarModel
 
 
 def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and revenue per calendar month."""
     m = StarModel(spark, folder)
-    return reports.revenue_by_month(m.fact_orders, m.dim_date)
+    return reports.revenue_by_month(facts.dated_orders(m.stg_orders), m.dim_date)
 
 
 def revenue_by_currency_month(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, revenue and subtotal per month and currency."""
-    return reports.revenue_by_currency_month(StarModel(spark, folder).fact_orders)
+    return reports.revenue_by_currency_month(facts.dated_orders(StarModel(spark, folder).stg_orders))
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and revenue for every calendar day, zero when none."""
     m = StarModel(spark, folder)
-    return reports.daily_revenue(m.fact_orders, m.dim_date)
+    return reports.daily_revenue(facts.dated_orders(m.stg_orders), m.dim_date)
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     """Ten product titles with the most line revenue."""
     m = StarModel(spark, folder)
-    return reports.top_products(m.fact_order_items, m.dim_product)
+    return reports.top_products(facts.priced_lines(m.stg_order_items), m.stg_products, key="product_gid")
 
 
 def sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, order count and average order value."""
-    return reports.sales_kpis(StarModel(spark, folder).fact_orders)
+    return reports.sales_kpis(StarModel(spark, folder).stg_orders)
 
 
 def new_vs_repeat(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per position in the customer's sequence."""
-    return reports.new_vs_repeat(StarModel(spark, folder).fact_orders)
+    return reports.new_vs_repeat(StarModel(spark, folder).stg_orders)
 
 
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Customers and revenue by first-order month and months since."""
-    return reports.customer_cohorts(StarModel(spark, folder).fact_orders)
+    m = StarModel(spark, folder)
+    return reports.customer_cohorts(m.stg_orders, m.stg_customers)
 
 
 def margin_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Costed lines, revenue, margin and margin ratio."""
-    return reports.margin_summary(StarModel(spark, folder).fact_order_items)
+    m = StarModel(spark, folder)
+    return reports.margin_summary(m.stg_order_items, m.dim_inventory)
 
 
 def margin_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Margin summary per product."""
     m = StarModel(spark, folder)
-    return reports.margin_by_product(m.fact_order_items, m.dim_product)
+    return reports.margin_by_product(m.stg_order_items, m.dim_inventory, m.dim_product)
 
 
 def on_hand_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Stock per sold product through its distinct SKUs."""
     m = StarModel(spark, folder)
-    return reports.on_hand_by_product(m.fact_order_items, m.dim_inventory, m.dim_product)
+    return reports.on_hand_by_product(m.stg_order_items, m.dim_inventory, m.dim_product)
 
 
 def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +87,7 @@ def approx_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p50, p90, p99 of order totals per currency."""
-    return reports.order_value_percentiles(StarModel(spark, folder).fact_orders)
+    return reports.order_value_percentiles(StarModel(spark, folder).stg_orders)
 
 
 def approx_top_skus(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,4 +114,4 @@ def sku_sell_through(spark: SparkSession, folder: str) -> DataFrame:
 def uncosted_skus(spark: SparkSession, folder: str) -> DataFrame:
     """Sold SKUs without an ERP cost."""
     m = StarModel(spark, folder)
-    return reports.uncosted_skus(m.fact_order_items, m.dim_inventory)
+    return reports.uncosted_skus(m.stg_order_items, m.dim_inventory)
