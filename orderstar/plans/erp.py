@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderstar.operators import costs
 from orderstar.operators.current import latest_per_key
+from orderstar.plans.warehouse import written_table
 from orderstar.session import ensure_session
 from orderstar.sources import erp
 from orderstar.sources.tables import read_table
@@ -64,13 +65,13 @@ def incremental_exclusive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def erp_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The ERP cost table built from every change row."""
+    """The ERP cost table built from every change row, as written."""
     ensure_session(spark)
-    return costs.erp_upsert(erp.as_instants(erp.read_cost_log(spark, folder)))
+    return written_table(spark, "erp_costs", costs.erp_upsert(erp.as_instants(erp.read_cost_log(spark, folder))))
 
 
 def cost_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Changes after the first nightly batch merged into the table as of that batch."""
+    """Changes after the first nightly batch merged into the table as of that batch, as written."""
     ensure_session(spark)
     log = erp.read_cost_log(spark, folder)
     cut = F.lit(str(FIRST_NIGHTLY_BATCH)).cast("timestamp_ntz")
@@ -78,4 +79,4 @@ def cost_merge(spark: SparkSession, folder: str) -> DataFrame:
                             ["unit_cost", "on_hand"])
     source = latest_per_key(log.filter(F.col("updated_at") > cut), ["sku"], ["updated_at"],
                             ["unit_cost", "on_hand"])
-    return costs.cost_merge(target, source, MERGE_TIME)
+    return written_table(spark, "merged_costs", costs.cost_merge(target, source, MERGE_TIME))

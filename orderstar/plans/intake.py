@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from orderstar.operators import intake
 from orderstar.operators.current import current_records, dedup_keep_last as keep_last
 from orderstar.plans.model import StarModel
-from orderstar.session import ensure_session
+from orderstar.plans.warehouse import Warehouse
+from orderstar.session import ensure_session, fresh_dir
 from orderstar.sources.feeds import read_feeds, scan_records
 from orderstar.sources.tables import read_table
 
@@ -91,6 +92,7 @@ def incremental_inclusive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Final raw state after applying every load: last valid record per GID."""
-    cur = current_records(StarModel(spark, folder).validated)
-    return cur.select("entity", F.col("gid").alias("shopify_gid"), "payload", "load_id", "extracted_at")
+    """The raw tables after applying every load: last valid record per GID, as written."""
+    wh = Warehouse(ensure_session(spark), fresh_dir(spark, "raw-upsert"))
+    wh.write_raw(current_records(StarModel(spark, folder).validated))
+    return wh.raw_records().select("entity", F.col("gid").alias("shopify_gid"), "payload", "load_id", "extracted_at")

@@ -94,7 +94,7 @@ def watermark_state(spark: SparkSession, folder: str) -> DataFrame:
     """Committed bookmark per entity after the replay; NULL before any successful load."""
     wh = replay_warehouse(spark, folder)
     entities = spark.createDataFrame([(e,) for e in ENTITIES], "entity string")
-    return entities.join(committed_bookmarks(wh.watermark_rows()), "entity", "left").select(
+    return entities.join(committed_bookmarks(wh.watermark_rows(), wh.audit_rows()), "entity", "left").select(
         "entity", "last_updated_at", "set_by_load")
 
 

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.operators import intake, quality
+from orderstar.operators import intake, merge, quality
 from orderstar.operators.current import latest_per_key
 from orderstar.operators.validate import validate_records
 from orderstar.plans.model import DEFAULT_AS_OF
@@ -49,7 +49,7 @@ def _now() -> dt.datetime:
 
 
 def current_bookmarks(wh: Warehouse) -> dict[str, dt.datetime | None]:
-    rows = committed_bookmarks(wh.watermark_rows()).collect()
+    rows = committed_bookmarks(wh.watermark_rows(), wh.audit_rows()).collect()
     return {r["entity"]: r["last_updated_at"] for r in rows}
 
 
@@ -66,10 +66,22 @@ def archive_records(records: DataFrame, path: str) -> None:
 
 def rebuild(spark: SparkSession, wh: Warehouse, build_id: int, erp_costs: DataFrame,
             as_of: dt.date = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """Rebuild the ten star-schema tables from the whole raw state; returns them as written."""
+    """Rebuild the ten star-schema tables from the whole raw state; returns them as written.
+
+    Orders that arrived by webhook take part: per order the write made last wins.
+    """
     raw = wh.raw_records()
     current = latest_per_key(raw, ["entity", "gid"], ["load_id", "record_no"],
                              ["extracted_at", "updated_at", "payload"])
+    batch = current.filter(F.col("entity") == "orders").select(
+        F.col("gid").alias("order_gid"), F.lit("batch").alias("source"), "load_id",
+        F.col("extracted_at").alias("written_at"), F.col("record_no").alias("arrival"), "payload",
+        F.col("updated_at").alias("record_updated_at"))
+    hooks = wh.webhook_orders().select(
+        "order_gid", F.lit("webhook").alias("source"), "load_id", F.col("received_at").alias("written_at"),
+        F.col("seq").alias("arrival"), "payload", F.lit(None).cast("timestamp").alias("record_updated_at"))
+    orders = merge.merge_feeds(batch, hooks).select(F.lit("orders").alias("entity"), F.col("order_gid").alias("gid"), "payload")
+    current = current.filter(F.col("entity") != "orders").select("entity", "gid", "payload").unionByName(orders)
     return rebuild_from(spark, wh, build_id, current=current, erp_costs=erp_costs, as_of=as_of)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderstar.operators.current import latest_per_key
 from orderstar.operators.validate import validate_records
+from orderstar.plans.warehouse import written_table
 from orderstar.session import ensure_session
 from orderstar.sources import pages as P
 from orderstar.sources.tables import read_table
@@ -34,13 +35,24 @@ def judged_page_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_extract_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw tables loaded from pages: per entity and GID the latest valid record."""
-    valid = judged_page_records(spark, folder).filter("valid")
+    """Raw tables loaded from pages: per entity and GID the latest valid record, as written.
+
+    Failed runs and rejected records are written as tables of their own.
+    """
+    written_table(spark, "failed_runs", page_scan_failures(spark, folder))
+    judged = written_table(spark, "judged_records", judged_page_records(spark, folder))
+    written_table(spark, "page_rejects", _rejected(judged))
+    valid = judged.filter("valid")
     won = latest_per_key(valid, ["entity", "gid"], ["run_id", "page_no", "position"], ["payload"])
-    return won.select("entity", "gid", "run_id", "page_no", "position", "payload")
+    return written_table(spark, "page_records", won.select(
+        "entity", "gid", "run_id", "page_no", "position", "payload"))
+
+
+def _rejected(judged: DataFrame) -> DataFrame:
+    return judged.filter(~F.col("valid")).select(
+        "entity", "run_id", "page_no", "position", "payload", "reason_path")
 
 
 def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Page records that break their entity's rules, with the failing field."""
-    return judged_page_records(spark, folder).filter(~F.col("valid")).select(
-        "entity", "run_id", "page_no", "position", "payload", "reason_path")
+    return _rejected(judged_page_records(spark, folder))

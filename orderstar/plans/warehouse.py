@@ -4,29 +4,38 @@ Layout under the warehouse root::
 
     raw/records/entity=<e>/load_id=<n>/   deduplicated valid records of one load
     raw/rejects/load_id=<n>/              dead-letter rows of one load
-    raw/erp_costs/                        ERP cost table (replaced by each sync)
+    raw/erp_costs/<version>/              ERP cost table, a new version by each sync
+    webhooks/                             tables of the webhook ingestion stream
     archive/entity=<e>/load_date=<d>/load_id=<n>/   JSON-line archive
     build/load_id=<n>/<table>/            staging and curated tables of one rebuild
     control/audit/                        start and finish rows of every run
-    control/watermarks/                   bookmark rows, appended on success only
+    control/watermarks/                   bookmark rows, which count once their run succeeded
+    control/erp_costs/                    versions of the ERP cost table, the newest is current
 
 Each load writes only its own partitions (dynamic partition overwrite), so a
 retried load replaces exactly what it wrote before and nothing else. Raw rows
-are never deleted. A build counts only once its run's audit row says SUCCESS.
+are never deleted. A build counts only once its run's audit row says SUCCESS:
+``published`` reads the newest such build.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.schemas import ERP_COSTS
+from orderstar.session import ensure_session, fresh_dir
 
 AUDIT_SCHEMA = ("load_id bigint, event string, status string, at timestamp, rows_extracted bigint, "
                 "rows_loaded bigint, rows_rejected bigint, error string")
 WATERMARK_SCHEMA = "entity string, last_updated_at timestamp, load_id bigint, at timestamp"
 RAW_SCHEMA = ("gid string, record_no bigint, extracted_at timestamp, updated_at timestamp, "
               "payload string, entity string, load_id bigint")
+WEBHOOK_ORDER_SCHEMA = "order_gid string, seq bigint, received_at timestamp, payload string, load_id bigint"
+VERSION_SCHEMA = "version string, at timestamp"
 REJECT_SCHEMA = "reject_id bigint, entity string, payload string, reason string, load_id bigint"
 
 
@@ -69,14 +78,24 @@ class Warehouse:
                                "raw/rejects", ["load_id"])
 
     def erp_costs(self) -> DataFrame:
-        return self._read("raw/erp_costs", ERP_COSTS)
+        """The current version of the cost table."""
+        newest = self._read("control/erp_costs", VERSION_SCHEMA).agg(F.max_by("version", "at")).first()[0]
+        if newest is None:
+            return self.spark.createDataFrame([], ERP_COSTS)
+        return self._read(f"raw/erp_costs/{newest}", ERP_COSTS)
 
     def write_erp_costs(self, costs: DataFrame) -> None:
-        costs.select("sku", "unit_cost", "on_hand", "erp_updated_at").write.mode("overwrite").parquet(
-            self.path("raw/erp_costs.next"))
-        # Publish by re-reading the fully written copy, so readers never see a half-written table.
-        self.spark.read.parquet(self.path("raw/erp_costs.next")).write.mode("overwrite").parquet(
-            self.path("raw/erp_costs"))
+        """Write a new version, then name it as current: readers never see a half-written table."""
+        version = uuid.uuid4().hex
+        costs.select("sku", "unit_cost", "on_hand", "erp_updated_at").write.parquet(
+            self.path("raw/erp_costs", version))
+        now = dt.datetime.now(dt.timezone.utc)
+        self.spark.createDataFrame([(version, now)], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.path("control/erp_costs"))
+
+    def webhook_orders(self) -> DataFrame:
+        """Orders that the ingestion stream under ``webhooks`` processed."""
+        return self._read("webhooks/raw_orders", WEBHOOK_ORDER_SCHEMA)
 
     # control tables
     def audit_rows(self) -> DataFrame:
@@ -106,10 +125,36 @@ class Warehouse:
             out[name] = self.spark.read.parquet(self.build_path(load_id, name))
         return out
 
+    def published(self, table: str) -> DataFrame | None:
+        """A staging or curated table of the newest successful build; None before the first one."""
+        newest = succeeded(self.audit_rows()).agg(F.max_by("load_id", "at")).first()[0]
+        return None if newest is None else self.spark.read.parquet(self.build_path(newest, table))
+
+
+def written_table(spark: SparkSession, label: str, rows: DataFrame) -> DataFrame:
+    """``rows`` written as a table in a new folder of the shared folder, and read back."""
+    ensure_session(spark)
+    path = f"{fresh_dir(spark, label)}/{label}"
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def succeeded(audit: DataFrame) -> DataFrame:
+    """Finish rows of successful runs."""
+    return audit.filter((F.col("event") == "finish") & (F.col("status") == "SUCCESS"))
+
+
+def committed_bookmarks(watermarks: DataFrame, audit: DataFrame) -> DataFrame:
+    """The current bookmark per entity: its latest appended row (setting overwrites).
 
-def committed_bookmarks(watermarks: DataFrame) -> DataFrame:
-    """The current bookmark per entity: its latest appended row (setting overwrites)."""
-    latest = watermarks.groupBy("entity").agg(
+    A run's bookmarks count once the run succeeded; those of an earlier system
+    (load 0) and of the ERP sync (no load) always do.
+    """
+    loads = succeeded(audit).select("load_id").distinct()
+    outside = F.coalesce(F.col("load_id"), F.lit(0)) == 0
+    counted = watermarks.filter(outside).unionByName(
+        watermarks.filter(~outside).join(loads, "load_id", "left_semi"))
+    latest = counted.groupBy("entity").agg(
         F.max_by(F.struct("last_updated_at", "load_id"), F.struct("at", "load_id")).alias("w"))
     return latest.select("entity", F.col("w.last_updated_at").alias("last_updated_at"),
                          F.col("w.load_id").alias("set_by_load"))

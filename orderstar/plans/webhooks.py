@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderstar.functions.signatures import signature_matches
 from orderstar.operators import facts, merge, staging, webhooks
 from orderstar.plans.model import StarModel
+from orderstar.plans.warehouse import written_table
 from orderstar.session import ensure_session
 from orderstar.sources.deliveries import read_deliveries
 
@@ -44,8 +45,8 @@ def dedup_deliveries(spark: SparkSession, folder: str, secret: bytes = DEFAULT_S
 
 
 def parse_rejects(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SECRET) -> DataFrame:
-    """Authorized new deliveries whose body is not an order-shaped JSON object."""
-    return webhooks.parse_rejects(outcomes(spark, folder, secret))
+    """Authorized new deliveries whose body is not an order-shaped JSON object, as written."""
+    return written_table(spark, "parse_rejects", webhooks.parse_rejects(outcomes(spark, folder, secret)))
 
 
 def webhook_rejects(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SECRET) -> DataFrame:
@@ -75,8 +76,8 @@ def normalize_line_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_ledger(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SECRET) -> DataFrame:
-    """The event ledger after all deliveries: first handled delivery per event id."""
-    return webhooks.event_ledger(outcomes(spark, folder, secret))
+    """The event ledger after all deliveries: first handled delivery per event id, as written."""
+    return written_table(spark, "event_ledger", webhooks.event_ledger(outcomes(spark, folder, secret)))
 
 
 def _writes(spark: SparkSession, folder: str, secret: bytes):
@@ -103,5 +104,5 @@ def webhook_to_star(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SE
     m, batch, hooks = _writes(spark, folder, secret)
     won = merge.merge_feeds(batch, hooks)
     current = won.select(F.lit("orders").alias("entity"), F.col("order_gid").alias("gid"), "payload")
-    stg = staging.stg_orders(current)
+    stg = staging.stg_orders(written_table(spark, "raw_orders", current))
     return facts.fact_orders(stg, m.dim_customer, **m.ordering_for("orders"))

@@ -9,7 +9,8 @@ its own ledger partition out of the "seen" lookup, so a restart neither loses
 nor repeats outcomes. The ledger never expires ids: a bounded-state
 ``dropDuplicatesWithinWatermark`` would let old redeliveries through again.
 
-Curated tables do not change here; the next batch load merges raw orders.
+Curated tables do not change here; with ``webhooks`` of a warehouse as the root
+folder, its next batch load merges the raw orders.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ def process_batch(sink: WebhookSink, deliveries: DataFrame, batch_id: int, secre
 
     written = sink.read("outcomes").filter(F.col("batch_id") == batch_id).drop("batch_id")
     processed = written.filter(F.col("outcome") == "processed").select(
-        "order_gid", "seq", "payload", F.lit(webhooks.WEBHOOK_LOAD_ID).cast("long").alias("load_id"))
+        "order_gid", "seq", "received_at", "payload", F.lit(webhooks.WEBHOOK_LOAD_ID).cast("long").alias("load_id"))
     sink.write(processed, "raw_orders", batch_id)
     rejected = written.filter(F.col("outcome").isin("parse_reject", "validation_reject")).select(
         "seq", F.lit("orders").alias("entity"),
