@@ -132,8 +132,8 @@ def reject_sink(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, "rejects")
     m = StarModel(spark, folder)
     bound = sum(m.feed_lines(e) for e in ENTITIES)
-    numbered = intake.number_rejects(intake.rejects(m.validated), row_count=bound)
-    wh.write_rejects(numbered.withColumnRenamed("reason_path", "reason"))
+    numbered = intake.number_rejects(intake.rejects(m.validated), start=wh.last_reject_id(), row_count=bound)
+    wh.append_rejects(numbered.withColumnRenamed("reason_path", "reason"))
     return wh.rejects().select("reject_id", "entity", "payload", F.col("reason").alias("reason_path"), "load_id")
 
 

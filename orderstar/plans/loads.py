@@ -112,11 +112,10 @@ def run_load(spark: SparkSession, wh: Warehouse, lines: DataFrame, load_id: int,
 
         counts = {r["entity"]: r for r in intake.entity_counts(judged).collect()}
 
-        prior = wh.rejects().filter(F.col("load_id") != load_id).agg(F.max("reject_id")).first()[0] or 0
         rejects = intake.number_rejects(
-            intake.rejects(judged).withColumn("load_id", F.lit(load_id).cast("long")), start=prior,
+            intake.rejects(judged).withColumn("load_id", F.lit(load_id).cast("long")), start=wh.last_reject_id(),
             row_count=sum(r["rows_rejected"] for r in counts.values()))
-        wh.write_rejects(rejects.withColumnRenamed("reason_path", "reason"))
+        wh.append_rejects(rejects.withColumnRenamed("reason_path", "reason"))
 
         valid = judged.filter("valid")
         kept = latest_per_key(valid, ["entity", "gid"], ["load_id", "record_no"],

@@ -13,7 +13,8 @@ Layout under the warehouse root::
     control/erp_costs/                    versions of the ERP cost table, the newest is current
 
 Each load writes only its own partitions (dynamic partition overwrite), so a
-retried load replaces exactly what it wrote before and nothing else. Raw rows
+retried load replaces exactly what it wrote before and nothing else; only its
+rejects are added again. Raw rows
 are never deleted. A build counts only once its run's audit row says SUCCESS:
 ``published`` reads the newest such build.
 """
@@ -73,9 +74,14 @@ class Warehouse:
     def rejects(self) -> DataFrame:
         return self._read("raw/rejects", REJECT_SCHEMA)
 
-    def write_rejects(self, rows: DataFrame) -> None:
-        self._write_partitions(rows.select("reject_id", "entity", "payload", "reason", "load_id"),
-                               "raw/rejects", ["load_id"])
+    def last_reject_id(self) -> int:
+        """The greatest id among stored rejects; numbering goes on after it."""
+        return self.rejects().agg(F.max("reject_id")).first()[0] or 0
+
+    def append_rejects(self, rows: DataFrame) -> None:
+        """Add dead-letter rows; a repeated load adds its rejects again, under new ids."""
+        (rows.select("reject_id", "entity", "payload", "reason", "load_id").write.mode("append")
+         .partitionBy("load_id").parquet(self.path("raw/rejects")))
 
     def erp_costs(self) -> DataFrame:
         """The current version of the cost table."""

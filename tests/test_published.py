@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+from orderstar.operators import intake
 from orderstar.plans import loads
 from orderstar.plans.warehouse import WEBHOOK_ORDER_SCHEMA, Warehouse
 from orderstar.session import fresh_dir
@@ -27,3 +28,13 @@ def test_successful_build_is_published_with_webhook_orders(spark):
     assert marks["orders"] is not None
     wh.append_watermarks([("orders", dt.datetime(2030, 1, 1), 2, dt.datetime(2030, 1, 1))])
     assert loads.current_bookmarks(wh) == marks
+
+
+def test_repeated_load_adds_its_rejects_under_new_ids(spark):
+    wh = Warehouse(spark, fresh_dir(spark, "rejects"))
+    bad = spark.createDataFrame([("orders", n, "{}", "$.id", 4) for n in (1, 2, 3)],
+                                "entity string, record_no bigint, payload string, reason_path string, load_id bigint")
+    for _ in range(2):
+        numbered = intake.number_rejects(bad, start=wh.last_reject_id(), row_count=3)
+        wh.append_rejects(numbered.withColumnRenamed("reason_path", "reason"))
+    assert sorted(r["reject_id"] for r in wh.rejects().collect()) == [1, 2, 3, 4, 5, 6]
