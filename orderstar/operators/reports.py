@@ -250,3 +250,26 @@ def uncosted_skus(stg_items: DataFrame, dim_inventory: DataFrame) -> DataFrame:
     return (per.join(known, "sku", "left").filter(F.col("unit_cost").isNull())
             .select("sku", "lines", "units", "revenue",
                     F.coalesce(F.col("_in_erp"), F.lit(False)).alias("in_erp")))
+
+
+def sku_margin_trend(sold_lines: DataFrame, cost_changes: DataFrame, dim_inventory: DataFrame) -> DataFrame:
+    """Lines, units, revenue and margin per SKU and month, at today's cost and at the cost of the time of sale.
+
+    A cost holds from its change until the SKU's next one, so each line meets at
+    most one. Today's cost is one per SKU and is looked up for the sums.
+    """
+    until = F.lead("updated_at").over(Window.partitionBy("sku").orderBy("updated_at"))
+    periods = cost_changes.dropDuplicates(["sku", "updated_at"]).select(
+        "sku", F.col("unit_cost").alias("cost_then"), F.col("updated_at").alias("since"), until.alias("until"))
+    sold = sold_lines.filter(F.col("sku").isNotNull())
+    at_sale = ((sold["sku"] == periods["sku"]) & (F.col("processed_at") >= F.col("since"))
+               & (F.col("until").isNull() | (F.col("processed_at") < F.col("until"))))
+    revenue = F.col("quantity") * F.col("unit_price")
+    sums = (sold.join(periods, at_sale, "left")
+            .groupBy(sold["sku"], year_month(utc_date(F.col("processed_at"))).alias("year_month"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("long").alias("units"),
+                 _money_sum(revenue).alias("revenue"), F.sum(F.when(revenue.isNotNull(), F.col("quantity"))).alias("_units"),
+                 _money_sum(revenue - F.col("quantity") * F.col("cost_then")).alias("margin_at_sale")))
+    margin = (F.col("revenue") - F.col("_units") * F.col("unit_cost")).cast(SUM_TYPE)
+    return sums.join(dim_inventory.select("sku", "unit_cost"), "sku", "left").select(
+        "sku", "year_month", "lines", "units", "revenue", margin.alias("margin"), "margin_at_sale")

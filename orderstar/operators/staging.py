@@ -15,14 +15,17 @@ from orderstar.functions.timestamps import iso_instant
 from orderstar.schemas import CUSTOMER_RECORD, MONEY_TYPE, ORDER_RECORD, PRODUCT_RECORD
 
 
-def _records(current: DataFrame, entity: str, schema: str) -> DataFrame:
+def _records(current: DataFrame, entity: str, schema: str, *carried: str) -> DataFrame:
     rows = current.filter(F.col("entity") == entity) if "entity" in current.columns else current
-    return rows.select(F.from_json("payload", schema).alias("r"))
+    return rows.select(F.from_json("payload", schema).alias("r"), *carried)
 
 
-def stg_orders(current: DataFrame) -> DataFrame:
-    """One typed row per current order; guests have a NULL customer."""
-    r = _records(current, "orders", ORDER_RECORD)
+def stg_orders(current: DataFrame, *carried: str) -> DataFrame:
+    """One typed row per current order; guests have a NULL customer.
+
+    ``carried`` names columns of the raw records to keep beside the order's own.
+    """
+    r = _records(current, "orders", ORDER_RECORD, *carried)
     return r.select(
         F.col("r.id").alias("order_gid"),
         F.col("r.name").alias("order_name"),
@@ -32,7 +35,7 @@ def stg_orders(current: DataFrame) -> DataFrame:
         F.col("r.currencyCode").alias("currency"),
         F.col("r.totalPriceSet.shopMoney.amount").cast(MONEY_TYPE).alias("total_amount"),
         F.col("r.subtotalPriceSet.shopMoney.amount").cast(MONEY_TYPE).alias("subtotal_amount"),
-        F.col("r.customer.id").alias("customer_gid"),
+        F.col("r.customer.id").alias("customer_gid"), *carried,
     )
 
 
@@ -42,8 +45,13 @@ def stg_order_items(current: DataFrame) -> DataFrame:
     Orders whose ``lineItems`` or ``edges`` is absent, null or empty give no rows;
     the unnest is a narrow ``explode``, not a shuffle.
     """
+    return sold_lines(current).drop("processed_at")
+
+
+def sold_lines(current: DataFrame) -> DataFrame:
+    """Staged line items with the time of their order, read from the same record."""
     r = _records(current, "orders", ORDER_RECORD)
-    lines = r.select(F.col("r.id").alias("order_gid"),
+    lines = r.select(F.col("r.id").alias("order_gid"), F.col("r.processedAt").alias("processed"),
                      F.explode("r.lineItems.edges").alias("e"))
     n = F.col("e.node")
     return lines.select(
@@ -54,6 +62,7 @@ def stg_order_items(current: DataFrame) -> DataFrame:
         n["sku"].alias("sku"),
         n["product"]["id"].alias("product_gid"),
         n["originalUnitPriceSet"]["shopMoney"]["amount"].cast(MONEY_TYPE).alias("unit_price"),
+        iso_instant(F.col("processed")).alias("processed_at"),
     )
 
 

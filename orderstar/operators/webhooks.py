@@ -17,13 +17,14 @@ that batch extraction lands, so the rest of the warehouse treats both alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderstar.functions.calendar import year_month
 from orderstar.functions.gids import build_gid
 from orderstar.functions.jsontypes import with_json_object
 from orderstar.functions.signatures import signature_matches
-from orderstar.functions.timestamps import iso_instant
+from orderstar.functions.timestamps import iso_instant, utc_date
 
 WEBHOOK_LOAD_ID = 0
 UNKNOWN_EVENT = "unknown"
@@ -300,3 +301,35 @@ def processed_orders(outcomes: DataFrame) -> DataFrame:
     return done.select("order_gid", "seq", "received_at", canonical_record(done).alias("payload"),
                        iso_instant(F.col("updated_at")).alias("updated_at_ts"),
                        F.lit(WEBHOOK_LOAD_ID).cast("long").alias("load_id"))
+
+
+def arrival_delays(outcomes: DataFrame) -> DataFrame:
+    """Microseconds from an order's change to its delivery, for processed deliveries; negative if it came first."""
+    delay = F.unix_micros("received_at") - F.unix_micros(iso_instant(F.col("updated_at")))
+    return outcomes.filter(F.col("outcome") == "processed").select(
+        "topic", year_month(utc_date(F.col("received_at"))).alias("year_month"), delay.alias("delay"))
+
+
+def delay_summary(delays: DataFrame, percent: int = 95) -> DataFrame:
+    """Deliveries and mean, ``percent``-th percentile and greatest delay in hours per topic and month.
+
+    The percentile is exact: counts per second of delay show which second holds
+    it, and only delays within that second are ranked, so no group is sorted
+    whole. ``delays`` is read twice; pass a written table.
+    """
+    group = ["topic", "year_month"]
+    delays = delays.withColumn("second", F.floor(F.col("delay") / 1_000_000))
+    whole = Window.partitionBy(*group)
+    counts = delays.groupBy(*group, "second").agg(F.count(F.lit(1)).alias("n"))
+    ranked = counts.select(*group, "second", "n", F.sum("n").over(whole.orderBy("second")).alias("upto"),
+                           F.ceil(F.sum("n").over(whole) * percent / F.lit(100)).alias("rank"))
+    holding = ranked.filter((F.col("upto") >= F.col("rank")) & (F.col("upto") - F.col("n") < F.col("rank"))).select(
+        *group, "second", (F.col("rank") - F.col("upto") + F.col("n")).alias("place"))
+    within = delays.join(holding, [*group, "second"]).groupBy(*group, "place", "delay").agg(F.count(F.lit(1)).alias("n"))
+    found = (within.withColumn("upto", F.sum("n").over(whole.orderBy("delay")))
+             .filter(F.col("upto") >= F.col("place")).groupBy(*group).agg(F.min("delay").alias("percentile")))
+    hours = F.lit(3_600_000_000)
+    sums = delays.groupBy(*group).agg(F.count(F.lit(1)).alias("deliveries"), F.avg(F.col("delay") / hours).alias("avg_hours"),
+                                      (F.max("delay") / hours).alias("max_hours"))
+    return sums.join(found, group).select(*group, "deliveries", "avg_hours",
+                                          (F.col("percentile") / hours).alias(f"p{percent}_hours"), "max_hours")

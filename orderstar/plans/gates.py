@@ -6,8 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderstar.operators import quality
+from orderstar.operators import dimensions, facts, quality, staging
 from orderstar.plans.model import StarModel
+from orderstar.plans.warehouse import written_table
 
 
 def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -60,3 +61,12 @@ def foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     for v in views.values():
         spark.catalog.dropTempView(v)
     return out
+
+
+def gate_offenders(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order that makes a check fail, with the load that brought it, so that it can be repaired."""
+    m = StarModel(spark, folder)
+    current = written_table(spark, "current", m.current("orders"))
+    orders = staging.stg_orders(current, "load_id")
+    lines = facts.priced_lines(staging.stg_order_items(current))
+    return quality.gate_offenders(orders, lines, dimensions.dim_date(orders, m.as_of))

@@ -100,7 +100,7 @@ def watermark_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def _rebuilt(spark: SparkSession, folder: str, label: str) -> dict[str, DataFrame]:
     wh = _warehouse(spark, label)
-    return write_star(StarModel(spark, folder), wh, 0)
+    return write_star(StarModel(spark, folder), wh, "star")
 
 
 def star_schema_rebuild(spark: SparkSession, folder: str) -> DataFrame:

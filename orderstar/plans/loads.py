@@ -19,6 +19,7 @@ Only counts, bookmarks and gate results reach the Spark driver.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,15 +57,17 @@ def current_bookmarks(wh: Warehouse) -> dict[str, dt.datetime | None]:
 def archive_records(records: DataFrame, path: str) -> None:
     """Write records' original JSON text as UTF-8 lines per entity, load date and load id.
 
-    A partitioned write of no rows creates no partition folder, so an empty
+    Line breaks, which JSON allows between tokens only, become spaces. A
+    partitioned write of no rows creates no partition folder, so an empty
     batch archives nothing.
     """
-    (records.select("entity", F.to_date("extracted_at").alias("load_date"), "load_id", "payload")
+    one_line = F.translate("payload", "\r\n", "  ").alias("payload")
+    (records.select("entity", F.to_date("extracted_at").alias("load_date"), "load_id", one_line)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("entity", "load_date", "load_id").text(path))
 
 
-def rebuild(spark: SparkSession, wh: Warehouse, build_id: int, erp_costs: DataFrame,
+def rebuild(spark: SparkSession, wh: Warehouse, build: str, erp_costs: DataFrame,
             as_of: dt.date = DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """Rebuild the ten star-schema tables from the whole raw state; returns them as written.
 
@@ -82,7 +85,7 @@ def rebuild(spark: SparkSession, wh: Warehouse, build_id: int, erp_costs: DataFr
         F.col("seq").alias("arrival"), "payload", F.lit(None).cast("timestamp").alias("record_updated_at"))
     orders = merge.merge_feeds(batch, hooks).select(F.lit("orders").alias("entity"), F.col("order_gid").alias("gid"), "payload")
     current = current.filter(F.col("entity") != "orders").select("entity", "gid", "payload").unionByName(orders)
-    return rebuild_from(spark, wh, build_id, current=current, erp_costs=erp_costs, as_of=as_of)
+    return rebuild_from(spark, wh, build, current=current, erp_costs=erp_costs, as_of=as_of)
 
 
 def run_gates(tables: dict[str, DataFrame], prefix: str = "gate") -> list[tuple[str, int]]:
@@ -99,9 +102,10 @@ def run_gates(tables: dict[str, DataFrame], prefix: str = "gate") -> list[tuple[
 def run_load(spark: SparkSession, wh: Warehouse, lines: DataFrame, load_id: int, erp_costs: DataFrame,
              full: bool = False, as_of: dt.date = DEFAULT_AS_OF, archive: bool = True) -> RunResult:
     """One batch run over ``lines`` (feed rows of any of the three entities)."""
-    wh.append_audit([(load_id, "start", "RUNNING", _now(), None, None, None, None)])
+    wh.append_audit([(load_id, "start", "RUNNING", _now(), None, None, None, None, None)])
     old = {e: None for e in ENTITIES} if full else {e: current_bookmarks(wh).get(e) for e in ENTITIES}
     counts: dict = {}
+    build = f"load-{load_id}-{uuid.uuid4().hex[:12]}"
     try:
         judged = validate_records(lines)
         if not full:
@@ -124,7 +128,7 @@ def run_load(spark: SparkSession, wh: Warehouse, lines: DataFrame, load_id: int,
         if archive:
             archive_records(kept.withColumn("load_id", F.lit(load_id).cast("long")), wh.path("archive"))
 
-        tables = rebuild(spark, wh, load_id, erp_costs, as_of)
+        tables = rebuild(spark, wh, build, erp_costs, as_of)
         quality.require_clean(run_gates(tables))
         failure = None
     except Exception as exc:  # audited below; anything but a rejected build is then raised again
@@ -148,7 +152,7 @@ def run_load(spark: SparkSession, wh: Warehouse, lines: DataFrame, load_id: int,
         rows.append((entity, extracted, rejected, loaded, status, after))
     wh.append_watermarks(marks if status == "SUCCESS" else [])
     wh.append_audit([(load_id, "finish", status, _now(), sum(r[1] for r in rows),
-                      sum(r[3] for r in rows), sum(r[2] for r in rows), error)])
+                      sum(r[3] for r in rows), sum(r[2] for r in rows), error, build)])
     if failure and not isinstance(failure, quality.BuildRejected):
         raise failure
     return RunResult(load_id, status, error, rows)

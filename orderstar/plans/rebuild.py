@@ -22,17 +22,17 @@ from orderstar.plans.warehouse import Warehouse
 PARALLEL_WRITES = 4
 
 
-def _write_layer(wh: Warehouse, build_id: int, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def _write_layer(wh: Warehouse, build: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     def one(item):
         name, df = item
-        return name, wh.write_build(build_id, {name: df})[name]
+        return name, wh.write_build(build, {name: df})[name]
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
         return dict(pool.map(one, tables.items()))
 
 
-def write_star(model: StarModel, wh: Warehouse, build_id: int) -> dict[str, DataFrame]:
+def write_star(model: StarModel, wh: Warehouse, build: str) -> dict[str, DataFrame]:
     """Write the ten tables of ``model`` layer by layer; returns them read back, staging first."""
-    staged = _write_layer(wh, build_id, {
+    staged = _write_layer(wh, build, {
         "staging.orders": model.stg_orders,
         "staging.order_items": model.stg_order_items,
         "staging.products": model.stg_products,
@@ -42,14 +42,14 @@ def write_star(model: StarModel, wh: Warehouse, build_id: int) -> dict[str, Data
     orders, items = staged["staging.orders"], staged["staging.order_items"]
     products, customers = staged["staging.products"], staged["staging.customers"]
     bound = {name: staged[name].count() for name in ("staging.orders", "staging.products", "staging.customers")}
-    dims = _write_layer(wh, build_id, {
+    dims = _write_layer(wh, build, {
         "curated.dim_date": dimensions.dim_date(orders, model.as_of),
         "curated.dim_product": dimensions.dim_product(products, row_count=bound["staging.products"],
                                                       **model.ordering),
         "curated.dim_customer": dimensions.dim_customer(customers, row_count=bound["staging.customers"],
                                                         **model.ordering),
     })
-    fact_tables = _write_layer(wh, build_id, {
+    fact_tables = _write_layer(wh, build, {
         "curated.fact_orders": facts.fact_orders(orders, dims["curated.dim_customer"],
                                                  row_count=bound["staging.orders"], **model.ordering),
         "curated.fact_order_items": facts.fact_order_items(items, dims["curated.dim_product"],
@@ -59,10 +59,10 @@ def write_star(model: StarModel, wh: Warehouse, build_id: int) -> dict[str, Data
     return {name: out[name] for name in model.tables()}
 
 
-def rebuild_from(spark, wh: Warehouse, build_id: int, current: DataFrame | None = None,
+def rebuild_from(spark, wh: Warehouse, build: str, current: DataFrame | None = None,
                  folder: str | None = None, erp_costs: DataFrame | None = None,
                  as_of: dt.date = DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """Rebuild from given current records (or a landing folder's feeds) and write the star."""
     model = StarModel(spark, folder or wh.root, as_of=as_of, current=current, erp_costs=erp_costs,
                       row_bounds={"orders": 0, "products": 0, "customers": 0} if current is not None else None)
-    return write_star(model, wh, build_id)
+    return write_star(model, wh, build)

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderstar.operators import facts, reports
+from orderstar.operators import facts, reports, staging
 from orderstar.plans.model import StarModel
+from orderstar.sources import erp
 
 
 def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,3 +116,10 @@ def uncosted_skus(spark: SparkSession, folder: str) -> DataFrame:
     """Sold SKUs without an ERP cost."""
     m = StarModel(spark, folder)
     return reports.uncosted_skus(m.stg_order_items, m.dim_inventory)
+
+
+def sku_margin_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly margin per SKU at today's cost and at the cost when sold, to see cost changes reach margins."""
+    m = StarModel(spark, folder)
+    changes = erp.as_instants(erp.read_cost_log(spark, folder))
+    return reports.sku_margin_trend(staging.sold_lines(m.current("orders")), changes, m.dim_inventory)

@@ -7,7 +7,7 @@ Layout under the warehouse root::
     raw/erp_costs/<version>/              ERP cost table, a new version by each sync
     webhooks/                             tables of the webhook ingestion stream
     archive/entity=<e>/load_date=<d>/load_id=<n>/   JSON-line archive
-    build/load_id=<n>/<table>/            staging and curated tables of one rebuild
+    build/<build>/<table>/                staging and curated tables of one rebuild
     control/audit/                        start and finish rows of every run
     control/watermarks/                   bookmark rows, which count once their run succeeded
     control/erp_costs/                    versions of the ERP cost table, the newest is current
@@ -16,7 +16,8 @@ Each load writes only its own partitions (dynamic partition overwrite), so a
 retried load replaces exactly what it wrote before and nothing else; only its
 rejects are added again. Raw rows
 are never deleted. A build counts only once its run's audit row says SUCCESS:
-``published`` reads the newest such build.
+``published`` reads the newest such build. Every run writes a build of its own,
+so repeating a load never touches what readers see.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from orderstar.schemas import ERP_COSTS
 from orderstar.session import ensure_session, fresh_dir
 
 AUDIT_SCHEMA = ("load_id bigint, event string, status string, at timestamp, rows_extracted bigint, "
-                "rows_loaded bigint, rows_rejected bigint, error string")
+                "rows_loaded bigint, rows_rejected bigint, error string, build string")
 WATERMARK_SCHEMA = "entity string, last_updated_at timestamp, load_id bigint, at timestamp"
 RAW_SCHEMA = ("gid string, record_no bigint, extracted_at timestamp, updated_at timestamp, "
               "payload string, entity string, load_id bigint")
@@ -120,20 +121,20 @@ class Warehouse:
                 self.path("control/watermarks"))
 
     # builds
-    def build_path(self, load_id: int, table: str) -> str:
-        return self.path("build", f"load_id={load_id}", table.replace(".", "_"))
+    def build_path(self, build: str, table: str) -> str:
+        return self.path("build", build, table.replace(".", "_"))
 
-    def write_build(self, load_id: int, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    def write_build(self, build: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Write every table of a rebuild and return them read back from storage."""
         out = {}
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.build_path(load_id, name))
-            out[name] = self.spark.read.parquet(self.build_path(load_id, name))
+            df.write.parquet(self.build_path(build, name))
+            out[name] = self.spark.read.parquet(self.build_path(build, name))
         return out
 
     def published(self, table: str) -> DataFrame | None:
         """A staging or curated table of the newest successful build; None before the first one."""
-        newest = succeeded(self.audit_rows()).agg(F.max_by("load_id", "at")).first()[0]
+        newest = succeeded(self.audit_rows()).agg(F.max_by("build", "at")).first()[0]
         return None if newest is None else self.spark.read.parquet(self.build_path(newest, table))
 
 

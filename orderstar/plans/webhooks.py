@@ -106,3 +106,9 @@ def webhook_to_star(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SE
     current = won.select(F.lit("orders").alias("entity"), F.col("order_gid").alias("gid"), "payload")
     stg = staging.stg_orders(written_table(spark, "raw_orders", current))
     return facts.fact_orders(stg, m.dim_customer, **m.ordering_for("orders"))
+
+
+def webhook_latency(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SECRET) -> DataFrame:
+    """Hours between an order's change and its webhook per topic and month, to see how late raw orders are."""
+    delays = written_table(spark, "delays", webhooks.arrival_delays(outcomes(spark, folder, secret)))
+    return webhooks.delay_summary(delays)

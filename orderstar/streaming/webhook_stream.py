@@ -2,8 +2,10 @@
 
 Each micro-batch runs the same outcome logic as the batch form, with one extra
 input: the event ids the ledger recorded in earlier micro-batches. It writes,
-in this order, the batch's outcome rows, processed orders (raw), rejects, and
-finally the new ledger rows, each into the batch's own partition. A replayed
+in this order, the handled deliveries, processed orders (raw), rejects, hourly
+counts and finally the new ledger rows, each into the batch's own partition. Of
+forged deliveries and repeats only the counts remain. The ledger is split into
+slots by a hash of the event id, and a micro-batch reads the slots of its own ids. A replayed
 micro-batch (after a crash) overwrites exactly its own partitions and leaves
 its own ledger partition out of the "seen" lookup, so a restart neither loses
 nor repeats outcomes. The ledger never expires ids: a bounded-state
@@ -15,15 +17,23 @@ folder, its next batch load merges the raw orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.operators import webhooks
 from orderstar.operators.current import latest_per_key
 from orderstar.sources.deliveries import DELIVERY_SCHEMA, stream_deliveries, with_headers_filled
 
-OUTCOME_COLUMNS = ["seq", "received_at", "topic", "event_id", "ledger_id", "outcome", "order_gid",
-                   "parse_error", "reason_path", "raw_text", "payload"]
+LEDGER_SLOTS = 64
+SCHEMAS = {
+    "outcomes": "seq bigint, received_at timestamp, topic string, event_id string, ledger_id string, outcome string, "
+                "order_gid string, parse_error string, reason_path string, raw_text string, payload string, batch_id bigint",
+    "raw_orders": "order_gid string, seq bigint, received_at timestamp, payload string, load_id bigint, batch_id bigint",
+    "rejects": "seq bigint, entity string, payload string, reason string, load_id bigint, batch_id bigint",
+    "hourly": "hour_start timestamp, topic string, outcome string, deliveries bigint, batch_id bigint",
+    "ledger": "event_id string, topic string, shopify_gid string, hmac_valid boolean, status string, seq bigint, "
+              "slot int, batch_id bigint",
+}
 
 
 class WebhookSink:
@@ -36,30 +46,41 @@ class WebhookSink:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
+        """One of the stream's tables; empty before its first row."""
         try:
-            return self.spark.read.parquet(self.path(name))
+            return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         except Exception as exc:
-            if schema and ("PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)):
-                return self.spark.createDataFrame([], schema)
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return self.spark.createDataFrame([], SCHEMAS[name])
             raise
 
-    def write(self, df: DataFrame, name: str, batch_id: int) -> None:
+    def write(self, df: DataFrame, name: str, batch_id: int, *partition_by: str) -> None:
         (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path(name)))
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch_id").parquet(self.path(name)))
 
 
-LEDGER_SCHEMA = ("event_id string, topic string, shopify_gid string, hmac_valid boolean, status string, "
-                 "seq bigint, batch_id bigint")
+def ledger_slot(event_id: str) -> Column:
+    """The ledger partition that holds an event id."""
+    return (F.crc32(F.col(event_id)) % LEDGER_SLOTS).cast("int")
 
 
 def process_batch(sink: WebhookSink, deliveries: DataFrame, batch_id: int, secret: bytes) -> None:
     """Outcomes of one micro-batch, given the ledger of earlier ones, and its writes."""
-    ledger = sink.read("ledger", LEDGER_SCHEMA)
-    seen = ledger.filter(F.col("batch_id") != batch_id).select(F.col("event_id").alias("ledger_id"))
-    out = webhooks.delivery_outcomes(with_headers_filled(deliveries), secret, seen=seen)
+    deliveries = with_headers_filled(deliveries)
+    ids = deliveries.select(webhooks.ledger_id(F.col("event_id")).alias("ledger_id"))
+    slots = [r[0] for r in ids.select(ledger_slot("ledger_id")).distinct().collect()]
+    ledger = sink.read("ledger").filter(F.col("slot").isin(slots) & (F.col("batch_id") != batch_id))
+    seen = ledger.select(F.col("event_id").alias("ledger_id"))
+    out = webhooks.delivery_outcomes(deliveries, secret, seen=seen)
     payload = F.when(F.col("outcome").isin("processed", "validation_reject"), webhooks.canonical_record(out))
-    sink.write(out.select(*OUTCOME_COLUMNS[:-1], payload.alias("payload")), "outcomes", batch_id)
+    judged = out.select("seq", "received_at", "topic", "event_id", "ledger_id", "outcome", "order_gid", "parse_error",
+                        "reason_path", "raw_text", payload.alias("payload")).persist()  # signatures are checked once
+    try:
+        sink.write(webhooks.handled(judged), "outcomes", batch_id)
+        sink.write(hourly_counts(judged), "hourly", batch_id)
+    finally:
+        judged.unpersist()
 
     written = sink.read("outcomes").filter(F.col("batch_id") == batch_id).drop("batch_id")
     processed = written.filter(F.col("outcome") == "processed").select(
@@ -74,7 +95,7 @@ def process_batch(sink: WebhookSink, deliveries: DataFrame, batch_id: int, secre
     sink.write(rejected, "rejects", batch_id)
     new_ledger = webhooks.event_ledger(written).join(
         seen.withColumnRenamed("ledger_id", "event_id"), "event_id", "left_anti")
-    sink.write(new_ledger, "ledger", batch_id)
+    sink.write(new_ledger.withColumn("slot", ledger_slot("event_id")).repartition("slot"), "ledger", batch_id, "slot")
 
 
 def start_ingest(spark: SparkSession, source: str, root: str, secret: bytes,
@@ -100,13 +121,17 @@ def raw_webhook_orders(sink: WebhookSink) -> DataFrame:
     return won.select("order_gid", "seq", "payload", "load_id")
 
 
-def hourly_outcomes(sink: WebhookSink) -> DataFrame:
-    """Deliveries per received hour, topic and outcome, over everything ingested."""
-    out = sink.read("outcomes")
-    return (out.groupBy(F.date_trunc("hour", "received_at").alias("hour_start"), "topic", "outcome")
+def hourly_counts(outcomes: DataFrame) -> DataFrame:
+    """Deliveries per received hour, topic and outcome."""
+    return (outcomes.groupBy(F.date_trunc("hour", "received_at").alias("hour_start"), "topic", "outcome")
             .agg(F.count(F.lit(1)).alias("deliveries")))
 
 
+def hourly_outcomes(sink: WebhookSink) -> DataFrame:
+    """The hourly counts of all micro-batches added up."""
+    return sink.read("hourly").groupBy("hour_start", "topic", "outcome").agg(F.sum("deliveries").alias("deliveries"))
+
+
 def copy_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                 max_files_per_trigger: int | None = None, file_glob: str | None = None):
     """Land a delivery stream unchanged (headers filled) into Parquet with a checkpoint."""
