@@ -7,7 +7,8 @@ import duckdb
 import pytest
 
 from orderstar.plans import feed_sql as FS
-from orderstar.plans import gates, intake, reporting, star
+from orderstar.plans import gates, history, intake, reporting, star
+from orderstar.plans import history_sql as HS
 from orderstar.plans import star_sql as SS
 
 TABLES = ["order_feed", "product_feed", "customer_feed", "cost_changes", "bookmarks"]
@@ -38,6 +39,10 @@ PAIRS = {
     "incremental_inclusive": (intake.incremental_inclusive, FS.INCREMENTAL_INCLUSIVE_SQL),
     "late_records": (intake.late_records, FS.LATE_RECORDS_SQL),
     "change_order": (intake.change_order, FS.CHANGE_ORDER_SQL),
+    "revenue_restatements": (history.revenue_restatements, HS.REVENUE_RESTATEMENTS_SQL),
+    "reject_resolution": (history.reject_resolution, HS.REJECT_RESOLUTION_SQL),
+    "gate_offenders": (gates.gate_offenders, HS.GATE_OFFENDERS_SQL),
+    "sku_margin_trend": (reporting.sku_margin_trend, HS.SKU_MARGIN_TREND_SQL),
 }
 
 

@@ -2,12 +2,13 @@
 
 import datetime as dt
 import json
+from decimal import Decimal
 
 from orderstar.operators import intake
 from orderstar.plans import loads
 from orderstar.plans.warehouse import WEBHOOK_ORDER_SCHEMA, Warehouse
 from orderstar.session import fresh_dir
-from tests.fixtures import order_records, shop_feed
+from tests.fixtures import FEED, feed_rows, money, order_records, shop_feed
 
 
 def test_successful_build_is_published_with_webhook_orders(spark):
@@ -24,6 +25,14 @@ def test_successful_build_is_published_with_webhook_orders(spark):
     names = {r[0] for r in wh.published("curated.fact_orders").select("order_name").collect()}
     assert names == {"F-later", "F-9002", "F-9003", "F-9004"}
 
+    # The same load again, now with an order whose lines do not add up to its subtotal: readers keep the first build.
+    short = order_records()[3]
+    short["subtotalPriceSet"] = money("1.00")
+    faulty = shop_feed(spark).unionByName(spark.createDataFrame(feed_rows("orders", [json.dumps(short)], 200), FEED))
+    again = loads.run_load(spark, wh, faulty, 1, wh.erp_costs(), full=True, archive=False)
+    assert again.status == "FAILED" and "item_revenue_reconciles_per_order" in again.error
+    assert wh.published("staging.orders").agg({"subtotal_amount": "min"}).first()[0] == Decimal("7.25")
+
     marks = loads.current_bookmarks(wh)
     assert marks["orders"] is not None
     wh.append_watermarks([("orders", dt.datetime(2030, 1, 1), 2, dt.datetime(2030, 1, 1))])

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import tempfile
 
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from orderstar.operators import webhooks
 from orderstar.operators.current import latest_per_key
 from orderstar.plans.webhooks import DEFAULT_SECRET
-from orderstar.sources.deliveries import read_deliveries
+from orderstar.sources.deliveries import DELIVERY_SCHEMA, read_deliveries
 from orderstar.streaming import webhook_stream as W
 
 
@@ -50,3 +51,14 @@ def test_stream_equals_batch_across_splits_and_restart(spark, data_dir):
     assert got == want_orders
     assert hours == want_hours
     assert sink.read("outcomes").select("batch_id").distinct().count() == 3
+    assert webhooks.handled(sink.read("outcomes")).count() == sink.read("outcomes").count()
+
+
+def test_forged_deliveries_leave_only_a_count(spark):
+    sink = W.WebhookSink(spark, tempfile.mkdtemp(prefix="run-"))
+    # Made up for the test: a body signed with nothing.
+    forged = spark.createDataFrame([(1, dt.datetime(2026, 5, 1, 9, 30), bytearray(b"{}"), "AAAA", "evt-1", "orders/create")],
+                                   DELIVERY_SCHEMA)
+    W.process_batch(sink, forged, 0, b"key")
+    assert [sink.read(name).count() for name in ("outcomes", "raw_orders", "rejects", "ledger")] == [0, 0, 0, 0]
+    assert [(r["outcome"], r["deliveries"]) for r in W.hourly_outcomes(sink).collect()] == [("unauthorized", 1)]
