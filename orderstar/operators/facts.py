@@ -2,8 +2,8 @@
 
 Lookups into dimensions are plain left joins: unmatched rows keep a NULL key.
 Adaptive execution turns them into broadcast joins when the dimension's
-measured size allows and splits skewed partitions (the wholesale customer,
-the NULL key of guests) otherwise.
+measured size allows and splits the partition of a hot key (the wholesale
+customer) otherwise. Rows without a key are dealt to all partitions.
 """
 
 from __future__ import annotations
@@ -45,12 +45,23 @@ def priced_lines(stg_items: DataFrame) -> DataFrame:
     return stg_items.withColumn("line_revenue", (F.col("quantity") * F.col("unit_price")).cast(MONEY_TYPE))
 
 
+def lookup(rows: DataFrame, table: DataFrame, key: str, *row_id: str) -> DataFrame:
+    """``rows`` with the other columns of ``table`` at the same ``key``, NULL where there is none.
+
+    A NULL key matches nothing; a hash of ``row_id`` stands in for it, so that
+    such rows do not all meet in one task.
+    """
+    stand_in = F.xxhash64(*row_id).cast(rows.schema[key].dataType)
+    met = (F.coalesce(F.col(key), stand_in) == F.col("_key")) & F.col(key).isNotNull()
+    return rows.join(table.withColumnRenamed(key, "_key"), met, "left").drop("_key")
+
+
 def fact_orders(stg_orders: DataFrame, dim_customer: DataFrame, **ordering) -> DataFrame:
     """Order-grain fact with customer key, date key, sequence and running revenue."""
     seq = customer_order_seq(stg_orders, **ordering)
     ran = running_revenue(seq, **ordering)
     keys = dim_customer.select("customer_gid", "customer_key")
-    joined = ran.join(keys, "customer_gid", "left")
+    joined = lookup(ran, keys, "customer_gid", "order_gid")
     return joined.select(
         "order_gid", "order_name", "processed_at",
         utc_date(F.col("processed_at")).alias("date_key"),
@@ -73,7 +84,8 @@ def fact_order_items(stg_items: DataFrame, dim_product: DataFrame, dim_inventory
     """
     products = dim_product.select("product_gid", "product_key")
     costs = dim_inventory.select("sku", "unit_cost")
-    joined = stg_items.join(products, "product_gid", "left").join(costs, "sku", "left")
+    line = ("order_gid", "line_item_gid")
+    joined = lookup(lookup(stg_items, products, "product_gid", *line), costs, "sku", *line)
     revenue, cost, margin = line_measures(F.col("quantity"), F.col("unit_price"), F.col("unit_cost"))
     return joined.select(
         "line_item_gid", "order_gid", "product_key", "title", "sku", "quantity", "unit_price",
@@ -92,9 +104,9 @@ def star_join(items: DataFrame, orders: DataFrame, products: DataFrame, customer
     p = products.select("product_key", F.col("title").alias("product_title"))
     c = customers.select("customer_key", "display_name")
     d = dates.select("date_key", "year_month")
-    wide = (items.join(o, "order_gid", "left")
-            .join(p, "product_key", "left")
-            .join(c, "customer_key", "left")
+    line = ("order_gid", "line_item_gid")
+    ordered = items.join(o, "order_gid", "left")
+    wide = (lookup(lookup(ordered, p, "product_key", *line), c, "customer_key", *line)
             .join(F.broadcast(d), "date_key", "left"))
     return wide.select("order_gid", "line_item_gid", "date_key", "year_month", "customer_key",
                        "display_name", "product_key", "product_title", "quantity", "line_revenue",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.functions.calendar import year_month
@@ -102,14 +102,24 @@ def raw_gaps(kept: DataFrame, full: DataFrame) -> DataFrame:
                        F.col("record_no").alias("full_record_no"), F.col("updated_at").alias("full_updated_at"))
 
 
-def raw_differences(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Ids that two raw states do not hold alike: missing in one, of another load, or with another JSON value.
+def json_value(payload: str) -> Column:
+    """A digest that equal JSON values share, whatever their key order, spacing or escapes."""
+    return F.sha2(F.to_json(F.parse_json(payload)), 256)
 
-    Key order, spacing and escapes do not make a JSON value different.
-    """
+
+def written_over(written: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per entity, how many written records are new to ``raw``, change its JSON value, or leave it as it was."""
+    old = raw.select("entity", "gid", json_value("payload").alias("old"))
+    both = written.select("entity", "gid", json_value("payload").alias("new")).join(old, ["entity", "gid"], "left")
+    return both.groupBy("entity").agg(
+        F.count_if(F.col("old").isNull()).alias("added"), F.count_if(F.col("old") != F.col("new")).alias("changed"),
+        F.count_if(F.col("old") == F.col("new")).alias("unchanged"))
+
+
+def raw_differences(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Ids that two raw states do not hold alike: missing in one, of another load, or with another JSON value."""
     def state(rows: DataFrame, name: str) -> DataFrame:
-        value = F.sha2(F.to_json(F.parse_json("payload")), 256)
-        return rows.select("entity", "gid", F.struct("load_id", value.alias("value")).alias(name))
+        return rows.select("entity", "gid", F.struct("load_id", json_value("payload").alias("value")).alias(name))
 
     both = state(left, "left").join(state(right, "right"), ["entity", "gid"], "full")
     return both.filter(~F.col("left").eqNullSafe(F.col("right"))).select("entity", "gid")

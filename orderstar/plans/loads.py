@@ -100,8 +100,13 @@ def run_gates(tables: dict[str, DataFrame], prefix: str = "gate") -> list[tuple[
 
 
 def run_load(spark: SparkSession, wh: Warehouse, lines: DataFrame, load_id: int, erp_costs: DataFrame,
-             full: bool = False, as_of: dt.date = DEFAULT_AS_OF, archive: bool = True) -> RunResult:
-    """One batch run over ``lines`` (feed rows of any of the three entities)."""
+             full: bool = False, as_of: dt.date = DEFAULT_AS_OF, archive: bool = True,
+             move_bookmarks: bool = True) -> RunResult:
+    """One batch run over ``lines`` (feed rows of any of the three entities).
+
+    ``move_bookmarks=False`` is for lines from elsewhere than the feeds, which say
+    nothing about how far the feeds were read.
+    """
     wh.append_audit([(load_id, "start", "RUNNING", _now(), None, None, None, None, None)])
     old = {e: None for e in ENTITIES} if full else {e: current_bookmarks(wh).get(e) for e in ENTITIES}
     counts: dict = {}
@@ -142,7 +147,7 @@ def run_load(spark: SparkSession, wh: Warehouse, lines: DataFrame, load_id: int,
         extracted = c["rows_extracted"] if c else 0
         rejected = c["rows_rejected"] if c else 0
         loaded = c["rows_loaded"] if c else 0
-        newest = c["max_valid_updated_at"] if c else None
+        newest = c["max_valid_updated_at"] if c and move_bookmarks else None
         if status == "SUCCESS":
             after = newest if newest is not None else old.get(entity)
             if newest is not None:

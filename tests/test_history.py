@@ -6,8 +6,12 @@ import os
 import random
 
 from orderstar.operators import history, webhooks
+from orderstar.operators.current import current_records
 from orderstar.plans import history as queries
-from orderstar.plans import intake
+from orderstar.plans import intake, pages
+from orderstar.plans.model import StarModel
+from orderstar.plans.warehouse import Warehouse
+from orderstar.session import fresh_dir
 
 JUDGED = "entity string, gid string, load_id bigint, record_no bigint, reason_path string, valid boolean"
 RAW = "entity string, gid string, load_id bigint, record_no bigint, updated_at timestamp, payload string"
@@ -65,3 +69,16 @@ def test_delay_percentile_is_exact(spark):
         assert (got[group]["deliveries"], got[group]["p95_hours"]) == (len(delays), p95 / 3.6e9)
         assert got[group]["max_hours"] == max(delays) / 3.6e9
         assert math.isclose(got[group]["avg_hours"], sum(delays) / len(delays) / 3.6e9, abs_tol=1e-12)
+
+
+def test_second_refresh_from_the_same_pages_changes_nothing(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    wh = Warehouse(spark, fresh_dir(spark, "refresh"))
+    wh.write_raw(current_records(StarModel(spark, folder).validated))
+    landed = spark.read.parquet(os.path.join(folder, "api_pages.parquet"))
+    first, second = ({r["entity"]: r for r in pages.refresh(spark, wh, landed).collect()} for _ in range(2))
+    valid = pages.page_extract_load(spark, folder).groupBy("entity").count().collect()
+    assert sum(r["added"] + r["changed"] for r in first.values()) > 0
+    for entity, written in valid:
+        assert first[entity]["added"] + first[entity]["changed"] + first[entity]["unchanged"] == written
+        assert (second[entity]["added"], second[entity]["changed"], second[entity]["unchanged"]) == (0, 0, written)
