@@ -108,7 +108,7 @@ def run_load(spark: SparkSession, wh: Warehouse, lines: DataFrame, load_id: int,
     nothing about how far the feeds were read.
     """
     wh.append_audit([(load_id, "start", "RUNNING", _now(), None, None, None, None, None)])
-    old = {e: None for e in ENTITIES} if full else {e: current_bookmarks(wh).get(e) for e in ENTITIES}
+    old = dict.fromkeys(ENTITIES) | ({} if full else current_bookmarks(wh))
     counts: dict = {}
     build = f"load-{load_id}-{uuid.uuid4().hex[:12]}"
     try:

@@ -29,8 +29,7 @@ class StarModel:
 
     def __init__(self, spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
                  ordering: dict | None = None, feeds: DataFrame | None = None,
-                 erp_costs: DataFrame | None = None, current: DataFrame | None = None,
-                 row_bounds: dict[str, int] | None = None):
+                 erp_costs: DataFrame | None = None, current: DataFrame | None = None):
         self.spark = ensure_session(spark)
         self.folder = folder
         self.as_of = as_of
@@ -38,8 +37,6 @@ class StarModel:
         self._feeds = feeds
         self._erp_costs = erp_costs
         self._current = current
-        if row_bounds:
-            self.__dict__["_line_counts"] = dict(row_bounds)
 
     # raw layer
     @cached_property

@@ -55,14 +55,12 @@ def write_star(model: StarModel, wh: Warehouse, build: str) -> dict[str, DataFra
         "curated.fact_order_items": facts.fact_order_items(items, dims["curated.dim_product"],
                                                            staged["curated.dim_inventory"]),
     })
-    out = {**staged, **dims, **fact_tables}
-    return {name: out[name] for name in model.tables()}
+    return {**staged, **dims, **fact_tables}
 
 
 def rebuild_from(spark, wh: Warehouse, build: str, current: DataFrame | None = None,
                  folder: str | None = None, erp_costs: DataFrame | None = None,
                  as_of: dt.date = DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """Rebuild from given current records (or a landing folder's feeds) and write the star."""
-    model = StarModel(spark, folder or wh.root, as_of=as_of, current=current, erp_costs=erp_costs,
-                      row_bounds={"orders": 0, "products": 0, "customers": 0} if current is not None else None)
+    model = StarModel(spark, folder or wh.root, as_of=as_of, current=current, erp_costs=erp_costs)
     return write_star(model, wh, build)

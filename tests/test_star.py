@@ -15,7 +15,7 @@ def _model(spark, **kw):
     erp = spark.createDataFrame([("LAMP-72", Decimal("11.10"), 40, dt.datetime(2026, 4, 1))],
                                 "sku string, unit_cost decimal(12,2), on_hand int, updated_at timestamp")
     return StarModel(spark, "unused", as_of=AS_OF, feeds=shop_feed(spark),
-                     erp_costs=costs.erp_upsert(erp), row_bounds={"orders": 4, "products": 3, "customers": 2}, **kw)
+                     erp_costs=costs.erp_upsert(erp), **kw)
 
 
 def test_order_fact_by_hand(spark):
