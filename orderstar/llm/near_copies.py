@@ -37,8 +37,10 @@ WORDS, PERCENT = 5, 80  # words of an n-gram, and least similarity in per cent
 #: How many of a set's smallest hashes to look at beyond those in which two partners can differ, as a share of
 #: the set: first over all sets, then over the rest. More of them cost more rows and rule out more sets.
 FIRST_EXTRA, SECOND_EXTRA = 0.1, 0.3
-GROUP_TOKENS = 150_000
-MATRIX_COLUMNS = 4096
+#: Tokens and sets that a part of a group holds, about.
+GROUP_TOKENS, GROUP_SETS = 150_000, 4096
+#: Sets are compared in blocks of so many rows, over so many tokens at a time.
+MATRIX_ROWS, MATRIX_COLUMNS = 1024, 4096
 MARK_BITS = 1 << 25  # of the filter that marks the texts to read again; fixed, whatever their number
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 BETWEEN = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -164,8 +166,9 @@ def _rarest_shared(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _groups(sets: DataFrame) -> DataFrame:
-    """Sets with the same smallest shared token form a group, dealt to parts of about ``GROUP_TOKENS`` tokens."""
-    parts = sets.groupBy("kin").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("parts"))
+    """Sets with the same smallest shared token form a group, dealt to parts of bounded tokens and sets."""
+    parts = sets.groupBy("kin").agg(
+        F.greatest(F.ceil(F.sum("n") / GROUP_TOKENS), F.ceil(F.count("*") / GROUP_SETS)).alias("parts"))
     return sets.join(parts, "kin").withColumn("part", F.xxhash64("kin", F.pmod(F.xxhash64("doc_id"), "parts")))
 
 
@@ -190,35 +193,52 @@ def spanning_links(ids: np.ndarray, tokens: list[np.ndarray], side: np.ndarray,
     keep = reached & opened[owner]
     _, packed = np.unique(column[keep], return_inverse=True)
     owner = owner[keep]
-    place = np.zeros(len(ids), np.int64)
-    for r in rows:
-        place[r] = np.arange(len(r))
-    common = np.zeros((len(rows[0]), len(rows[1])), np.float32)
     order = np.argsort(packed, kind="stable")
     packed, owner = packed[order], owner[order]
-    for first in range(0, int(packed[-1]) + 1, MATRIX_COLUMNS):
-        a, b = np.searchsorted(packed, [first, first + MATRIX_COLUMNS])
-        block, own = packed[a:b] - first, owner[a:b]
+    columns = rows[-1]
+    lowest, links = ids[columns].copy(), set()
+    for first in range(0, len(rows[0]), MATRIX_ROWS):
+        block = rows[0][first:first + MATRIX_ROWS]
+        common = _common_tokens(block, columns, owner, packed, len(ids))
+        similar = common * (100 + percent) >= percent * (sizes[block][:, None] + sizes[columns][None, :])
+        # Both sides take the smallest name in reach until nothing changes; columns keep theirs for the next block.
+        left, right = _smallest_names(similar, ids[block], lowest)
+        for old, new in ((ids[block], left), (lowest, right)):
+            links.update(zip(old[old != new].tolist(), new[old != new].tolist(), strict=True))
+        lowest = right
+    return sorted(links)
+
+
+def _common_tokens(rows: np.ndarray, columns: np.ndarray, owner: np.ndarray, tokens: np.ndarray, sets: int) -> np.ndarray:
+    """How many tokens each set of ``rows`` shares with each of ``columns``; ``tokens`` ascend, with their sets in ``owner``."""
+    places = []
+    for chosen in (rows, columns):
+        place = np.full(sets, -1)
+        place[chosen] = np.arange(len(chosen))
+        places.append(place)
+    common = np.zeros((len(rows), len(columns)), np.float32)
+    for first in range(0, int(tokens[-1]) + 1, MATRIX_COLUMNS):
+        a, b = np.searchsorted(tokens, [first, first + MATRIX_COLUMNS])
+        block, own = tokens[a:b] - first, owner[a:b]
         matrices = []
-        for s, r in enumerate(rows[:1 + two]):
-            matrix = np.zeros((len(r), int(block.max()) + 1), np.float32)
-            mine = side[own] == s
-            matrix[place[own[mine]], block[mine]] = 1
+        for chosen, place in zip((rows, columns), places, strict=True):
+            matrix = np.zeros((len(chosen), int(block.max()) + 1), np.float32)
+            at = place[own]
+            matrix[at[at >= 0], block[at >= 0]] = 1
             matrices.append(matrix)
-        common += matrices[0] @ matrices[-1].T
-    similar = common * (100 + percent) >= percent * (sizes[rows[0]][:, None] + sizes[rows[1]][None, :])
-    names = ids[rows[0]], ids[rows[1]]
-    # Both sides take the smallest name in reach until nothing changes.
-    lowest = [n.copy() for n in names]
+        common += matrices[0] @ matrices[1].T
+    return common
+
+
+def _smallest_names(similar: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest name that each row and each column reaches over similar pairs."""
     top = np.iinfo(np.int64).max
     while True:
-        right = np.minimum(lowest[1], np.where(similar, lowest[0][:, None], top).min(axis=0))
-        left = np.minimum(lowest[0], np.where(similar, right[None, :], top).min(axis=1))
-        if (left == lowest[0]).all() and (right == lowest[1]).all():
-            break
-        lowest = [left, right]
-    return sorted({(int(n), int(m)) for own, low in zip(names, lowest, strict=True)
-                   for n, m in zip(own, low, strict=True) if n != m})
+        new_right = np.minimum(right, np.where(similar, left[:, None], top).min(axis=0))
+        new_left = np.minimum(left, np.where(similar, new_right[None, :], top).min(axis=1))
+        if (new_left == left).all() and (new_right == right).all():
+            return left, right
+        left, right = new_left, new_right
 
 
 def _links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:

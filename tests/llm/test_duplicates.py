@@ -1,6 +1,8 @@
 import hashlib
 import re
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from orderstar.llm import components, exact_dedup, near_copies
@@ -60,6 +62,40 @@ def test_near_copies_match_all_pairs(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_classes(rows, words, percent)
 
 
+def test_a_group_of_many_short_texts_is_dealt_to_parts(spark):
+    sets = spark.range(20_000).selectExpr("id as doc_id", "6 as n", "7L as kin")
+    assert max(r["count"] for r in near_copies._groups(sets).groupBy("part").count().collect()) < 1.2 * near_copies.GROUP_SETS
+
+
+def test_memory_does_not_grow_with_the_square_of_the_sets():
+    # Sets that share all tokens but the last, and are still too different.
+    tokens = [np.array([1, 2, 3, 4, 5, 100 + i]) for i in range(8000)]
+    tracemalloc.start()
+    links = near_copies.spanning_links(np.arange(8000), tokens, np.zeros(8000, np.int64), 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links == [] and peak < 4 * 8000 * 8000
+
+
+def test_links_found_in_blocks_join_the_same_sets(monkeypatch):
+    monkeypatch.setattr(near_copies, "MATRIX_ROWS", 3)
+    monkeypatch.setattr(near_copies, "MATRIX_COLUMNS", 5)
+    rng = np.random.default_rng(3)
+    for two in (0, 1) * 100:
+        tokens = [np.unique(rng.integers(0, 9, 7)) for _ in range(24)]
+        ids, side = rng.permutation(24), np.arange(24) % 2 * two
+        similar = [(ids[a], ids[b]) for a in range(24) for b in range(a) if (side[a] != side[b] or not two)
+                   and 100 * len(np.intersect1d(tokens[a], tokens[b])) >= 80 * len(np.union1d(tokens[a], tokens[b]))]
+        assert joined(near_copies.spanning_links(ids, tokens, side, 80)) == joined(similar)
+
+
+def joined(links):
+    low = list(range(24))
+    for a, b in links:
+        low = [min(low[a], low[b]) if n in (low[a], low[b]) else n for n in low]
+    return low
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert near_copies.similarity_classes(table(spark, corpus()).limit(0)).count() == 0
 
