@@ -29,8 +29,15 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
-LOCAL_PHONE = re.compile(r"(?<![0-9A-Za-z.+-])\(?0[0-9](?:[ ()/-]{0,2}[0-9]){5,12}(?![0-9A-Za-z.])")
+IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+GROUP_END = re.compile(r"[A-Z0-9](?![A-Za-z0-9])")
+#: Characters of an account number by country; elsewhere it may end with any of its groups.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+LOCAL_PHONE = re.compile(r"(?<![0-9A-Za-z.+-])\(?0[0-9](?:[ ()/-]{0,2}[0-9]){5,12}(?!\.?[0-9A-Za-z])")
 #: Words before a span that make its kind likelier, and how far back they count.
 CONTEXT = {
     "email": ("mail", "contact", "kontakt", "correo"), "ip": ("ip", "host", "server", "address", "adresse"),
@@ -102,9 +109,17 @@ def _phones(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _accounts(text: str) -> Iterator[tuple[int, int]]:
-    for run in IBAN.finditer(text):
-        if mod97(run[0].replace(" ", "")):
-            yield run.span()
+    run = IBAN.search(text)
+    while run:
+        start, free = run.start(), run.start() + 4
+        length = IBAN_LENGTHS.get(run[0][:2])
+        for end in reversed([m.end() for m in GROUP_END.finditer(text, free, run.end())]):
+            account = text[start:end].replace(" ", "")
+            if (len(account) == length if length else len(account) >= 15) and GROUP_END.match(text, end - 1) and mod97(account):
+                yield start, end
+                free = end
+                break
+        run = IBAN.search(text, free)
 
 
 FINDERS = {"email": _emails, "ip": _addresses, "card": _cards, "phone": _phones, "iban": _accounts,

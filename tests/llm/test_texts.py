@@ -36,6 +36,18 @@ def test_checksums_and_context_add_spans():
     assert sum(s.kind == "iban" for s in pii.find_spans(text)) == 1
 
 
+def test_numbers_are_found_whatever_follows_them():
+    # Made-up accounts and phone numbers; the check digits are valid.
+    account, other = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for after in ("", ".", " BIC COBADEFFXXX", " EUR 500", " 500,00", " Please pay", f" {other}", " A", "\n"):
+        text = f"IBAN {account}{after}"
+        found = [text[s.start:s.end] for s in pii.find_spans(text) if s.kind == "iban"]
+        assert found == [account, other][:1 + (other in after)]
+    assert not [s for s in pii.find_spans(f"IBAN {account}7 and {account}x") if s.kind == "iban"]
+    for after, number in ((".", 1), (". Then", 1), ("", 1), (".5", 0), (".de", 0)):
+        assert sum(s.kind == "local_phone" for s in pii.find_spans(f"Call 030 1234567{after}")) == number
+
+
 def test_masking_keeps_columns_and_nulls(spark):
     docs = table(spark, [(1, None), (2, ""), (3, "write to é.b@c.de now"), (4, "nothing 7")])
     masked = pii.mask(docs)
