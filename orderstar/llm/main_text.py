@@ -35,20 +35,29 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins
 #: Elements that say nothing about what their words are for.
 PLAIN = INLINE | frozenset("html body p li ul ol dl dt dd table thead tbody tfoot tr td th h1 h2 h3 h4 h5 h6 pre "
                            "blockquote figure figcaption center hr input link meta source base col embed area".split())
-#: Elements, and words in class, id or role, that mark other matter than the article.
+#: Elements, and names in class, id or role, that mark other matter than the article. A name of several words
+#: counts if each of them does; what other names stand for is learned.
 OTHER_ELEMENTS = frozenset("head title nav footer aside form button select dialog noscript menu".split())
 OTHER_MARKS = frozenset("ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent notice "
                         "alert popup modal comment comments respond sidebar menu nav navigation navbar breadcrumb "
                         "breadcrumbs header footer share sharing social related newsletter subscribe login search "
                         "widget".split())
+#: Those that have articles of their own, such as comments and teasers.
+APART_ELEMENTS, APART_MARKS = frozenset("nav footer aside menu dialog".split()), frozenset("comment comments respond related".split())
 OTHER, OTHER_INSIDE = "other", "other inside"  # the latter within an article, which goes on after it
+APART = "apart"
 TAG_SCORE, UNKNOWN_WORD_SCORE = -0.01, 0.1
 
 
 def _kind(name: str, rest: str, inside_article: bool) -> str | None:
     """What an element tells about its words: None if nothing."""
-    marks = {w for m in MARKS.findall(rest) for w in re.split(r"[^a-z]+", "".join(m).lower()) if w} if "=" in rest else set()
-    if name in OTHER_ELEMENTS or marks & OTHER_MARKS or name == "header" and not inside_article:
+    values = " ".join("".join(m) for m in MARKS.findall(rest)).lower() if "=" in rest else ""
+    names = [{w for w in re.split(r"[^a-z]+", n) if w} for n in values.split()]
+    marks = set().union(*names)
+    other = OTHER_MARKS - {"header"} if inside_article else OTHER_MARKS
+    if name in APART_ELEMENTS or any(n and n <= APART_MARKS for n in names):
+        return APART
+    if name in OTHER_ELEMENTS or any(n and n <= other for n in names) or name == "header" and not inside_article:
         return OTHER
     if name in PLAIN or name == "div" and not marks:
         return None
@@ -62,7 +71,9 @@ def read_page(page: str) -> Iterator[tuple[str | None, str, bool]]:
 
     def current() -> str:
         kinds = [k for _, k in open_kinds if k]
-        if OTHER in kinds:
+        # An article starts afresh, whatever its wrappers are called, unless they have articles of their own.
+        first = max((i for i, (n, _) in enumerate(open_kinds) if n in ("article", "main")), default=0)
+        if APART in kinds or any(k == OTHER for _, k in open_kinds[first:]):
             return OTHER_INSIDE if any(n == "article" for n, _ in open_kinds) else OTHER
         return kinds[-1] if kinds else "body"
 

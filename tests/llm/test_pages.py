@@ -21,6 +21,17 @@ def test_main_text_leaves_other_matter_out(spark):
     assert main_text.extract_pages(pages(spark, rows).limit(0)).count() == 0
 
 
+def test_wrappers_do_not_discard_an_article():
+    weights = main_text.learn_weights([ARTICLE])
+    for wrapper in ("div class='content-sidebar-wrap'", "div class='has-sidebar'", "section id=social-science", "div class=sidebar",
+                    "form id=page"):
+        for element in ("article", "main"):
+            page = f"<body><{wrapper}><{element}><div class='post-header'><h1>Head</h1></div><p>Body text.</{element}></div>"
+            assert main_text.extract(page, weights) == "Head\nBody text."
+    comments = "<article><p>Body text.</p><div id=comments><article><p>First!</article></div></article>"
+    assert main_text.extract(comments, weights) == "Body text."
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "line\r\n\r\nmore é " * 20
     rows = [(1, "http://a.example/x?y#z", long), (2, None, long), (3, "http://b.example", long + "\r\n"), (4, "u v", None),
