@@ -47,6 +47,8 @@ APART_ELEMENTS, APART_MARKS = frozenset("nav footer aside menu dialog".split()),
 OTHER, OTHER_INSIDE = "other", "other inside"  # the latter within an article, which goes on after it
 APART = "apart"
 TAG_SCORE, UNKNOWN_WORD_SCORE = -0.01, 0.1
+#: So many words of a kind weigh as much as what is assumed of unknown kinds.
+ASSUMED_WORDS = 20
 
 
 def _kind(name: str, rest: str, inside_article: bool) -> str | None:
@@ -103,16 +105,20 @@ def read_page(page: str) -> Iterator[tuple[str | None, str, bool]]:
 
 
 def learn_weights(pages: Iterable[str]) -> dict[str, float]:
-    """Word scores by kind of element: the log odds that such words belong to a page's ``<article>``."""
+    """Word scores by kind of element: the log odds that such words belong to a page's ``<article>``.
+
+    Kinds with few words stay near the score of unknown ones.
+    """
     inside, outside = Counter(), Counter()
     for page in pages:
         depth = 0
         for kind, text, _ in read_page(page):
             depth += (kind == "article") - (kind == "/article") if not text else 0
-            if text:
+            if text.strip():
                 (inside if depth > 0 and kind != OTHER_INSIDE else outside)[kind] += len(text.split())
     total_in, total_out = 1 + inside.total(), 1 + outside.total()
-    weights = {k: math.log((inside[k] + 0.5) / total_in) - math.log((outside[k] + 0.5) / total_out)
+    assumed = ASSUMED_WORDS / (total_in + total_out)
+    weights = {k: UNKNOWN_WORD_SCORE + math.log(inside[k] / total_in + assumed) - math.log(outside[k] / total_out + assumed)
                for k in inside.keys() | outside.keys()}
     return {"article": 1.0, "main": 1.0} | weights | {OTHER: min(-1.0, weights.get(OTHER, -1.0)), OTHER_INSIDE: 0.0}
 
@@ -120,6 +126,9 @@ def learn_weights(pages: Iterable[str]) -> dict[str, float]:
 def extract(page: str | None, weights: Mapping[str, float]) -> str:
     """The main text of one page: its blocks in order, one per line; empty if no region scores above zero."""
     parts = list(read_page(page or ""))
+    if not any(kind in ("article", "main") for kind, text, _ in parts if not text):
+        # Where an article is named, text outside all elements is never part of it; that says nothing about other pages.
+        weights = {**weights, "body": UNKNOWN_WORD_SCORE}
     best, region, score, start = 0.0, (0, 0), 0.0, 0
     for i, (kind, text, _) in enumerate(parts):
         if score <= 0:

@@ -32,6 +32,15 @@ def test_wrappers_do_not_discard_an_article():
     assert main_text.extract(comments, weights) == "Body text."
 
 
+def test_text_without_an_article_is_kept_whatever_stands_around_articles_elsewhere():
+    # Made-up pages: their articles hold more words than what is around them.
+    article = f"<article><p>{'word ' * 300}</p></article>"
+    for around in ("\n", "<p>All rights reserved.</p>", "<div class=text>\n</div>"):
+        weights = main_text.learn_weights([f"<body>{around}{article}<footer>End</footer></body>"] * 9)
+        for page in ("<p>Plain text.</p>", "<table><tr><td>Plain text.</table>", "<div>Plain text.</div>", "<div class=text>Plain text.</div>"):
+            assert main_text.extract(f"<body>\n{page}\n</body>", weights) == "Plain text."
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "line\r\n\r\nmore é " * 20
     rows = [(1, "http://a.example/x?y#z", long), (2, None, long), (3, "http://b.example", long + "\r\n"), (4, "u v", None),
