@@ -11,12 +11,14 @@ any store that Spark reaches. They are gzip files, each read by one task.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderstar.llm.row_keys import ROW, keyed_rows
 from orderstar.session import fresh_dir
 from orderstar.sources.tables import read_table
 
@@ -29,8 +31,8 @@ RECORD = ("record_type string, record_id string, concurrent_to string, refers_to
           "payload_bytes long, payload_digest string, fields map<string,string>, payload binary")
 
 
-def _record_id(kind: str, page_id: Column) -> Column:
-    parts = F.regexp_replace(F.md5(F.concat(F.lit(f"{kind}:"), page_id.cast("string"))),
+def _record_id(kind: str, row: Column) -> Column:
+    parts = F.regexp_replace(F.md5(F.concat(F.lit(f"{kind}:"), row.cast("string"))),
                              "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
     return F.concat(F.lit("<urn:uuid:"), parts, F.lit(">"))
 
@@ -49,36 +51,39 @@ def archive_records(pages: DataFrame, captured_at: str = UNDATED) -> DataFrame:
 
     Of equal payloads of at least ``MIN_REVISIT_BYTES`` bytes, the one with the
     smallest ``page_id`` is the response that the others revisit. Null html is
-    an empty payload; null URLs are left out of the headers. ``page_id``
-    identifies a capture.
+    an empty payload; null URLs are left out of the headers. Each row is a
+    capture of its own, also where ``page_id`` is null or repeated; record ids
+    are new in every call.
     """
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    pages = keyed_rows(pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")))
+    archive = uuid.uuid4().hex
+    record_id = lambda kind, row: _record_id(f"{archive}:{kind}", row)
     pages = pages.withColumns({"size": F.octet_length("html"), "digest": F.sha2("html", 256)})
-    repeated = (pages.filter(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest")
-                .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+    first = F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", ROW))
+    repeated = (pages.filter(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest").agg(first.alias("first"), F.count("*").alias("n"))
+                .filter("n > 1").select("digest", F.col("first.page_id").alias("first_id"), F.col(f"first.{ROW}").alias("first_row")))
     pages = pages.join(repeated, "digest", "left")
-    revisits = F.col("first_id") < F.col("page_id")
-    earlier = F.when(revisits, F.col("first_id"))
+    revisits = F.col("first_row") != F.col(ROW)
     uri = F.regexp_replace("url", r"\s", "%20")
     date = ("WARC-Date", F.lit(captured_at))
-    response_id = _record_id("response", F.col("page_id"))
+    response_id = record_id("response", F.col(ROW))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.col("size").cast("string"), F.lit(BREAK))
     response = _record(
         F.when(revisits, "revisit").otherwise("response"), response_id,
         [date, ("WARC-Target-URI", uri), ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
-         ("WARC-Profile", F.when(revisits, F.lit(REVISIT_PROFILE))), ("WARC-Refers-To", _record_id("response", earlier)),
+         ("WARC-Profile", F.when(revisits, F.lit(REVISIT_PROFILE))), ("WARC-Refers-To", record_id("response", F.when(revisits, F.col("first_row")))),
          ("Content-Type", F.lit("application/http;msgtype=response"))],
         F.when(revisits, http).otherwise(F.concat(http, "html")))
     concurrent = ("WARC-Concurrent-To", response_id)
     host = F.coalesce(F.regexp_extract(uri, "://([^/?#]*)", 1), F.lit(""))
     target = F.coalesce(F.regexp_extract(uri, "://[^/?#]*([^#]*)", 1), F.lit(""))
-    request = _record("request", _record_id("request", F.col("page_id")),
+    request = _record("request", record_id("request", F.col(ROW)),
                       [date, ("WARC-Target-URI", uri), concurrent, ("Content-Type", F.lit("application/http;msgtype=request"))],
                       F.concat(F.lit("GET "), target, F.lit(" HTTP/1.1\r\nHost: "), host, F.lit(BREAK)))
     fields = F.concat_ws("\r\n", F.concat(F.lit("page-id: "), F.col("page_id").cast("string")),
-                         F.concat(F.lit("revisits-page-id: "), earlier.cast("string")), F.lit(""))
-    metadata = _record("metadata", _record_id("metadata", F.col("page_id")),
+                         F.concat(F.lit("revisits-page-id: "), F.when(revisits, F.col("first_id")).cast("string")), F.lit(""))
+    metadata = _record("metadata", record_id("metadata", F.col(ROW)),
                        [date, concurrent, ("Content-Type", F.lit("application/warc-fields"))], fields)
     return pages.select(F.explode(F.array(request, response, metadata)).alias("value"))
 

@@ -59,6 +59,19 @@ def test_archives_round_trip(spark, tmp_path):
     assert found[2].metadata.fields["revisits-page-id"] == "1"
 
 
+def test_every_row_is_a_capture_of_its_own(spark, tmp_path):
+    long = "made up for the test " * 10
+    rows = [(None, "u", "a"), (None, None, long), (1, "u", "b"), (1, "u", "c"), (2, "u", long), (2, "u", long)]
+    path = str(tmp_path / "archive")
+    warc.write_archives(pages(spark, rows), path)
+    found = warc.assemble_captures(warc.read_records(spark, path)).collect()
+    named = [(r.metadata.fields.get("page-id"), r.response.payload_digest) for r in found]
+    expected = [(str(i) if i else None, hashlib.sha256(html.encode()).hexdigest()) for i, _, html in rows]
+    assert sorted(named, key=str) == sorted(expected, key=str)
+    assert sorted(r.response.record_type for r in found) == ["response"] * 4 + ["revisit"] * 2
+    assert {r.response.refers_to for r in found} - {None} <= {r.response.record_id for r in found if r.response.payload}
+
+
 def test_url_rules(spark):
     rules = {"net/": "block", "a.net/en/": "allow", "org/x": "block"}
     cases = {"http://A.net/en/1": ("a.net/en/", "allow"), "http://b.a.net/de": ("net/", "block"), "http://net": (None, "allow"),
