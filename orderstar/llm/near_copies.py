@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from orderstar.llm.arrays import SpanHasher, mix64, text_chunks
 from orderstar.llm.components import smallest_reachable
+from orderstar.llm.row_keys import ROW, keyed_rows
 from orderstar.session import fresh_dir
 from orderstar.sources.tables import read_table
 
@@ -291,9 +292,17 @@ def similarity_classes(docs: DataFrame, words: int = WORDS, percent: int = PERCE
 
 
 def drop_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """The documents with one of each class of near copies, that with the smallest ``doc_id``; all columns stay."""
-    dropped = similarity_classes(docs, words, percent).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The documents with one row of each class of near copies, that with the smallest ``doc_id``; all columns stay.
+
+    Rows are told apart by keys of their own, so ``doc_id`` may be null or repeated.
+    """
+    rows = keyed_rows(docs)
+    classes = similarity_classes(rows.select(F.col(ROW).alias("doc_id"), "text"), words, percent).select(
+        F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    kept = rows.select(ROW, "doc_id").join(classes, ROW).groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
+    dropped = classes.select(ROW).join(kept, ROW, "left_anti")
+    return rows.join(dropped, ROW, "left_anti").select(*docs.columns)
 
 
 def trigram_classes(spark: SparkSession, folder: str) -> DataFrame:

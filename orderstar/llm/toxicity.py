@@ -258,9 +258,15 @@ def score_documents(docs: DataFrame, net: Network) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, net: Network) -> DataFrame:
-    """The documents that score below ``THRESHOLD``; all columns stay."""
-    toxic = score_documents(docs, net).filter(F.col("score") >= THRESHOLD).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    """The rows whose text scores below ``THRESHOLD``; all columns stay."""
+    shared, at = docs.sparkSession.sparkContext.broadcast(net), docs.columns.index("text")
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [shared.value.score(*word_features(data, offsets)) for _, _, data, offsets in text_chunks(batch.column(at), 500_000)]
+            yield batch.filter(pa.array(np.concatenate([np.zeros(0), *scores]) < THRESHOLD))
+
+    return docs.mapInArrow(judge, docs.schema)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from orderstar.llm import components, exact_dedup, near_copies
-from tests.llm.rows import corpus, table
+from tests.llm.rows import corpus, table, words
 
 
 def test_exact_copies_match_grouping_in_python(spark):
@@ -37,6 +37,17 @@ def test_dropping_copies_keeps_columns_and_handles_an_empty_table(spark):
     assert exact_dedup.find_copies(docs.limit(0)).count() == 0
 
 
+def test_rows_are_kept_and_dropped_one_by_one(spark):
+    # Made-up rows: a file that arrived twice, rows without an id, and one id with two texts.
+    one, two, three = (" ".join(words(40, seed)) for seed in (1, 2, 3))
+    docs = table(spark, [(1, one), (1, one), (None, two), (None, two), (5, three), (5, one), (6, None), (None, None)])
+    exact = [(r.doc_id, r.text or "") for r in exact_dedup.drop_copies(docs).collect()]
+    assert sorted(exact, key=str) == sorted([(5, one), (None, two), (5, three), (6, "")], key=str)
+    assert sum(r.kept for r in exact_dedup.find_copies(docs).collect()) == 4
+    near = [(r.doc_id, r.text) for r in near_copies.drop_near_copies(docs).collect()]
+    assert sorted(near, key=str) == sorted([(1, one), (None, two), (5, three), (6, None), (None, None)], key=str)
+
+
 def brute_classes(rows, words, percent):
     sets = {}
     for doc_id, text in rows:

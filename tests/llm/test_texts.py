@@ -70,6 +70,9 @@ def test_toxicity_on_held_out_documents(spark):
     held = {r.doc_id for r in docs.filter(toxicity.HELD_OUT).select("doc_id").collect()}
     right = [(scores[i] >= toxicity.THRESHOLD) == bool(y) for i, y in labels if i in held]
     assert len(scores) == len(rows) and len(right) > 100 and np.mean(right) > 0.95
+    toxic = next(text for i, text in rows if scores[i] >= toxicity.THRESHOLD)
+    mixed = table(spark, [(None, toxic), (1, toxic), (1, "clean"), (None, None)])
+    assert [(r.doc_id, r.text) for r in toxicity.drop_toxic(mixed, toxicity.train_on(docs, known)).collect()] == [(1, "clean"), (None, None)]
     unlabelled = toxicity.train_on(docs, known.limit(0))
     assert all(0 <= r.score < toxicity.THRESHOLD for r in toxicity.score_documents(docs, unlabelled).collect())
 
