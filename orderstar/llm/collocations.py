@@ -111,9 +111,13 @@ def _edges(docs: DataFrame, common: list[int], seed: int) -> DataFrame:
 
 
 def _frequent_phrases(edges: DataFrame, min_count: int) -> DataFrame:
-    """Phrases of three words by their edges' weights, and of two (``c`` is null) by their nodes' outflow."""
+    """Phrases of three words by their edges' weights, and of two (``c`` is null) by their nodes' outflow.
+
+    Frequent piece ends stay in, with ``c`` 0: a filter on ``c`` would reach below
+    the exchange, and both results could no longer share it.
+    """
     merged = edges.repartition("a", "b", "salt").groupBy("a", "b", "salt", "c").agg(F.sum("weight").alias("weight"))
-    longest = merged.filter((F.col("weight") >= min_count) & (F.col("c") != 0)).select("a", "b", "c", "weight")
+    longest = merged.filter(F.col("weight") >= min_count).select("a", "b", "c", "weight")
     flow = merged.groupBy("a", "b", "salt").agg(F.sum("weight").alias("weight")).filter((F.col("salt") != 0) | (F.col("weight") >= min_count))
     pairs = flow.groupBy("a", "b").agg(F.sum("weight").alias("weight")).filter(F.col("weight") >= min_count)
     return longest.unionByName(pairs.select("a", "b", F.lit(None).cast("long").alias("c"), "weight"))
@@ -213,7 +217,7 @@ def find_collocations(docs: DataFrame, min_count: int = MIN_COUNT, covered_perce
     total = words.agg(F.sum("n")).first()[0] or 0
     common = [r.word_id for r in words.filter(F.col("n") * COMMON_SHARE >= total).select("word_id").collect()]
     _frequent_phrases(_edges(texts, common, seed), min_count).write.parquet(f"{root}/phrases")
-    phrases = spark.read.schema("a bigint, b bigint, c bigint, weight bigint").parquet(f"{root}/phrases")
+    phrases = spark.read.schema("a bigint, b bigint, c bigint, weight bigint").parquet(f"{root}/phrases").filter("c is null or c != 0")
     longer = phrases.filter("c is not null")
     cover = (longer.select("a", "b", "weight").unionByName(longer.select(F.col("b").alias("a"), F.col("c").alias("b"), "weight"))
              .groupBy("a", "b").agg(F.max("weight").alias("cover")))
