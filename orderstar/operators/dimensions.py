@@ -45,15 +45,15 @@ def dim_date(stg_orders: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-def dim_product(stg_products: DataFrame, **ordering) -> DataFrame:
+def dim_product(stg_products: DataFrame, ranges: int | None = None) -> DataFrame:
     """Products with dense keys by GID."""
-    keyed = ordered_index(stg_products, ["product_gid"], index_col="product_key", **ordering)
+    keyed = ordered_index(stg_products, ["product_gid"], index_col="product_key", ranges=ranges)
     return keyed.select("product_key", "product_gid", "title", "vendor", "product_type", "status")
 
 
-def dim_customer(stg_customers: DataFrame, **ordering) -> DataFrame:
+def dim_customer(stg_customers: DataFrame, ranges: int | None = None) -> DataFrame:
     """Customers with dense keys by GID."""
-    keyed = ordered_index(stg_customers, ["customer_gid"], index_col="customer_key", **ordering)
+    keyed = ordered_index(stg_customers, ["customer_gid"], index_col="customer_key", ranges=ranges)
     return keyed.select("customer_key", "customer_gid", "display_name", "orders_count", "created_at")
 
 

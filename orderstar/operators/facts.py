@@ -12,26 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions.timestamps import utc_date
-from orderstar.operators.ordering import ordered_index
+from orderstar.operators.ordering import PLACE, in_order, numbered, ordered_index, running_sum
 from orderstar.schemas import MONEY_TYPE, SUM_TYPE
 
 ORDER_SEQUENCE = ["processed_at", "order_gid"]
 
 
-def customer_order_seq(stg_orders: DataFrame, **ordering) -> DataFrame:
+def customer_order_seq(stg_orders: DataFrame, ranges: int | None = None) -> DataFrame:
     """``customer_order_seq``: 1, 2, ... per customer GID by (processed_at, order_gid).
 
     All guest orders (NULL customer) share one sequence; a hot customer is
-    spread over several buckets instead of one task.
+    spread over several ranges of time instead of one task.
     """
-    return ordered_index(stg_orders, ORDER_SEQUENCE, group_cols=["customer_gid"],
-                         index_col="customer_order_seq", **ordering)
+    return ordered_index(stg_orders, ORDER_SEQUENCE, ["customer_gid"], "customer_order_seq", ranges)
 
 
-def running_revenue(stg_orders: DataFrame, **ordering) -> DataFrame:
+def running_revenue(stg_orders: DataFrame, ranges: int | None = None) -> DataFrame:
     """``running_revenue``: cumulative ``total_amount`` over all orders in sequence order."""
-    out = ordered_index(stg_orders, ORDER_SEQUENCE, index_col=None, running_col="total_amount",
-                        running_out="running_revenue", **ordering)
+    out = running_sum(in_order(stg_orders, ORDER_SEQUENCE, ranges), "total_amount", "running_revenue").drop(PLACE)
     return out.withColumn("running_revenue", F.col("running_revenue").cast(SUM_TYPE))
 
 
@@ -56,18 +54,21 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, *row_id: str) -> DataFra
     return rows.join(table.withColumnRenamed(key, "_key"), met, "left").drop("_key")
 
 
-def fact_orders(stg_orders: DataFrame, dim_customer: DataFrame, **ordering) -> DataFrame:
-    """Order-grain fact with customer key, date key, sequence and running revenue."""
-    seq = customer_order_seq(stg_orders, **ordering)
-    ran = running_revenue(seq, **ordering)
-    keys = dim_customer.select("customer_gid", "customer_key")
-    joined = lookup(ran, keys, "customer_gid", "order_gid")
-    return joined.select(
-        "order_gid", "order_name", "processed_at",
-        utc_date(F.col("processed_at")).alias("date_key"),
-        "customer_key", "currency", "subtotal_amount", "total_amount",
-        "customer_order_seq", "running_revenue",
-    )
+def keyed_orders(stg_orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Staged orders with their UTC date and customer key, without sequences or sums."""
+    return lookup(dated_orders(stg_orders), dim_customer.select("customer_gid", "customer_key"), "customer_gid", "order_gid")
+
+
+def fact_orders(stg_orders: DataFrame, dim_customer: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Order-grain fact with customer key, date key, sequence and running revenue.
+
+    The orders are put in order once, for both.
+    """
+    placed = in_order(stg_orders, ORDER_SEQUENCE, ranges)
+    ran = running_sum(placed, "total_amount", "running_revenue")
+    return keyed_orders(numbered(placed, "customer_order_seq", ["customer_gid"], rows=ran), dim_customer).select(
+        "order_gid", "order_name", "processed_at", "date_key", "customer_key", "currency", "subtotal_amount", "total_amount",
+        "customer_order_seq", F.col("running_revenue").cast(SUM_TYPE).alias("running_revenue"))
 
 
 def line_measures(quantity, unit_price, unit_cost):
@@ -98,7 +99,8 @@ def star_join(items: DataFrame, orders: DataFrame, products: DataFrame, customer
     """One row per line item with its order, product, customer and date attributes.
 
     Every link is a left join, so a missing link leaves NULLs and never drops
-    the line. The calendar is bounded by its date span and is broadcast.
+    the line. Of the orders only date and customer key are needed. The calendar
+    is bounded by its date span and is broadcast.
     """
     o = orders.select("order_gid", "date_key", "customer_key")
     p = products.select("product_key", F.col("title").alias("product_title"))

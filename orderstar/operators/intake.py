@@ -60,10 +60,10 @@ def load_counts(judged: DataFrame) -> DataFrame:
         "duplicates", F.col("rows_extracted") - F.col("rows_rejected") - F.col("rows_loaded"))
 
 
-def change_order(current: DataFrame, **ordering) -> DataFrame:
+def change_order(current: DataFrame, ranges: int | None = None) -> DataFrame:
     """Current records as a change list: rank 1, 2, ... by update time, then GID, per entity."""
     ranked = ordered_index(current.select("entity", "gid", "updated_at"), ["updated_at", "gid"],
-                           group_cols=["entity"], index_col="change_rank", **ordering)
+                           group_cols=["entity"], index_col="change_rank", ranges=ranges)
     return ranked.select("entity", "gid", "updated_at", "change_rank")
 
 
@@ -102,10 +102,10 @@ def entity_load_rank(entity_col="entity"):
     return expr
 
 
-def number_rejects(reject_rows: DataFrame, start: int = 0, **ordering) -> DataFrame:
+def number_rejects(reject_rows: DataFrame, start: int = 0, ranges: int | None = None) -> DataFrame:
     """Dead-letter rows with ``reject_id`` = start + 1, 2, ... in (load, entity order, record_no)."""
     ranked = reject_rows.withColumn("_erank", entity_load_rank())
-    numbered = ordered_index(ranked, ["load_id", "_erank", "record_no"], index_col="_rid", **ordering)
+    numbered = ordered_index(ranked, ["load_id", "_erank", "record_no"], index_col="_rid", ranges=ranges)
     return numbered.select((F.col("_rid") + F.lit(start)).cast("long").alias("reject_id"),
                            "entity", "payload", "reason_path", "load_id")
 

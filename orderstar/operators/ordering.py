@@ -2,163 +2,83 @@
 
 A window with no PARTITION BY (dense surrogate keys, one running total over all
 orders) or with one huge partition (a wholesale customer, all guests) runs in a
-single task. ``ordered_index`` instead cuts the sort key into ordered buckets
-from sampled boundaries, numbers rows inside each (bucket, group), and adds the
-count or sum of the group's rows in earlier buckets as an offset:
-
-1. count the rows (one aggregate) and pick ``ceil(n / rows_per_bucket)`` buckets;
-2. sample the sort key, sort the sample, keep evenly spaced boundaries and
-   assign each row its bucket with a binary search written as a CASE tree;
-3. ``row_number`` / running ``sum`` over ``Window.partitionBy(bucket, groups)``;
-4. per (bucket, group) totals, turned into offsets with a window over that
-   small table, joined back with a broadcast.
-
-A group's rows are contiguous in the key order, so at most one group straddles
-each boundary and the offset table has fewer rows than there are buckets: its
-broadcast is bounded by ``max_buckets``, never by the data. Bucket assignment
-is a pure function of the row, so recomputing a lost partition gives the same
-answer.
+single task. Here Spark's range exchange deals the rows, in order, to ranges.
+They are written once with their place: the number of their range, and their
+position in it. Numbers and sums are then taken range by range, and each range
+starts from the totals of the ranges before it: a table with one row per range,
+or per range and group.
+
+As the places are written, a lost executor never changes them.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MIN_BUCKETS = 8
-SAMPLES_PER_BUCKET = 40
-
-
-def _null_flag(name: str) -> str:
-    return f"_isnull_{name}"
-
+from orderstar.session import fresh_dir
 
-def _filled(name: str) -> str:
-    return f"_filled_{name}"
+PLACE = "_place"
+#: ``monotonically_increasing_id`` keeps the partition above, and the position below, this bit.
+POSITION_BITS = 33
 
 
-def _fill_value(dtype: T.DataType):
-    if isinstance(dtype, T.StringType):
-        return ""
-    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        return 0
-    if isinstance(dtype, T.BooleanType):
-        return False
-    raise TypeError(f"unsupported group column type: {dtype}")
+def _range() -> Column:
+    return F.shiftright(PLACE, POSITION_BITS)
 
 
-def _sample_column(f: T.StructField) -> Column:
-    """A key column as collected for boundaries; instants travel as epoch microseconds.
+def in_order(df: DataFrame, order_cols: Sequence[str], ranges: int | None = None) -> DataFrame:
+    """The rows, written in ascending order with their ``_place``.
 
-    Collected timestamps would become local-time Python datetimes, which are
-    ambiguous around daylight-saving changes on some hosts.
+    ``ranges`` fixes the number of ranges; by default it follows the size of the data.
     """
-    if isinstance(f.dataType, T.TimestampType):
-        return F.unix_micros(F.col(f.name)).alias(f.name)
-    return F.col(f.name)
+    spark, folder = df.sparkSession, fresh_dir(df.sparkSession, "in-order")
+    dealt = df.repartitionByRange(ranges, *order_cols) if ranges else df.repartitionByRange(*order_cols)
+    dealt.sortWithinPartitions(*order_cols).withColumn(PLACE, F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.schema(T.StructType([*df.schema.fields, T.StructField(PLACE, T.LongType())])).parquet(folder)
 
 
-def _literal(value, f: T.StructField) -> Column:
-    if isinstance(f.dataType, T.TimestampType):
-        return F.timestamp_micros(F.lit(value))
-    return F.lit(value).cast(f.dataType)
+def _with_earlier(rows: DataFrame, placed: DataFrame, group_cols: Sequence[str], total: Column) -> DataFrame:
+    """Add ``_earlier``: the total of the group's rows in earlier ranges, NULL where there are none."""
+    totals = placed.groupBy(_range().alias("_at"), *group_cols).agg(total.alias("_total"))
+    before = Window.partitionBy(*group_cols).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = totals.withColumn("_earlier", F.sum("_total").over(before)).filter("_earlier is not null").select(
+        "_at", "_earlier", *[F.col(g).alias(f"_of_{i}") for i, g in enumerate(group_cols)])
+    same = _range() == F.col("_at")
+    for i, group in enumerate(group_cols):
+        same &= F.col(group).eqNullSafe(F.col(f"_of_{i}"))
+    return rows.join(earlier, same, "left").drop("_at", *[f"_of_{i}" for i in range(len(group_cols))])
 
 
-def _literal_struct(row, fields: Sequence[T.StructField]) -> Column:
-    return F.struct(*[_literal(row[f.name], f).alias(f.name) for f in fields])
+def numbered(placed: DataFrame, index_col: str, group_cols: Sequence[str] = (), rows: DataFrame | None = None) -> DataFrame:
+    """Add 1, 2, ... in order, within each group if there are any; a NULL group counts as one.
 
+    ``rows`` are the placed rows with further columns, if not ``placed`` itself.
+    """
+    rows = placed if rows is None else rows
+    if group_cols:
+        own = F.row_number().over(Window.partitionBy(_range(), *group_cols).orderBy(PLACE))
+    else:
+        own = F.col(PLACE).bitwiseAND((1 << POSITION_BITS) - 1) + 1
+    joined = _with_earlier(rows.withColumn("_own", own), placed, group_cols, F.count(F.lit(1)))
+    return joined.withColumn(index_col, (F.col("_own") + F.coalesce("_earlier", F.lit(0))).cast("long")).drop("_own", "_earlier")
 
-def _bucket_expr(key: Column, bounds: list[Column]) -> Column:
-    """Number of boundaries <= key, as a balanced CASE tree (binary search)."""
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key >= bounds[mid - 1], build(mid, hi)).otherwise(build(lo, mid - 1))
-    return build(0, len(bounds))
 
+def running_sum(placed: DataFrame, column: str, out: str, group_cols: Sequence[str] = (), rows: DataFrame | None = None) -> DataFrame:
+    """Add the sum of ``column`` up to and including each row, within its group; NULLs are passed over, as by SQL ``sum``."""
+    rows = placed if rows is None else rows
+    so_far = Window.partitionBy(_range(), *group_cols).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = _with_earlier(rows.withColumn("_own", F.sum(column).over(so_far)), placed, group_cols, F.sum(column))
+    return joined.withColumn(out, F.coalesce(F.col("_earlier") + F.col("_own"), "_own", "_earlier")).drop("_own", "_earlier")
 
-def assign_buckets(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (),
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                   row_count: int | None = None,
-                   seed: int = 17) -> DataFrame:
-    """Add ``_bucket``: ordered ranges of (groups, order) holding ~rows_per_bucket rows.
 
-    Order columns must be non-null; NULL group values form their own group.
-    """
-    schema = {f.name: f for f in df.schema.fields}
-    work = df
-    key_fields: list[T.StructField] = []
-    for g in group_cols:
-        work = work.withColumn(_null_flag(g), F.col(g).isNull())
-        work = work.withColumn(_filled(g), F.coalesce(F.col(g), F.lit(_fill_value(schema[g].dataType))))
-        key_fields += [T.StructField(_null_flag(g), T.BooleanType()),
-                       T.StructField(_filled(g), schema[g].dataType)]
-    key_fields += [T.StructField(c, schema[c].dataType) for c in order_cols]
-    key = F.struct(*[F.col(f.name) for f in key_fields])
-
-    n = df.count() if row_count is None else row_count
-    buckets = max(MIN_BUCKETS, math.ceil(n / max(1, rows_per_bucket)))
-
-    fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / max(1, n))
-    sample = (work.select(*[_sample_column(f) for f in key_fields]).sample(False, fraction, seed)
-              .orderBy(*[f.name for f in key_fields]).collect())
-    picks, last = [], None
-    for i in range(1, buckets):
-        row = sample[min(len(sample) - 1, (len(sample) * i) // buckets)] if sample else None
-        if row is not None and row != last:
-            picks.append(row)
-            last = row
-    bounds = [_literal_struct(r, key_fields) for r in picks]
-    return work.withColumn("_bucket", _bucket_expr(key, bounds))
-
-
-def ordered_index(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (),
-                  index_col: str | None = "idx", running_col: str | None = None,
-                  running_out: str = "running", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                  row_count: int | None = None) -> DataFrame:
-    """Add ``row_number()`` (``index_col``) and/or a running sum of ``running_col``.
-
-    Both follow ``PARTITION BY group_cols ORDER BY order_cols ROWS BETWEEN
-    UNBOUNDED PRECEDING AND CURRENT ROW``; with no groups the order is global.
+def ordered_index(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (), index_col: str = "idx",
+                  ranges: int | None = None) -> DataFrame:
+    """Add ``row_number()`` over ``PARTITION BY group_cols ORDER BY order_cols``.
+
     Order keys should be unique within a group, or ties are numbered arbitrarily.
-    The running sum ignores NULLs, as SQL ``sum`` does.
     """
-    cols = df.columns
-    order_cols, group_cols = list(order_cols), list(group_cols)
-    based = assign_buckets(df, order_cols, group_cols, rows_per_bucket, row_count)
-    w = Window.partitionBy("_bucket", *group_cols).orderBy(*order_cols)
-    local = based
-    if index_col:
-        local = local.withColumn("_local_n", F.row_number().over(w).cast("long"))
-    if running_col:
-        local = local.withColumn(
-            "_local_s", F.sum(running_col).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    if running_col:
-        aggs.append(F.sum(running_col).alias("_s"))
-    stats = based.groupBy("_bucket", *group_cols).agg(*aggs)
-    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.withColumn("_off_n", F.sum("_n").over(before))
-    if running_col:
-        offsets = offsets.withColumn("_off_s", F.sum("_s").over(before))
-    offsets = offsets.filter(F.col("_off_n") > 0).select(
-        F.col("_bucket").alias("_ob"), *[F.col(g).alias(f"_og_{i}") for i, g in enumerate(group_cols)],
-        "_off_n", *(["_off_s"] if running_col else []))
-    cond = [F.col("_bucket") == F.col("_ob")] + [
-        F.col(g).eqNullSafe(F.col(f"_og_{i}")) for i, g in enumerate(group_cols)]
-    local = local.join(F.broadcast(offsets), cond, "left")
-
-    out = [F.col(c) for c in cols]
-    if index_col:
-        out.append((F.col("_local_n") + F.coalesce(F.col("_off_n"), F.lit(0))).cast("long").alias(index_col))
-    if running_col:
-        s, off = F.col("_local_s"), F.col("_off_s")
-        out.append(F.coalesce(off + s, s, off).alias(running_out))
-    return local.select(*out)
+    return numbered(in_order(df, order_cols, ranges), index_col, group_cols).drop(PLACE)

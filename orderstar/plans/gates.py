@@ -2,65 +2,53 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstar.operators import dimensions, facts, quality, staging
 from orderstar.plans.model import StarModel
-from orderstar.plans.warehouse import written_table
+from orderstar.plans.rebuild import write_star
+from orderstar.plans.warehouse import Warehouse, written_table
+from orderstar.session import ensure_session, fresh_dir
 
 
-def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return quality.short_names(StarModel(spark, folder).tables())
+def written_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The ten tables of a landing folder's star, written in layers, by short name."""
+    ensure_session(spark)
+    return quality.short_names(write_star(StarModel(spark, folder), Warehouse(spark, fresh_dir(spark, "gates")), "star"))
 
 
 def fact_orders_matches_staging(spark: SparkSession, folder: str) -> DataFrame:
-    t = _tables(spark, folder)
-    return quality.fact_orders_matches_staging(t["fact_orders"], t["stg_orders"])
+    """Difference between the rows of the order fact and of the staged orders."""
+    m = StarModel(spark, folder).staged("stg_orders")
+    return quality.fact_orders_matches_staging(m.fact_orders, m.stg_orders)
 
 
 def no_orphan_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    t = _tables(spark, folder)
-    return quality.no_orphan_order_items(t["fact_order_items"], t["fact_orders"])
+    """Line items whose order is missing from the order fact."""
+    m = StarModel(spark, folder).staged("stg_orders", "stg_order_items")
+    return quality.no_orphan_order_items(m.fact_order_items, m.fact_orders)
 
 
 def no_duplicate_gids(spark: SparkSession, folder: str) -> DataFrame:
-    t = _tables(spark, folder)
-    return quality.no_duplicate_gids(t["dim_product"], t["dim_customer"])
+    """GIDs that a dimension holds more than once."""
+    m = StarModel(spark, folder)
+    return quality.no_duplicate_gids(m.dim_product, m.dim_customer)
 
 
 def item_revenue_reconciles_per_order(spark: SparkSession, folder: str) -> DataFrame:
-    t = _tables(spark, folder)
-    return quality.item_revenue_reconciles_per_order(t["fact_orders"], t["fact_order_items"])
-
-
-def _as_views(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Register the model's tables as uniquely named temporary views."""
-    tag = uuid.uuid4().hex[:8]
-    views = {}
-    for name, df in _tables(spark, folder).items():
-        views[name] = f"gate_{tag}_{name}"
-        df.createOrReplaceTempView(views[name])
-    return views
+    """Orders whose subtotal differs from their summed line revenue."""
+    m = StarModel(spark, folder).staged("stg_orders", "stg_order_items")
+    return quality.item_revenue_reconciles_per_order(m.fact_orders, m.fact_order_items)
 
 
 def key_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    """Key checks of every table, one SQL statement (analyzed once, not call by call)."""
-    views = _as_views(spark, folder)
-    out = spark.sql(quality.key_constraints_sql(views))
-    for v in views.values():
-        spark.catalog.dropTempView(v)
-    return out
+    """Key checks of every table, counted in one pass."""
+    return quality.key_constraints(written_star(spark, folder))
 
 
 def foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The four star-schema links, one SQL statement."""
-    views = _as_views(spark, folder)
-    out = spark.sql(quality.foreign_keys_sql(views))
-    for v in views.values():
-        spark.catalog.dropTempView(v)
-    return out
+    """The four star-schema links, counted in one pass."""
+    return quality.foreign_keys(written_star(spark, folder))
 
 
 def gate_offenders(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,9 +67,7 @@ def load_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def change_order(spark: SparkSession, folder: str) -> DataFrame:
     """Current records ranked by update time per entity."""
-    m = StarModel(spark, folder)
-    bound = sum(m.feed_lines(e) for e in ("orders", "products", "customers"))
-    return intake.change_order(current_records(m.validated), row_count=bound)
+    return intake.change_order(current_records(StarModel(spark, folder).validated))
 
 
 def late_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -111,13 +111,8 @@ def star_schema_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Every gate's violation count over the written star schema, as one SQL statement."""
-    built = _rebuilt(spark, folder, "quality")
-    views = {}
-    for name, df in quality.short_names(built).items():
-        views[name] = f"quality_{name}"
-        df.createOrReplaceTempView(views[name])
-    return spark.sql(quality.gates_sql(views))
+    """Every gate's violation count over the written star schema."""
+    return quality.gates(quality.short_names(_rebuilt(spark, folder, "quality")))
 
 
 def run_quality_report(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
@@ -130,9 +125,7 @@ def run_quality_report(spark: SparkSession, folder: str) -> list[tuple[str, int]
 def reject_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Append every invalid feed line to a dead-letter table per load; rows read back."""
     wh = _warehouse(spark, "rejects")
-    m = StarModel(spark, folder)
-    bound = sum(m.feed_lines(e) for e in ENTITIES)
-    numbered = intake.number_rejects(intake.rejects(m.validated), start=wh.last_reject_id(), row_count=bound)
+    numbered = intake.number_rejects(intake.rejects(StarModel(spark, folder).validated), start=wh.last_reject_id())
     wh.append_rejects(numbered.withColumnRenamed("reason_path", "reason"))
     return wh.rejects().select("reject_id", "entity", "payload", F.col("reason").alias("reason_path"), "load_id")
 

@@ -88,15 +88,9 @@ def rebuild(spark: SparkSession, wh: Warehouse, build: str, erp_costs: DataFrame
     return rebuild_from(spark, wh, build, current=current, erp_costs=erp_costs, as_of=as_of)
 
 
-def run_gates(tables: dict[str, DataFrame], prefix: str = "gate") -> list[tuple[str, int]]:
-    """Every gate over written tables, as one SQL statement over temporary views."""
-    views = {}
-    for name, df in quality.short_names(tables).items():
-        views[name] = f"{prefix}_{name}"
-        df.createOrReplaceTempView(views[name])
-    spark = next(iter(tables.values())).sparkSession
-    counts = spark.sql(quality.gates_sql(views)).collect()
-    return [(r["check_name"], r["violations"]) for r in counts]
+def run_gates(tables: dict[str, DataFrame]) -> list[tuple[str, int]]:
+    """Every gate's violation count over written tables."""
+    return [(r["check_name"], r["violations"]) for r in quality.gates(quality.short_names(tables)).collect()]
 
 
 def run_load(spark: SparkSession, wh: Warehouse, lines: DataFrame, load_id: int, erp_costs: DataFrame,
@@ -122,8 +116,7 @@ def run_load(spark: SparkSession, wh: Warehouse, lines: DataFrame, load_id: int,
         counts = {r["entity"]: r for r in intake.entity_counts(judged).collect()}
 
         rejects = intake.number_rejects(
-            intake.rejects(judged).withColumn("load_id", F.lit(load_id).cast("long")), start=wh.last_reject_id(),
-            row_count=sum(r["rows_rejected"] for r in counts.values()))
+            intake.rejects(judged).withColumn("load_id", F.lit(load_id).cast("long")), start=wh.last_reject_id())
         wh.append_rejects(rejects.withColumnRenamed("reason_path", "reason"))
 
         valid = judged.filter("valid")

@@ -1,14 +1,16 @@
 """The warehouse's tables as lazy DataFrames over one landing folder.
 
 ``StarModel`` wires the operators together: feeds are judged, the current
-record per GID is taken, staged, and built into the star schema. Nothing runs
-until a result is asked for, so a query only pays for the tables it uses, and
-Catalyst prunes the columns it does not.
+record per GID is taken, staged, and built into the star schema. A table is
+built when it is asked for, so a query only pays for the tables it uses, and
+Catalyst prunes the columns it does not. Tables with keys or sequences write
+their rows in order first (see ``operators.ordering``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderstar.operators import costs, dimensions, facts, staging
 from orderstar.operators.current import current_records
 from orderstar.operators.validate import validate_records
+from orderstar.plans.warehouse import written_table
 from orderstar.session import ensure_session
 from orderstar.sources import erp
 from orderstar.sources.feeds import ENTITIES, read_feed, read_feeds
@@ -28,12 +31,12 @@ class StarModel:
     """Raw, staging and curated tables derived from a landing folder."""
 
     def __init__(self, spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
-                 ordering: dict | None = None, feeds: DataFrame | None = None,
+                 ranges: int | None = None, feeds: DataFrame | None = None,
                  erp_costs: DataFrame | None = None, current: DataFrame | None = None):
         self.spark = ensure_session(spark)
         self.folder = folder
         self.as_of = as_of
-        self.ordering = ordering or {}
+        self.ranges = ranges  # of the numberings; None follows the data's size
         self._feeds = feeds
         self._erp_costs = erp_costs
         self._current = current
@@ -51,23 +54,6 @@ class StarModel:
     def _raw_feed(self, entity: str) -> DataFrame:
         return read_feed(self.spark, self.folder, entity)
 
-    def feed_lines(self, entity: str) -> int:
-        """Lines in an entity's feed: an upper bound on its current records.
-
-        A Parquet row count reads only file footers, so it bounds the bucket
-        count of the global numberings without running the upstream plan.
-        """
-        cache = self.__dict__.setdefault("_line_counts", {})
-        if entity not in cache:
-            source = self._raw_feed(entity) if self._feeds is None else self.feed(entity)
-            cache[entity] = source.count()
-        return cache[entity]
-
-    def ordering_for(self, entity: str) -> dict:
-        opts = dict(self.ordering)
-        opts.setdefault("row_count", self.feed_lines(entity))
-        return opts
-
     def judged(self, entity: str) -> DataFrame:
         """One feed's lines judged by that entity's rules only (small plans, one parse)."""
         return validate_records(self.feed(entity), entities=[entity])
@@ -109,6 +95,13 @@ class StarModel:
     def stg_customers(self) -> DataFrame:
         return staging.stg_customers(self.current("customers"))
 
+    def staged(self, *names: str) -> StarModel:
+        """Write the named staging tables (``stg_...``) at once; what is built from them reads them back."""
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            written = pool.map(lambda name: written_table(self.spark, name, getattr(self, name)), names)
+            self.__dict__.update(zip(names, written, strict=True))
+        return self
+
     # curated
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -116,11 +109,11 @@ class StarModel:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return dimensions.dim_product(self.stg_products, **self.ordering_for("products"))
+        return dimensions.dim_product(self.stg_products, self.ranges)
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return dimensions.dim_customer(self.stg_customers, **self.ordering_for("customers"))
+        return dimensions.dim_customer(self.stg_customers, self.ranges)
 
     @cached_property
     def dim_inventory(self) -> DataFrame:
@@ -128,7 +121,7 @@ class StarModel:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return facts.fact_orders(self.stg_orders, self.dim_customer, **self.ordering_for("orders"))
+        return facts.fact_orders(self.stg_orders, self.dim_customer, self.ranges)
 
     @cached_property
     def fact_order_items(self) -> DataFrame:

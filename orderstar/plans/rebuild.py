@@ -41,17 +41,13 @@ def write_star(model: StarModel, wh: Warehouse, build: str) -> dict[str, DataFra
     })
     orders, items = staged["staging.orders"], staged["staging.order_items"]
     products, customers = staged["staging.products"], staged["staging.customers"]
-    bound = {name: staged[name].count() for name in ("staging.orders", "staging.products", "staging.customers")}
     dims = _write_layer(wh, build, {
         "curated.dim_date": dimensions.dim_date(orders, model.as_of),
-        "curated.dim_product": dimensions.dim_product(products, row_count=bound["staging.products"],
-                                                      **model.ordering),
-        "curated.dim_customer": dimensions.dim_customer(customers, row_count=bound["staging.customers"],
-                                                        **model.ordering),
+        "curated.dim_product": dimensions.dim_product(products, model.ranges),
+        "curated.dim_customer": dimensions.dim_customer(customers, model.ranges),
     })
     fact_tables = _write_layer(wh, build, {
-        "curated.fact_orders": facts.fact_orders(orders, dims["curated.dim_customer"],
-                                                 row_count=bound["staging.orders"], **model.ordering),
+        "curated.fact_orders": facts.fact_orders(orders, dims["curated.dim_customer"], model.ranges),
         "curated.fact_order_items": facts.fact_order_items(items, dims["curated.dim_product"],
                                                            staged["curated.dim_inventory"]),
     })

@@ -1,7 +1,8 @@
 """Staging and star-schema tables of a landing folder, as named queries.
 
-Each function takes a session and the landing folder and returns a lazy
-DataFrame; see ``StarModel`` for how the tables derive from each other.
+Each function takes a session and the landing folder and returns a DataFrame;
+see ``StarModel`` for how the tables derive from each other. What is put in order
+is staged first: the range exchange reads its input twice.
 """
 
 from __future__ import annotations
@@ -59,27 +60,27 @@ def dim_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Order-grain fact."""
-    return StarModel(spark, folder).fact_orders
+    return StarModel(spark, folder).staged("stg_orders", "stg_customers").fact_orders
 
 
 def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Line-grain fact with current costs and margins."""
-    return StarModel(spark, folder).fact_order_items
+    return StarModel(spark, folder).staged("stg_products").fact_order_items
 
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
     """Wide line table following every link of the star."""
-    m = StarModel(spark, folder)
-    return facts.star_join(m.fact_order_items, m.fact_orders, m.dim_product, m.dim_customer, m.dim_date)
+    m = StarModel(spark, folder).staged("stg_products", "stg_customers")
+    return facts.star_join(m.fact_order_items, facts.keyed_orders(m.stg_orders, m.dim_customer), m.dim_product, m.dim_customer, m.dim_date)
 
 
 def customer_order_seq(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's position in its customer's sequence (guests share one)."""
     m = StarModel(spark, folder)
-    return facts.customer_order_seq(m.stg_orders, **m.ordering_for("orders")).select("order_gid", "customer_gid", "customer_order_seq")
+    return facts.customer_order_seq(m.stg_orders).select("order_gid", "customer_gid", "customer_order_seq")
 
 
 def running_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """One global running total of order totals in processing order."""
     m = StarModel(spark, folder)
-    return facts.running_revenue(m.stg_orders, **m.ordering_for("orders")).select("order_gid", "processed_at", "running_revenue")
+    return facts.running_revenue(m.stg_orders).select("order_gid", "processed_at", "running_revenue")

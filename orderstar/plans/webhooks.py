@@ -105,7 +105,7 @@ def webhook_to_star(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SE
     won = merge.merge_feeds(batch, hooks)
     current = won.select(F.lit("orders").alias("entity"), F.col("order_gid").alias("gid"), "payload")
     stg = staging.stg_orders(written_table(spark, "raw_orders", current))
-    return facts.fact_orders(stg, m.dim_customer, **m.ordering_for("orders"))
+    return facts.fact_orders(stg, m.dim_customer)
 
 
 def webhook_latency(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SECRET) -> DataFrame:

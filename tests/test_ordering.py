@@ -3,10 +3,10 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderstar.operators.ordering import ordered_index
+from orderstar.operators.ordering import PLACE, in_order, numbered, ordered_index, running_sum
 
 
-def test_bucketed_numbering_matches_single_window(spark):
+def test_numbering_in_ranges_matches_single_window(spark):
     rnd = random.Random(5)
     rows = []
     for i in range(600):
@@ -14,20 +14,25 @@ def test_bucketed_numbering_matches_single_window(spark):
         g = "hot" if i % 3 == 0 else (None if i % 11 == 0 else f"g{rnd.randint(0, 40)}")
         rows.append((g, rnd.randint(0, 50), f"k{i:04d}", rnd.choice([None, 1, 2, 3])))
     df = spark.createDataFrame(rows, "g string, t int, k string, v int")
-    got = ordered_index(df, ["t", "k"], group_cols=["g"], index_col="n", running_col="v",
-                        rows_per_bucket=25, row_count=600)
+    placed = in_order(df, ["t", "k"], ranges=24)
+    got = numbered(placed, "n", ["g"]).drop(PLACE)
+    sums = running_sum(placed, "v", "running", ["g"], rows=numbered(placed, "n", ["g"])).drop(PLACE)
     w = Window.partitionBy("g").orderBy("t", "k")
     want = df.select("g", "t", "k", "v", F.row_number().over(w).alias("n"),
                      F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("running"))
     def key(r):
         return r["k"]
-    assert sorted(got.collect(), key=key) == sorted(want.collect(), key=key)
+    assert sorted(sums.collect(), key=key) == sorted(want.collect(), key=key)
+    assert sorted(got.collect(), key=key) == sorted(want.drop("running").collect(), key=key)
+    assert sorted(ordered_index(df, ["t", "k"], ["g"], "n").collect(), key=key) == sorted(got.collect(), key=key)
+    assert placed.select(F.shiftright(PLACE, 33)).distinct().count() > 10
 
 
-def test_global_running_sum_over_buckets(spark):
+def test_global_running_sum_over_ranges(spark):
     rows = [(i, None if i % 7 == 0 else i) for i in range(300)]
     df = spark.createDataFrame(rows, "t int, v int")
-    got = ordered_index(df, ["t"], index_col="n", running_col="v", rows_per_bucket=17, row_count=300)
+    placed = in_order(df, ["t"], ranges=17)
+    got = running_sum(placed, "v", "running", rows=numbered(placed, "n"))
     total = 0
     for r in got.orderBy("t").collect():
         total += r["v"] or 0

@@ -44,6 +44,6 @@ def test_repeated_load_adds_its_rejects_under_new_ids(spark):
     bad = spark.createDataFrame([("orders", n, "{}", "$.id", 4) for n in (1, 2, 3)],
                                 "entity string, record_no bigint, payload string, reason_path string, load_id bigint")
     for _ in range(2):
-        numbered = intake.number_rejects(bad, start=wh.last_reject_id(), row_count=3)
+        numbered = intake.number_rejects(bad, start=wh.last_reject_id())
         wh.append_rejects(numbered.withColumnRenamed("reason_path", "reason"))
     assert sorted(r["reject_id"] for r in wh.rejects().collect()) == [1, 2, 3, 4, 5, 6]

@@ -3,7 +3,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from orderstar.operators import costs, reports
+from orderstar.operators import costs, quality, reports
 from orderstar.plans.loads import run_gates
 from orderstar.plans.model import StarModel
 from tests.fixtures import shop_feed
@@ -48,28 +48,47 @@ def test_calendar_and_reports_by_hand(spark):
 
 def test_gates_count_planted_faults(spark):
     tables = dict(_model(spark).tables())
-    assert all(v == 0 for _, v in run_gates(tables, "clean"))
+    assert all(v == 0 for _, v in run_gates(tables))
     tables["curated.fact_orders"] = tables["curated.fact_orders"].filter("order_name != 'F-9002'")
     wrong = F.when(F.col("sku") == "DESK-71", F.lit(Decimal("1.00"))).otherwise(F.col("line_revenue"))
     tables["curated.fact_order_items"] = tables["curated.fact_order_items"].withColumn("line_revenue", wrong.cast("decimal(12,2)"))
-    found = dict(run_gates(tables, "planted"))
+    found = dict(run_gates(tables))
     for check in ("fact_orders_matches_staging", "no_orphan_order_items", "item_revenue_reconciles_per_order", "foreign_keys"):
         assert found[check] == 1, check
 
 
-def test_sequences_do_not_depend_on_bucketing(spark):
+def test_key_checks_count_planted_faults(spark):
+    tables = quality.short_names(_model(spark).tables())
+    products, orders = tables["dim_product"], tables["fact_orders"]
+    double = products.filter("product_key < 3").withColumn("product_key", F.lit(None).cast("long"))
+    tables["dim_product"] = products.unionByName(double)  # two GIDs twice, two rows without a key
+    tables["fact_orders"] = orders.withColumn("customer_key", F.when(F.col("order_name") != "F-9002", F.lit(77).cast("long")))
+    keys = {(r.table_name, r.key_column): r.violations for r in quality.key_constraints(tables).collect()}
+    assert len(keys) == 12 and {k: v for k, v in keys.items() if v} == {("dim_product", "product_gid"): 2, ("dim_product", "product_key"): 2}
+    links = {(r.child_table, r.child_column): r.violations for r in quality.foreign_keys(tables).collect()}
+    assert len(links) == 4 and {k: v for k, v in links.items() if v} == {("fact_orders", "customer_key"): 3}
+    assert {r.dimension: r.violations for r in quality.no_duplicate_gids(tables["dim_product"], tables["dim_customer"]).collect()} == {
+        "dim_product": 2, "dim_customer": 0}
+    found = {r.check_name: (r.violations, r.passed) for r in quality.gates(tables).collect()}
+    assert found == {"fact_orders_matches_staging": (0, True), "no_orphan_order_items": (0, True), "no_duplicate_gids": (2, False),
+                     "item_revenue_reconciles_per_order": (0, True), "key_constraints": (4, False), "foreign_keys": (3, False)}
+    empty = {name: df.limit(0) for name, df in tables.items()}
+    assert {r.violations for r in quality.gates(empty).collect()} == {0}
+
+
+def test_sequences_do_not_depend_on_ranges(spark):
     a = _model(spark).fact_orders
-    b = _model(spark, ordering={"rows_per_bucket": 1}).fact_orders
+    b = _model(spark, ranges=3).fact_orders
     cols = ["order_gid", "customer_order_seq", "running_revenue", "customer_key"]
     assert sorted(a.select(cols).collect(), key=str) == sorted(b.select(cols).collect(), key=str)
 
 
-def test_bucketed_facts_equal_single_bucket_on_landed_data(spark, data_dir):
+def test_facts_in_many_ranges_equal_one_range_on_landed_data(spark, data_dir):
     import os
     folder = os.path.join(data_dir, "odd")
     cols = ["order_gid", "customer_order_seq", "running_revenue", "customer_key"]
     one = StarModel(spark, folder).fact_orders.select(cols).collect()
-    many = StarModel(spark, folder, ordering={"rows_per_bucket": 97, "row_count": 3300}).fact_orders.select(cols)
+    many = StarModel(spark, folder, ranges=34).fact_orders.select(cols)
     assert sorted(one, key=str) == sorted(many.collect(), key=str)
-    keys = StarModel(spark, folder, ordering={"rows_per_bucket": 13, "row_count": 800}).dim_customer
+    keys = StarModel(spark, folder, ranges=60).dim_customer
     assert sorted(keys.collect(), key=str) == sorted(StarModel(spark, folder).dim_customer.collect(), key=str)
