@@ -8,6 +8,8 @@ neither is an impossible calendar date such as February 30th.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,15 @@ def iso_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT_PATTERN), zoned.try_cast("timestamp"))
 
 
+def collected_instant(micros: int | None) -> dt.datetime | None:
+    """The instant of collected ``unix_micros``, with its zone.
+
+    A collected timestamp itself would be the host's local time, without a zone
+    and ambiguous where clocks go back.
+    """
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant; sessions run in UTC (see ``ensure_session``)."""
     return F.to_date(ts)

@@ -19,7 +19,7 @@ def round_half_up_div(numerator: Column, denominator: Column) -> Column:
     """``round(numerator / denominator)`` to an integer, half away from zero (integers in)."""
     n = numerator.cast(WIDE)
     d = denominator.cast(WIDE)
-    magnitude = F.floor((F.abs(n) * 2 + d) / (d * 2))
+    magnitude = F.call_function("div", F.abs(n) * 2 + d, F.when(d != 0, d * 2))
     return F.when(d != 0, F.signum(n).cast(WIDE) * magnitude.cast(WIDE))
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderstar.functions.timestamps import collected_instant
 from orderstar.operators import costs
 from orderstar.operators.current import latest_per_key
 from orderstar.plans.warehouse import written_table
@@ -47,8 +48,8 @@ MERGE_TIME = dt.datetime(2026, 6, 1, 0, 0, 0)
 def stored_bookmark(spark: SparkSession, folder: str, entity: str) -> dt.datetime | None:
     """The stored bookmark of one entity (a single value read on the Spark driver)."""
     rows = (read_table(spark, folder, "bookmarks").filter(F.col("entity") == entity)
-            .select("last_updated_at").limit(1).collect())
-    return rows[0][0] if rows else None
+            .select(F.unix_micros("last_updated_at")).limit(1).collect())
+    return collected_instant(rows[0][0]) if rows else None
 
 
 def erp_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderstar.functions.timestamps import collected_instant
 from orderstar.operators import costs, intake, quality
 from orderstar.operators.current import latest_per_key
 from orderstar.plans import loads
@@ -34,8 +35,8 @@ def _erp_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored_feed_bookmarks(spark: SparkSession, folder: str) -> dict:
-    rows = read_table(spark, folder, "bookmarks").collect()
-    found = {r["entity"]: r["last_updated_at"] for r in rows}
+    rows = read_table(spark, folder, "bookmarks").select("entity", F.unix_micros("last_updated_at").alias("at")).collect()
+    found = {r["entity"]: collected_instant(r["at"]) for r in rows}
     return {e: found.get(e) for e in ENTITIES}
 
 
@@ -164,10 +165,10 @@ def sync_costs(spark: SparkSession, wh: Warehouse, log: DataFrame, bookmark: dt.
     synced = costs.erp_upsert(pulled)
     merged = costs.erp_upsert(pulled, wh.erp_costs())
     wh.write_erp_costs(merged)
-    newest = pulled.agg(F.max("updated_at")).first()[0]
+    newest = collected_instant(pulled.agg(F.unix_micros(F.max("updated_at"))).first()[0])
     new_mark = max([b for b in (bookmark, newest) if b is not None], default=None)
     if newest is not None:
-        wh.append_watermarks([(ERP_ENTITY, new_mark, None, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))])
+        wh.append_watermarks([(ERP_ENTITY, new_mark, None, dt.datetime.now(dt.timezone.utc))])
     synced_back = wh.erp_costs().join(synced.select("sku"), "sku", "left_semi")
     return synced_back, synced_back.count(), new_mark
 

@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderstar.functions.timestamps import collected_instant
 from orderstar.operators import intake, merge, quality
 from orderstar.operators.current import latest_per_key
 from orderstar.operators.validate import validate_records
@@ -43,15 +44,25 @@ class RunResult:
     status: str
     error: str | None
     rows: list[tuple]  # (entity, extracted, rejected, loaded, status, bookmark_after)
+    build: str
+    checked: bool = True  # all tables were built, whether or not they passed the checks
+
+
+class LoadFailed(Exception):
+    """A run that stopped at an error other than a failed check; ``result`` is what was audited."""
+
+    def __init__(self, result: RunResult):
+        self.result = result
+        super().__init__(f"load {result.load_id}: {result.error}")
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def current_bookmarks(wh: Warehouse) -> dict[str, dt.datetime | None]:
-    rows = committed_bookmarks(wh.watermark_rows(), wh.audit_rows()).collect()
-    return {r["entity"]: r["last_updated_at"] for r in rows}
+    rows = committed_bookmarks(wh.watermark_rows(), wh.audit_rows()).select("entity", F.unix_micros("last_updated_at").alias("at"))
+    return {r["entity"]: collected_instant(r["at"]) for r in rows.collect()}
 
 
 def archive_records(records: DataFrame, path: str) -> None:
@@ -72,6 +83,7 @@ def rebuild(spark: SparkSession, wh: Warehouse, build: str, erp_costs: DataFrame
     """Rebuild the ten star-schema tables from the whole raw state; returns them as written.
 
     Orders that arrived by webhook take part: per order the write made last wins.
+    The winning records are written first, as the build's table ``raw.current``.
     """
     raw = wh.raw_records()
     current = latest_per_key(raw, ["entity", "gid"], ["load_id", "record_no"],
@@ -83,8 +95,9 @@ def rebuild(spark: SparkSession, wh: Warehouse, build: str, erp_costs: DataFrame
     hooks = wh.webhook_orders().select(
         "order_gid", F.lit("webhook").alias("source"), "load_id", F.col("received_at").alias("written_at"),
         F.col("seq").alias("arrival"), "payload", F.lit(None).cast("timestamp").alias("record_updated_at"))
-    orders = merge.merge_feeds(batch, hooks).select(F.lit("orders").alias("entity"), F.col("order_gid").alias("gid"), "payload")
-    current = current.filter(F.col("entity") != "orders").select("entity", "gid", "payload").unionByName(orders)
+    orders = merge.merge_feeds(batch, hooks).select(F.lit("orders").alias("entity"), F.col("order_gid").alias("gid"), "payload", "source")
+    others = current.filter(F.col("entity") != "orders").select("entity", "gid", "payload", F.lit("batch").alias("source"))
+    current = wh.write_build(build, {"raw.current": others.unionByName(orders)})["raw.current"]
     return rebuild_from(spark, wh, build, current=current, erp_costs=erp_costs, as_of=as_of)
 
 
@@ -113,7 +126,8 @@ def run_load(spark: SparkSession, wh: Warehouse, lines: DataFrame, load_id: int,
         judged.write.mode("overwrite").parquet(work)
         judged = spark.read.parquet(work)
 
-        counts = {r["entity"]: r for r in intake.entity_counts(judged).collect()}
+        counts = {r["entity"]: r for r in intake.entity_counts(judged).withColumn(
+            "newest", F.unix_micros("max_valid_updated_at")).drop("max_valid_updated_at").collect()}
 
         rejects = intake.number_rejects(
             intake.rejects(judged).withColumn("load_id", F.lit(load_id).cast("long")), start=wh.last_reject_id())
@@ -140,7 +154,7 @@ def run_load(spark: SparkSession, wh: Warehouse, lines: DataFrame, load_id: int,
         extracted = c["rows_extracted"] if c else 0
         rejected = c["rows_rejected"] if c else 0
         loaded = c["rows_loaded"] if c else 0
-        newest = c["max_valid_updated_at"] if c and move_bookmarks else None
+        newest = collected_instant(c["newest"]) if c and move_bookmarks else None
         if status == "SUCCESS":
             after = newest if newest is not None else old.get(entity)
             if newest is not None:
@@ -151,9 +165,11 @@ def run_load(spark: SparkSession, wh: Warehouse, lines: DataFrame, load_id: int,
     wh.append_watermarks(marks if status == "SUCCESS" else [])
     wh.append_audit([(load_id, "finish", status, _now(), sum(r[1] for r in rows),
                       sum(r[3] for r in rows), sum(r[2] for r in rows), error, build)])
-    if failure and not isinstance(failure, quality.BuildRejected):
-        raise failure
-    return RunResult(load_id, status, error, rows)
+    stopped = failure is not None and not isinstance(failure, quality.BuildRejected)
+    result = RunResult(load_id, status, error, rows, build, checked=not stopped)
+    if stopped:
+        raise LoadFailed(result) from failure
+    return result
 
 
 def seed_bookmarks(wh: Warehouse, bookmarks: dict[str, dt.datetime | None]) -> None:
@@ -171,10 +187,17 @@ def replay(spark: SparkSession, wh: Warehouse, lines: DataFrame, load_ids: list[
 
     The loop is over load ids on the Spark driver; each run is distributed.
     Late lines below the bookmark are dropped; a failed run leaves bookmarks
-    as they were, and raw rows are never deleted.
+    as they were, and raw rows are never deleted: what stops a rebuild stops the
+    later ones, too, until a newer record replaces it.
     """
-    results = []
-    for load_id in load_ids:
-        results.append(run_load(spark, wh, lines.filter(F.col("load_id") == load_id), load_id, erp_costs,
-                                full=False, as_of=as_of, archive=False))
-    return results
+    return [audited_load(spark, wh, lines.filter(F.col("load_id") == load_id), load_id, erp_costs, as_of)
+            for load_id in load_ids]
+
+
+def audited_load(spark: SparkSession, wh: Warehouse, lines: DataFrame, load_id: int, erp_costs: DataFrame,
+                 as_of: dt.date = DEFAULT_AS_OF) -> RunResult:
+    """One incremental run of a series, which goes on after a failed one: errors stand in the audit."""
+    try:
+        return run_load(spark, wh, lines, load_id, erp_costs, as_of=as_of, archive=False)
+    except LoadFailed as failed:
+        return failed.result

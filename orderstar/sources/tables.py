@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 FEED_SCHEMA = "record_no bigint, load_id bigint, extracted_at timestamp, payload string"
 # Schemas of the landed tables; reading with them skips a schema-inference job per read.
+DELIVERIES = "seq bigint, received_at timestamp, body binary, signature string, event_id string, topic string"
 LANDED_SCHEMAS = {
     "order_feed": FEED_SCHEMA,
     "product_feed": FEED_SCHEMA,
     "customer_feed": FEED_SCHEMA,
     "api_pages": "run_id bigint, entity string, page_no bigint, fetched_at timestamp, body string",
-    "deliveries": ("seq bigint, received_at timestamp, body binary, signature string, event_id string, "
-                   "topic string"),
+    "deliveries": DELIVERIES,
+    "late_deliveries": DELIVERIES,
     "cost_changes": "sku string, unit_cost decimal(12,2), on_hand int, updated_at timestamp_ntz",
     "bookmarks": "entity string, last_updated_at timestamp",
 }
