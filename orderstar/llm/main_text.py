@@ -1,10 +1,12 @@
 """Main text of web pages by the maximum-scoring subsequence.
 
 A page is read as one sequence of words and tags. Each tag scores below zero;
-each word scores by the kind of element it stands in, as learned from labelled
-pages: those whose markup names their article. One linear scan finds the
-contiguous region with the highest sum. Inside it, words of elements that score
-below zero (adverts, forms, comments and so on) are left out.
+each word scores by the elements it stands in. What an element is for follows
+from its tag and from the words of its class, id and role: every such word has a
+weight, which labelled pages (those whose markup names their article) move up or
+down. One linear scan finds the contiguous region with the highest sum. Inside
+it, words of elements that are for other matter (adverts, forms, comments and so
+on) are left out.
 """
 
 from __future__ import annotations
@@ -13,7 +15,8 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,127 +27,152 @@ from orderstar.sources.tables import read_table
 #: At most this many labelled pages are used to learn the weights.
 TRAINING_PAGES = 400
 TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|template|textarea|iframe|svg)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
+    r"<!--.*?(?P<comment_end>-->|\Z)"
+    r"|<(?P<raw>script|style|template|textarea|iframe|svg)\b[^>]*+>.*?(?P<raw_end></(?P=raw)\s*+>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*+)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>"
     r"|<[!?][^>]*+>", re.IGNORECASE | re.DOTALL)
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 #: Elements inside a line of text.
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd mark q s samp small span strong "
                    "strike sub sup time tt u var wbr".split())
-#: Elements that say nothing about what their words are for.
-PLAIN = INLINE | frozenset("html body p li ul ol dl dt dd table thead tbody tfoot tr td th h1 h2 h3 h4 h5 h6 pre "
-                           "blockquote figure figcaption center hr input link meta source base col embed area".split())
-#: Elements, and names in class, id or role, that mark other matter than the article. A name of several words
-#: counts if each of them does; what other names stand for is learned.
+#: Elements that never mark other matter, whatever they are called.
+PLAIN = INLINE | frozenset("html body thead tbody tfoot tr td th hr input link meta source base col embed area".split())
+#: Elements for other matter than the article, and those of them that may have articles of their own.
 OTHER_ELEMENTS = frozenset("head title nav footer aside form button select dialog noscript menu".split())
-OTHER_MARKS = frozenset("ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent notice "
-                        "alert popup modal comment comments respond sidebar menu nav navigation navbar breadcrumb "
-                        "breadcrumbs header footer share sharing social related newsletter subscribe login search "
-                        "widget".split())
-#: Those that have articles of their own, such as comments and teasers.
-APART_ELEMENTS, APART_MARKS = frozenset("nav footer aside menu dialog".split()), frozenset("comment comments respond related".split())
-OTHER, OTHER_INSIDE = "other", "other inside"  # the latter within an article, which goes on after it
-APART = "apart"
-TAG_SCORE, UNKNOWN_WORD_SCORE = -0.01, 0.1
-#: So many words of a kind weigh as much as what is assumed of unknown kinds.
-ASSUMED_WORDS = 20
-
-
-def _kind(name: str, rest: str, inside_article: bool) -> str | None:
-    """What an element tells about its words: None if nothing."""
+APART_ELEMENTS = frozenset("nav footer aside menu dialog".split())
+ARTICLES, ITEMS = frozenset(("article", "main")), frozenset(("li", "dt", "dd"))
+#: What a word in a class, id or role is assumed to say before pages are seen: below zero stands for other matter.
+#: The words of a name add up, so that "main-nav" is a menu and "has-sidebar" is none.
+ASSUMED = {word: weight for weight, words in {
+    -3.0: "ad ads advert adverts advertisement advertising sponsor sponsored promo cookie cookies consent notice alert "
+          "popup modal comment comments respond menu nav navigation navbar breadcrumb breadcrumbs share sharing related "
+          "newsletter subscribe login search widget banner header footer",
+    -2.5: "sidebar",
+    0.5: "wrap wrapper container page site text body",
+    2.0: "content main article post entry story",
+    3.0: "has no with without layout",
+}.items() for word in words.split()}
+#: Words for matter that has articles of its own, such as comments and teasers.
+APART_WORDS = frozenset("comment comments respond related".split())
+#: How far labelled pages can move a word's weight, and how many words of text count as much as no evidence.
+MOST_LEARNED, ASSUMED_WORDS = 1.5, 20
+TAG_SCORE, ARTICLE_SCORE, TEXT_SCORE, OTHER_SCORE, OUTSIDE_SCORE = -0.01, 1.0, 0.1, -1.0, -0.5
+
+
+class Place(NamedTuple):
+    """Where text stands: in other matter or not, in an article or not, and the words that name its element."""
+
+    tag: str
+    other: bool = False
+    apart: bool = False
+    article: bool = False
+    words: tuple[str, ...] = ()
+
+
+BODY = Place("body")
+
+
+def _enter(tag: str, rest: str, outer: Place, weights: Mapping[str, float]) -> Place:
+    """The place inside a new element."""
     values = " ".join("".join(m) for m in MARKS.findall(rest)).lower() if "=" in rest else ""
-    names = [{w for w in re.split(r"[^a-z]+", n) if w} for n in values.split()]
-    marks = set().union(*names)
-    other = OTHER_MARKS - {"header"} if inside_article else OTHER_MARKS
-    if name in APART_ELEMENTS or any(n and n <= APART_MARKS for n in names):
-        return APART
-    if name in OTHER_ELEMENTS or any(n and n <= other for n in names) or name == "header" and not inside_article:
-        return OTHER
-    if name in PLAIN or name == "div" and not marks:
-        return None
-    return ".".join([name, *sorted(marks)])
-
-
-def read_page(page: str) -> Iterator[tuple[str | None, str, bool]]:
-    """The page in order: ``(kind of element, text, False)`` for text, ``(tag, "", is a block)`` for tags."""
-    open_kinds: list[tuple[str, str | None]] = []
-    kind, at, inside = "body", 0, 0
-
-    def current() -> str:
-        kinds = [k for _, k in open_kinds if k]
-        # An article starts afresh, whatever its wrappers are called, unless they have articles of their own.
-        first = max((i for i, (n, _) in enumerate(open_kinds) if n in ("article", "main")), default=0)
-        if APART in kinds or any(k == OTHER for _, k in open_kinds[first:]):
-            return OTHER_INSIDE if any(n == "article" for n, _ in open_kinds) else OTHER
-        return kinds[-1] if kinds else "body"
-
-    for tag in TAG.finditer(page):
+    words = tuple(w for w in re.split(r"[^a-z]+", values) if w)
+    said = sum(0.0 if outer.article and w == "header" else weights.get(w, ASSUMED.get(w, 0.0)) for w in words)
+    if tag in ARTICLES:  # starts afresh, whatever its wrappers are called, unless they have articles of their own
+        return Place(tag, outer.apart, outer.apart, True, words)
+    other = tag in OTHER_ELEMENTS or tag == "header" and not outer.article or said < 0
+    apart = outer.apart or tag in APART_ELEMENTS or said < 0 and not APART_WORDS.isdisjoint(words)
+    return Place(tag, other or outer.other, apart, outer.article, words or outer.words)
+
+
+def read_page(page: str, weights: Mapping[str, float]) -> Iterator[tuple[Place, str, str]]:
+    """The page in order: ``(place, text, "")`` for text, ``(place, "", tag)`` for tags, closing ones with a slash.
+
+    Takes time in proportion to the page: the open elements are kept with their
+    places. A ``<`` that no ``>`` follows is text.
+    """
+    places, names, at = [BODY], Counter(), 0
+    last = page.rfind(">") + 1
+    for tag in TAG.finditer(page, 0, last):
         if tag.start() > at:
-            yield kind, page[at:tag.start()], False
+            yield places[-1], page[at:tag.start()], ""
         at = tag.end()
+        if tag["comment_end"] == "" or tag["raw_end"] == "":  # never closed: the rest of the page belongs to it
+            at = len(page)
         name = (tag["name"] or "").lower()
         if not name:
             continue
-        yield ("/" if tag["close"] else "") + name, "", name not in INLINE
+        yield places[-1], "", ("/" if tag["close"] else "") + name
         if name in PLAIN:
             continue
         if not tag["close"]:
+            if places[-1].tag == "p" or name in ITEMS and places[-1].tag in ITEMS:  # may be left unclosed
+                names[places.pop().tag] -= 1
             if not tag["rest"].endswith("/"):
-                open_kinds.append((name, _kind(name, tag["rest"], inside > 0)))
-                inside += name == "article"
-        elif any(n == name for n, _ in open_kinds):
-            while open_kinds:
-                closed = open_kinds.pop()[0]
-                inside -= closed == "article"
+                places.append(_enter(name, tag["rest"], places[-1], weights))
+                names[name] += 1
+        elif names[name]:
+            while True:
+                closed = places.pop().tag
+                names[closed] -= 1
                 if closed == name:
                     break
-        kind = current()
     if at < len(page):
-        yield kind, page[at:], False
+        yield places[-1], page[at:], ""
 
 
 def learn_weights(pages: Iterable[str]) -> dict[str, float]:
-    """Word scores by kind of element: the log odds that such words belong to a page's ``<article>``.
+    """Weights of the words in class, id and role, moved by whether their elements' text lies in a page's article.
 
-    Kinds with few words stay near the score of unknown ones.
+    Words with little text stay near what is assumed of them.
     """
     inside, outside = Counter(), Counter()
     for page in pages:
-        depth = 0
-        for kind, text, _ in read_page(page):
-            depth += (kind == "article") - (kind == "/article") if not text else 0
+        for place, text, _ in read_page(page, {}):
             if text.strip():
-                (inside if depth > 0 and kind != OTHER_INSIDE else outside)[kind] += len(text.split())
-    total_in, total_out = 1 + inside.total(), 1 + outside.total()
-    assumed = ASSUMED_WORDS / (total_in + total_out)
-    weights = {k: UNKNOWN_WORD_SCORE + math.log(inside[k] / total_in + assumed) - math.log(outside[k] / total_out + assumed)
-               for k in inside.keys() | outside.keys()}
-    return {"article": 1.0, "main": 1.0} | weights | {OTHER: min(-1.0, weights.get(OTHER, -1.0)), OTHER_INSIDE: 0.0}
+                for word in {*place.words, ""}:
+                    (inside if place.article else outside)[word] += len(text.split())
+    total_in, total_out = 1 + inside.pop("", 0), 1 + outside.pop("", 0)
+    smooth = ASSUMED_WORDS / (total_in + total_out)
+    odds = {w: math.log(inside[w] / total_in + smooth) - math.log(outside[w] / total_out + smooth) for w in inside.keys() | outside.keys()}
+    return {w: ASSUMED.get(w, 0.0) + max(-MOST_LEARNED, min(MOST_LEARNED, value)) for w, value in odds.items()}
 
 
-def extract(page: str | None, weights: Mapping[str, float]) -> str:
-    """The main text of one page: its blocks in order, one per line; empty if no region scores above zero."""
-    parts = list(read_page(page or ""))
-    if not any(kind in ("article", "main") for kind, text, _ in parts if not text):
-        # Where an article is named, text outside all elements is never part of it; that says nothing about other pages.
-        weights = {**weights, "body": UNKNOWN_WORD_SCORE}
+def best_region(scores: Sequence[float]) -> tuple[int, int]:
+    """Start and end of the contiguous region with the highest sum; empty if none is above zero."""
     best, region, score, start = 0.0, (0, 0), 0.0, 0
-    for i, (kind, text, _) in enumerate(parts):
+    for i, own in enumerate(scores):
         if score <= 0:
             score, start = 0.0, i
-        score += weights.get(kind, UNKNOWN_WORD_SCORE) * len(text.split()) if text else TAG_SCORE
+        score += own
         if score > best:
             best, region = score, (start, i + 1)
+    return region
+
+
+def extract(page: str | None, weights: Mapping[str, float]) -> str:
+    """The main text of one page: its blocks in order, one per line; empty if no region scores above zero."""
+    parts = list(read_page(page or "", weights))
+    named = any(tag in ARTICLES for _, _, tag in parts)
+
+    def score(place: Place, text: str) -> float:
+        if not text:
+            return TAG_SCORE
+        if place.other:
+            worth = 0.0 if place.article else OTHER_SCORE  # an article goes on after an advert inside it
+        else:
+            worth = ARTICLE_SCORE if place.article else OUTSIDE_SCORE if named else TEXT_SCORE
+        return worth * len(text.split())
+
+    first, last = best_region([score(place, text) for place, text, _ in parts])
     blocks, line = [], []
-    for kind, text, is_block in parts[region[0]:region[1]]:
+    for place, text, tag in parts[first:last]:
         if text:
-            if weights.get(kind, UNKNOWN_WORD_SCORE) > 0:
+            if not place.other:
                 line.append(text)
-        elif is_block:
+        elif tag.removeprefix("/") not in INLINE:
             blocks.append(line)
             line = []
-        elif kind == "br":
+        elif tag == "br":
             line.append(" ")
     blocks = (" ".join(html.unescape("".join(b)).split()) for b in [*blocks, line] if b)
     return "\n".join(b for b in blocks if b)
@@ -161,8 +189,9 @@ def labelled_pages(pages: DataFrame, most: int = TRAINING_PAGES) -> list[str]:
 def extract_pages(pages: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
     """``page_id, url, text, n_chars`` of every page, from its whole html.
 
-    Null and empty html give an empty text. Without ``weights`` they are learned
-    from the labelled pages among ``pages``.
+    Null and empty html give an empty text; repeated rows get one result each, an
+    empty table none. Pages of any length are read whole, in time proportional to
+    it. Without ``weights`` they are learned from the labelled pages among ``pages``.
     """
     weights = dict(weights or learn_weights(labelled_pages(pages)))
 

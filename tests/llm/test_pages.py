@@ -1,4 +1,6 @@
 import hashlib
+import random
+import time
 
 from orderstar.llm import main_text, url_filter, warc
 
@@ -41,6 +43,47 @@ def test_text_without_an_article_is_kept_whatever_stands_around_articles_elsewhe
             assert main_text.extract(f"<body>\n{page}\n</body>", weights) == "Plain text."
 
 
+def test_names_of_several_words():
+    weights = main_text.learn_weights([ARTICLE] * 9)
+    for name in ("comment-list", "user-comments", "reader-comments", "ad-slot", "main-nav", "sidebar widget", "site-header", "cookie-notice"):
+        page = f"<body><div class='{name}'>Other matter.</div><article><p>Body text.</p><div id='{name}'>Other matter.</div></article>"
+        kept = name == "site-header"  # a header inside an article is part of it
+        assert main_text.extract(page, weights) == "Body text." + "\nOther matter." * kept
+        assert main_text.extract(f"<div><p>Plain text here.</p><div class='{name}'>Other.</div></div>", weights) == "Plain text here."
+    for name in ("content-sidebar-wrap", "has-sidebar", "social-science", "post-content", "anything"):
+        assert main_text.extract(f"<body><div class='{name}'><p>Plain text.</p></div>", weights) == "Plain text."
+
+
+def test_unclosed_paragraphs_and_items_end_at_the_next():
+    page = "<p class=ad>Buy.<p>Plain text.<ul><li class=ad>Buy.<li>An item.</ul><p class=ad>Buy.<div>The end.</div>"
+    assert main_text.extract(page, {}) == "Plain text.\nAn item.\nThe end."
+
+
+def test_labelled_pages_move_weights():
+    page = "<article><p>word word</p></article><div class=zone>{}</div>".format("other words " * 40)
+    weights = main_text.learn_weights([page] * 9)
+    assert weights["zone"] < 0 and main_text.extract("<p>Plain text.</p><div class=zone>More.</div>", weights) == "Plain text."
+    assert "zone" not in main_text.learn_weights([])
+
+
+def test_best_region_equals_all_regions():
+    rng = random.Random(5)
+    for _ in range(300):
+        scores = [rng.randint(-5, 5) for _ in range(rng.randrange(30))]
+        first, last = main_text.best_region(scores)
+        most = max([0, *(sum(scores[i:j]) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1))])
+        assert sum(scores[first:last]) == most
+
+
+def test_broken_pages_take_linear_time():
+    started = time.process_time()
+    for page in ("<div>" * 200_000, "a <b " * 200_000, "<p class='x" * 90_000, "</div><i>" * 100_000, "<div>" * 50_000 + "</p>" * 50_000,
+                 "<!--" * 200_000, "<script>" * 100_000, "<a '\"" * 100_000 + ">"):
+        main_text.extract(page, {})
+    assert time.process_time() - started < 60
+    assert main_text.extract("<p>3 < 4", {}) == "3 < 4" and main_text.extract("<p>x</p><script>if (a > b) y", {}) == "x"
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "line\r\n\r\nmore é " * 20
     rows = [(1, "http://a.example/x?y#z", long), (2, None, long), (3, "http://b.example", long + "\r\n"), (4, "u v", None),
