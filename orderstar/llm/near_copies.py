@@ -201,7 +201,7 @@ def spanning_links(ids: np.ndarray, tokens: list[np.ndarray], side: np.ndarray,
     for first in range(0, len(rows[0]), MATRIX_ROWS):
         block = rows[0][first:first + MATRIX_ROWS]
         common = _common_tokens(block, columns, owner, packed, len(ids))
-        similar = common * (100 + percent) >= percent * (sizes[block][:, None] + sizes[columns][None, :])
+        similar = common.astype(np.int64) * (100 + percent) >= percent * (sizes[block][:, None] + sizes[columns][None, :])
         # Both sides take the smallest name in reach until nothing changes; columns keep theirs for the next block.
         left, right = _smallest_names(similar, ids[block], lowest)
         for old, new in ((ids[block], left), (lowest, right)):

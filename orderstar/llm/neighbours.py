@@ -87,6 +87,8 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
         length = np.sqrt(np.einsum("i,i->", query, query))
         rows = index.candidates(query / length)
         rows = rows[ids[rows] != query_id]
+        if len(rows) < nearest:  # too few in the probed buckets: look at the whole block
+            rows = np.flatnonzero(ids != query_id)
         scores = np.einsum("ij,j->i", vectors[rows], query) / (lengths[rows] * length)
         if len(rows) > nearest:
             keep = scores >= np.partition(scores, -nearest)[-nearest]
@@ -125,7 +127,8 @@ def find_nearest(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST)
 
     Both inputs have ``vec_id`` and ``embedding``. Vectors that are null, all
     zero, or hold a null, infinite or undefined component take no part; vectors
-    of different lengths never meet.
+    of different lengths never meet. A query gets all others if there are fewer
+    than ``nearest``; one that is given twice has one answer. An empty table gives no rows.
     """
     usable = lambda df: df.select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding")).filter(
@@ -150,7 +153,7 @@ def find_nearest(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST)
 
     # A given set of queries meets all rows block by block; no pairs of single rows are formed.
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = _blocks(usable(vectors), "").crossJoin(_blocks(usable(queries), "q_")).filter("width = q_width")
+    pairs = _blocks(usable(vectors), "").crossJoin(_blocks(usable(queries).dropDuplicates(["vec_id"]), "q_")).filter("width = q_width")
     # Comparing two blocks takes far longer than moving them.
     found = pairs.repartition(tasks).mapInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

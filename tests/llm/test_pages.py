@@ -55,7 +55,7 @@ def test_names_of_several_words():
 
 
 def test_unclosed_paragraphs_and_items_end_at_the_next():
-    page = "<p class=ad>Buy.<p>Plain text.<ul><li class=ad>Buy.<li>An item.</ul><p class=ad>Buy.<div>The end.</div>"
+    page = "<article><p class=ad>Buy.<p>Plain text.<ul><li class=ad>Buy.<li>An item.</ul><p class=ad>Buy.<div>The end.</div></article>"
     assert main_text.extract(page, {}) == "Plain text.\nAn item.\nThe end."
 
 

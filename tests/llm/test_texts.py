@@ -77,6 +77,14 @@ def test_toxicity_on_held_out_documents(spark):
     assert all(0 <= r.score < toxicity.THRESHOLD for r in toxicity.score_documents(docs, unlabelled).collect())
 
 
+def test_few_vectors_are_all_found(spark):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(1).normal(size=(6, 48)))]
+    few = spark.createDataFrame(rows + [(7, [1.0, 2.0])], "vec_id long, embedding array<double>")
+    found = neighbours.find_nearest(few, few.unionByName(few)).collect()
+    assert sorted((r.query_id, r.vec_id) for r in found) == [(q, v) for q in range(6) for v in range(6) if q != v]
+    assert sorted(r.rank for r in found if r.query_id == 3) == [1, 2, 3, 4, 5]
+
+
 def test_neighbours_recall_against_all_pairs(spark):
     rng = np.random.default_rng(9)
     vectors = rng.normal(size=(3000, 32))
