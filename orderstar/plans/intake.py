@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.operators import intake
-from orderstar.operators.current import current_records, dedup_keep_last as keep_last
+from orderstar.operators.current import current_records, dedup_keep_last as keep_last, latest_per_key
 from orderstar.plans.model import StarModel
 from orderstar.plans.warehouse import Warehouse
 from orderstar.session import ensure_session, fresh_dir
@@ -90,7 +90,16 @@ def incremental_inclusive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw tables after applying every load: last valid record per GID, as written."""
+    """The raw tables after applying every load in turn: last valid record per GID.
+
+    Each load's last valid record per GID is written once, and the loads are
+    committed one by one: readers see a load with all its entities or not at all.
+    """
     wh = Warehouse(ensure_session(spark), fresh_dir(spark, "raw-upsert"))
-    wh.write_raw(current_records(StarModel(spark, folder).validated))
-    return wh.raw_records().select("entity", F.col("gid").alias("shopify_gid"), "payload", "load_id", "extracted_at")
+    judged = StarModel(spark, folder).validated
+    kept = latest_per_key(judged, ["entity", "load_id", "gid"], ["valid", "record_no"], ["extracted_at", "updated_at", "payload"])
+    version, load_ids = wh.stage_raw(kept.filter("valid"))
+    for load_id in load_ids:
+        wh.commit_raw(version, [load_id])
+    current = latest_per_key(wh.raw_records(), ["entity", "gid"], ["load_id", "record_no"], ["extracted_at", "payload"])
+    return current.select("entity", F.col("gid").alias("shopify_gid"), "payload", "load_id", "extracted_at")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderstar.plans.webhooks import DEFAULT_SECRET
 from orderstar.session import ensure_session, fresh_dir
 from orderstar.sources.deliveries import DELIVERY_TABLE
+from orderstar.streaming import first_deliveries
 from orderstar.streaming import webhook_stream as W
 
 
@@ -43,3 +44,10 @@ def webhook_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_delivery_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries per received hour, topic and outcome, from the stream's outcome rows."""
     return W.hourly_outcomes(ingest(spark, folder))
+
+
+def dedup_deliveries(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SECRET) -> DataFrame:
+    """Authorized deliveries that are not redeliveries of an event id seen before, by a stream with keyed state."""
+    root = fresh_dir(ensure_session(spark), "first-deliveries")
+    first_deliveries.follow(spark, _source(folder), root, secret, file_glob=GLOB)
+    return first_deliveries.first_deliveries(spark, root)

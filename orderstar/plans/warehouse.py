@@ -2,7 +2,8 @@
 
 Layout under the warehouse root::
 
-    raw/records/entity=<e>/load_id=<n>/   deduplicated valid records of one load
+    raw/records/version=<v>/load_id=<n>/entity=<e>/   deduplicated valid records of one load
+    control/raw_commits/                  which version of each load counts
     raw/rejects/load_id=<n>/              dead-letter rows of one load
     raw/erp_costs/<version>/              ERP cost table, a new version by each sync
     webhooks/                             tables of the webhook ingestion stream
@@ -12,10 +13,10 @@ Layout under the warehouse root::
     control/watermarks/                   bookmark rows, which count once their run succeeded
     control/erp_costs/                    versions of the ERP cost table, the newest is current
 
-Each load writes only its own partitions (dynamic partition overwrite), so a
-retried load replaces exactly what it wrote before and nothing else; only its
-rejects are added again. Raw rows
-are never deleted. A build counts only once its run's audit row says SUCCESS:
+The raw records of a load count, for all entities at once, when its commit is
+written: a load that stops half-way leaves readers the old state, and a repeated
+one replaces exactly what it wrote before; only its rejects are added again. Raw
+rows are never deleted. A build counts only once its run's audit row says SUCCESS:
 ``published`` reads the newest such build. Every run writes a build of its own,
 so repeating a load never touches what readers see.
 """
@@ -36,7 +37,9 @@ AUDIT_SCHEMA = ("load_id bigint, event string, status string, at timestamp, rows
 WATERMARK_SCHEMA = "entity string, last_updated_at timestamp, load_id bigint, at timestamp"
 RAW_SCHEMA = ("gid string, record_no bigint, extracted_at timestamp, updated_at timestamp, "
               "payload string, entity string, load_id bigint")
+RAW_COLUMNS = [column.split()[0] for column in RAW_SCHEMA.split(", ")]
 WEBHOOK_ORDER_SCHEMA = "order_gid string, seq bigint, received_at timestamp, payload string, load_id bigint"
+COMMIT_SCHEMA = "number bigint, load_id bigint, version string"
 VERSION_SCHEMA = "version string, at timestamp"
 REJECT_SCHEMA = "reject_id bigint, entity string, payload string, reason string, load_id bigint"
 
@@ -60,17 +63,34 @@ class Warehouse:
                 return self.spark.createDataFrame([], schema)
             raise
 
-    def _write_partitions(self, df: DataFrame, rel: str, partition_by: list[str]) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(self.path(rel)))
-
     # raw layer
     def raw_records(self) -> DataFrame:
-        return self._read("raw/records", RAW_SCHEMA)
+        """The records of all committed loads, each by its newest commit."""
+        commits = self._read("control/raw_commits", COMMIT_SCHEMA).groupBy("load_id").agg(F.max_by("version", "number").alias("version"))
+        paths = [self.path("raw/records", f"version={r.version}", f"load_id={r.load_id}") for r in commits.collect()]
+        if not paths:
+            return self.spark.createDataFrame([], RAW_SCHEMA)
+        return (self.spark.read.schema(f"{RAW_SCHEMA}, version string").option("basePath", self.path("raw/records")).parquet(*paths)
+                .drop("version"))
+
+    def stage_raw(self, records: DataFrame) -> tuple[str, list[int]]:
+        """Write records that no reader sees yet: their version, and the loads they belong to."""
+        version = uuid.uuid4().hex
+        path = self.path("raw/records", f"version={version}")
+        records.select(*RAW_COLUMNS).write.partitionBy("load_id", "entity").parquet(path)
+        loads = self.spark.read.schema(RAW_SCHEMA).parquet(path).select("load_id").distinct().orderBy("load_id")
+        return version, [r.load_id for r in loads.collect()]
+
+    def commit_raw(self, version: str, loads: list[int]) -> None:
+        """Make staged loads count, all of them with one file."""
+        last = self._read("control/raw_commits", COMMIT_SCHEMA).agg(F.max("number")).first()[0] or 0
+        rows = [(last + 1, load_id, version) for load_id in loads]
+        if rows:
+            self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("control/raw_commits"))
 
     def write_raw(self, records: DataFrame) -> None:
-        self._write_partitions(records.select(*[c.split()[0] for c in RAW_SCHEMA.split(", ")]),
-                               "raw/records", ["entity", "load_id"])
+        """Write and commit the records of one or more loads."""
+        self.commit_raw(*self.stage_raw(records))
 
     def rejects(self) -> DataFrame:
         return self._read("raw/rejects", REJECT_SCHEMA)

@@ -37,13 +37,6 @@ def delivery_outcomes(spark: SparkSession, folder: str, secret: bytes = DEFAULT_
     return outcomes(spark, folder, secret).select("seq", "event_id", "outcome")
 
 
-def dedup_deliveries(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SECRET) -> DataFrame:
-    """Authorized deliveries that are not redeliveries of a seen event id."""
-    o = outcomes(spark, folder, secret)
-    return o.filter(F.col("outcome").isin("parse_reject", "validation_reject", "processed")).select(
-        "seq", "event_id")
-
-
 def parse_rejects(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SECRET) -> DataFrame:
     """Authorized new deliveries whose body is not an order-shaped JSON object, as written."""
     return written_table(spark, "parse_rejects", webhooks.parse_rejects(outcomes(spark, folder, secret)))

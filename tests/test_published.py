@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from orderstar.operators import intake
 from orderstar.plans import loads
-from orderstar.plans.warehouse import WEBHOOK_ORDER_SCHEMA, Warehouse
+from orderstar.plans.warehouse import RAW_SCHEMA, WEBHOOK_ORDER_SCHEMA, Warehouse
 from orderstar.session import fresh_dir
 from tests.fixtures import FEED, feed_rows, money, order_records, shop_feed
 
@@ -39,6 +39,22 @@ def test_successful_build_is_published_with_webhook_orders(spark):
     assert loads.current_bookmarks(wh) == marks
 
 
+def test_a_load_counts_with_all_entities_or_not_at_all(spark):
+    wh = Warehouse(spark, fresh_dir(spark, "commits"))
+    rows = lambda load, *payloads: spark.createDataFrame(
+        [("g1", n, None, None, payload, entity, load) for n, (entity, payload) in enumerate(payloads)], RAW_SCHEMA)
+    seen = lambda: sorted((r.load_id, r.entity, r.payload) for r in wh.raw_records().collect())
+    assert seen() == []
+    wh.write_raw(rows(1, ("orders", "old"), ("products", "old")))
+    before = seen()
+    wh.stage_raw(rows(2, ("orders", "new")))  # stopped before its products were written
+    assert seen() == before == [(1, "orders", "old"), (1, "products", "old")]
+    wh.write_raw(rows(2, ("orders", "new"), ("products", "new")))
+    assert seen() == [*before, (2, "orders", "new"), (2, "products", "new")]
+    wh.write_raw(rows(2, ("orders", "again")))  # a repeated load replaces what it wrote
+    assert seen() == [*before, (2, "orders", "again")]
+
+
 def test_repeated_load_adds_its_rejects_under_new_ids(spark):
     wh = Warehouse(spark, fresh_dir(spark, "rejects"))
     bad = spark.createDataFrame([("orders", n, "{}", "$.id", 4) for n in (1, 2, 3)],

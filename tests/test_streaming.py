@@ -1,4 +1,6 @@
+import base64
 import datetime as dt
+import hmac
 import os
 import tempfile
 
@@ -6,8 +8,10 @@ from pyspark.sql import functions as F
 
 from orderstar.operators import webhooks
 from orderstar.operators.current import latest_per_key
+from orderstar.plans import streams
 from orderstar.plans.webhooks import DEFAULT_SECRET
 from orderstar.sources.deliveries import DELIVERY_SCHEMA, read_deliveries
+from orderstar.streaming import first_deliveries
 from orderstar.streaming import webhook_stream as W
 
 
@@ -62,3 +66,30 @@ def test_forged_deliveries_leave_only_a_count(spark):
     W.process_batch(sink, forged, 0, b"key")
     assert [sink.read(name).count() for name in ("outcomes", "raw_orders", "rejects", "ledger")] == [0, 0, 0, 0]
     assert [(r["outcome"], r["deliveries"]) for r in W.hourly_outcomes(sink).collect()] == [("unauthorized", 1)]
+
+
+def test_seen_ids_are_skipped_after_restarts(spark):
+    """Made-up deliveries in five files: one id returns in a later file and after two restarts, the empty one always counts."""
+    key, body = b"made-up key", b"{}"
+    signature = base64.b64encode(hmac.new(key, body, "sha256").digest()).decode()
+    source, root = (tempfile.mkdtemp(prefix="run-") for _ in range(2))
+    at = dt.datetime(2026, 5, 1)
+    files = [[(2, "a", signature), (1, "a", signature), (3, None, signature)], [(4, "b", "forged"), (5, "", signature)],
+             [(6, "a", signature), (7, "b", signature)], [(8, "a", signature), (9, "", signature)], [(10, "b", signature)]]
+    want = {(1, "a"), (3, ""), (5, ""), (7, "b"), (9, "")}
+    for number, rows in enumerate(files):
+        table = spark.createDataFrame([(seq, at, bytearray(body), signed, event, "orders/create") for seq, event, signed in rows], DELIVERY_SCHEMA)
+        table.coalesce(1).write.mode("append").parquet(source)
+        if number % 2 == 0:  # a start, and restarts that find one or two new files
+            first_deliveries.follow(spark, source, root, key, max_files_per_trigger=1)
+            found = [tuple(r) for r in first_deliveries.first_deliveries(spark, root).collect()]
+            last = max(seq for seq, _, _ in rows)
+            assert sorted(found) == sorted((seq, event) for seq, event in want if seq <= last)
+
+
+def test_landed_deliveries_give_the_batch_answer(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    out = webhooks.handled(webhooks.delivery_outcomes(read_deliveries(spark, folder), DEFAULT_SECRET)).select("seq", "event_id")
+    assert sorted(streams.dedup_deliveries(spark, folder).collect()) == sorted(out.collect())
+    landed = streams.delivery_stream(spark, folder)
+    assert landed.exceptAll(read_deliveries(spark, folder)).count() == 0 and landed.count() == read_deliveries(spark, folder).count()
