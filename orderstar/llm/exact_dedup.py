@@ -15,10 +15,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderstar.llm.large_groups import join_groups, without_groups
 from orderstar.session import fresh_dir
 from orderstar.sources.tables import read_table
 
 ARRIVALS = "doc_id bigint, digest binary, file string"
+MEMBERS = "digest binary, doc_id bigint, text string, keep_file string, copies bigint, row bigint"
+ROWS_PER_PART = 500
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -61,11 +64,12 @@ def stream_classes(spark: SparkSession, arrivals: str, root: str, max_files: int
 
 
 def _repeated(docs: DataFrame, digest: Callable[[Column], Column], root: str, max_files: int | None = None) -> DataFrame:
-    """The digests that several rows have, with the file of the one that stays; what arrived is left under ``root``."""
+    """The digests that several rows have, how many, and the file of the one that stays; what arrived is left under ``root``."""
     (docs.select(F.col("doc_id").cast("long"), digest(F.col("text")).alias("digest"), F.input_file_name().alias("file"),
                  F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")).write.parquet(f"{root}/arrivals"))
     classes = stream_classes(docs.sparkSession, f"{root}/arrivals", root, max_files)
-    return classes.filter("copies > 1").select("digest", F.col("keeper.file").alias("keep_file"))
+    classes.filter("copies > 1").select("digest", "copies", F.col("keeper.file").alias("keep_file")).write.parquet(f"{root}/repeated")
+    return docs.sparkSession.read.schema("digest binary, copies bigint, keep_file string").parquet(f"{root}/repeated")
 
 
 def find_copies(docs: DataFrame, digest=text_digest, max_files: int | None = None) -> DataFrame:
@@ -80,14 +84,17 @@ def find_copies(docs: DataFrame, digest=text_digest, max_files: int | None = Non
     text = F.coalesce("text", F.lit(""))
     hashed = docs.select(F.col("doc_id").cast("long"), digest(F.col("text")).alias("digest"), text.alias("text"))
     hit = _repeated(docs, digest, root, max_files)
-    hashed.join(hit, "digest").withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{root}/members")
-    members = spark.read.schema("digest binary, doc_id bigint, text string, keep_file string, row bigint").parquet(f"{root}/members")
-    equal = members.groupBy("digest", "text").agg(F.max(F.struct("doc_id", "row")).alias("keeper"), F.count("*").alias("group_size"))
-    judged = (members.join(equal, ["digest", "text"])
+    met = join_groups(hashed, hit, "digest", "copies").withColumn("row", F.monotonically_increasing_id())
+    met.select(*[c.split()[0] for c in MEMBERS.split(", ")]).write.parquet(f"{root}/members")
+    # The rows of a digest are dealt to more tasks the more there are.
+    members = spark.read.schema(MEMBERS).parquet(f"{root}/members").withColumn("parts", F.ceil(F.col("copies") / ROWS_PER_PART))
+    equal = members.groupBy("digest", "text", "parts").agg(F.max(F.struct("doc_id", "row")).alias("keeper"), F.count("*").alias("group_size"))
+    equal = equal.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+    judged = (members.withColumn("part", F.pmod(F.xxhash64("row"), "parts")).join(equal, ["digest", "text", "part"])
               .select("doc_id", F.col("keeper.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("keeper.row")).alias("kept"),
                       F.sha2("text", 256).alias("text_sha256"), "keep_file"))
     arrived = spark.read.schema(f"{ARRIVALS}, text_sha256 string").parquet(f"{root}/arrivals")
-    single = (arrived.join(hit, "digest", "left_anti")
+    single = (without_groups(arrived, hit, "digest", "copies")
               .select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
                       F.lit(True).alias("kept"), "text_sha256", F.col("file").alias("keep_file")))
     return single.unionByName(judged)
@@ -98,11 +105,11 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
     Whole rows are chosen, so ``doc_id`` may be null or repeated.
     """
-    hit = _repeated(docs, text_digest, fresh_dir(docs.sparkSession, "exact-dedup")).select("digest")
+    hit = _repeated(docs, text_digest, fresh_dir(docs.sparkSession, "exact-dedup")).select("digest", "copies")
     rows = docs.select(text_digest(F.col("text")).alias("digest"), F.struct(*docs.columns).alias("row"))
-    chosen = (rows.join(hit, "digest").groupBy("digest", F.coalesce("row.text", F.lit("")).alias("text"))
+    chosen = (join_groups(rows, hit, "digest", "copies").groupBy("digest", F.coalesce("row.text", F.lit("")).alias("text"))
               .agg(F.max_by("row", F.struct("row.doc_id")).alias("row")))
-    return rows.join(hit, "digest", "left_anti").select("row.*").unionByName(chosen.select("row.*"))
+    return without_groups(rows, hit, "digest", "copies").select("row.*").unionByName(chosen.select("row.*"))
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

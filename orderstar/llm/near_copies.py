@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from orderstar.llm.arrays import SpanHasher, mix64, text_chunks
 from orderstar.llm.components import smallest_reachable
+from orderstar.llm.large_groups import join_groups
 from orderstar.llm.row_keys import ROW, keyed_rows
 from orderstar.session import fresh_dir
 from orderstar.sources.tables import read_table
@@ -285,10 +286,11 @@ def similarity_classes(docs: DataFrame, words: int = WORDS, percent: int = PERCE
     groups = spark.read.schema("doc_id bigint, part bigint, rare array<bigint>").parquet(f"{root}/groups")
     reached = smallest_reachable(_links(whole, groups, percent))
     worded = sets.filter("n_shingles > 0").select("doc_id", "n_shingles", "digest")
-    same = (worded.groupBy("digest").agg(F.min("doc_id").alias("node")).join(reached, "node", "left")
-            .select("digest", F.coalesce("component", "node").alias("component_id")))
+    (worded.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")).join(reached, "node", "left")
+     .select("digest", "copies", F.coalesce("component", "node").alias("component_id")).write.parquet(f"{root}/classes"))
+    same = spark.read.schema("digest binary, copies bigint, component_id bigint").parquet(f"{root}/classes")
     wordless = sets.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return worded.join(same, "digest").select("doc_id", "n_shingles", "component_id").unionByName(wordless)
+    return join_groups(worded, same, "digest", "copies").select("doc_id", "n_shingles", "component_id").unionByName(wordless)
 
 
 def drop_near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import types as T
 
 from orderstar.session import fresh_dir
 
-ROW = "_row"
+ROW = "_row_of_this_run"
 
 
 def keyed_rows(rows: DataFrame) -> DataFrame:
-    """The rows with ``_row``, which is unique and never null.
+    """The rows with a key of their own, which is unique and never null.
 
     They are written to the shared folder, so that a row has the same key whenever it is read.
     """

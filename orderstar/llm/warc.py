@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderstar.llm.large_groups import join_groups
 from orderstar.llm.row_keys import ROW, keyed_rows
 from orderstar.session import fresh_dir
 from orderstar.sources.tables import read_table
@@ -61,8 +62,11 @@ def archive_records(pages: DataFrame, captured_at: str = UNDATED) -> DataFrame:
     pages = pages.withColumns({"size": F.octet_length("html"), "digest": F.sha2("html", 256)})
     first = F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", ROW))
     repeated = (pages.filter(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest").agg(first.alias("first"), F.count("*").alias("n"))
-                .filter("n > 1").select("digest", F.col("first.page_id").alias("first_id"), F.col(f"first.{ROW}").alias("first_row")))
-    pages = pages.join(repeated, "digest", "left")
+                .filter("n > 1").select("digest", F.col("first.page_id").alias("first_id"), F.col(f"first.{ROW}").alias("first_row"), "n"))
+    groups = fresh_dir(pages.sparkSession, "repeated-payloads")
+    repeated.write.parquet(groups)
+    repeated = pages.sparkSession.read.schema(repeated.schema).parquet(groups)
+    pages = join_groups(pages, repeated, "digest", "n", "left")
     revisits = F.col("first_row") != F.col(ROW)
     uri = F.regexp_replace("url", r"\s", "%20")
     date = ("WARC-Date", F.lit(captured_at))

@@ -5,7 +5,7 @@ import tracemalloc
 import numpy as np
 from pyspark.sql import functions as F
 
-from orderstar.llm import components, exact_dedup, near_copies
+from orderstar.llm import components, exact_dedup, large_groups, near_copies
 from tests.llm.rows import corpus, table, words
 
 
@@ -116,3 +116,15 @@ def test_components_reach_over_chains_and_stars(spark):
     found = {r.node: r.component for r in components.smallest_reachable(spark.createDataFrame(links, "a long, b long")).collect()}
     expected = {i: 10 for i in range(11, 41)} | {i: 100 for i in range(101, 150)} | {41: 5}
     assert found == expected
+
+
+def test_large_groups_meet_their_rows(spark):
+    rows = spark.createDataFrame([("hot" if i % 3 else f"k{i % 40}", i) for i in range(3000)], "k string, i long")
+    groups = rows.filter("k != 'k0'").groupBy("k").agg(F.count("*").alias("n"))
+    for share in (1000, 2):  # all groups are large, then one
+        large_groups.LARGE_SHARE = share
+        for how in ("inner", "left"):
+            found = large_groups.join_groups(rows, groups, "k", "n", how)
+            assert sorted(found.collect(), key=str) == sorted(rows.join(groups, "k", how).collect(), key=str)
+        assert large_groups.without_groups(rows, groups, "k", "n").count() == rows.filter("k = 'k0'").count() > 0
+    large_groups.LARGE_SHARE = 1000
