@@ -10,7 +10,7 @@ from orderstar.functions.signatures import hmac_sha256_base64, signature_matches
 from orderstar.operators import webhooks
 from orderstar.sources.deliveries import DELIVERY_SCHEMA, with_headers_filled
 
-SECRET = b"test-secret"  # made up for the tests
+SECRET = b"a key for shelves and lamps"  # made up for the tests
 
 
 def _sign(body: bytes, secret: bytes = SECRET) -> str:
@@ -41,7 +41,7 @@ def _body(n, **over):
     rec = {"id": 5000000000000000000 + n, "name": f"#{n}", "created_at": "2026-06-01T10:00:00Z",
            "processed_at": "2026-06-01T10:00:00Z", "updated_at": "2026-06-01T10:00:00Z", "currency": "EUR",
            "total_price": "10.00", "subtotal_price": "10.00", "customer": {"id": 7},
-           "line_items": [{"id": 11, "title": "Mug", "quantity": 1, "sku": "S", "price": "10.00", "product_id": 0}]}
+           "line_items": [{"id": 11, "title": "Tea Towel", "quantity": 1, "sku": "TOWEL-3", "price": "10.00", "product_id": 0}]}
     rec.update(over)
     return json.dumps(rec).encode()
 
@@ -93,7 +93,7 @@ def test_normalized_gids(spark):
 
 
 def test_line_item_values_keep_their_text(spark):
-    body = _body(11, line_items=[{"id": 1, "title": "Mug", "quantity": 2, "sku": None, "price": 12.5,
+    body = _body(11, line_items=[{"id": 1, "title": "Tea Towel", "quantity": 2, "sku": None, "price": 12.5,
                                   "product_id": 3}])
     out = webhooks.delivery_outcomes(_deliveries(spark, [(body, _sign(body), "p")]), SECRET).first()
     node = out["line_nodes"][0]
