@@ -9,25 +9,15 @@ from pyspark.sql import functions as F
 LARGE_SHARE = 1000
 
 
-def _by_size(groups: DataFrame, size: str) -> tuple[DataFrame, DataFrame]:
-    total = groups.agg(F.sum(size)).first()[0] or 0
-    large = F.col(size) * LARGE_SHARE >= total
-    return groups.filter(large), groups.filter(~large)
-
-
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, how: str = "inner") -> DataFrame:
     """``rows`` with the columns of their group; ``groups`` has one row per ``key``, with its number of rows in ``size``.
 
     Large groups are sent to all tasks, so that their rows stay where they are;
     only the others are shuffled. ``groups`` is read several times: pass a written table.
     """
-    large, small = _by_size(groups, size)
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    is_large = F.col(size) * LARGE_SHARE >= total
+    large, small = groups.filter(is_large), groups.filter(~is_large)
     met = rows.join(F.broadcast(large), key)
     others = rows.join(F.broadcast(large.select(key)), key, "left_anti").join(small, key, how)
     return met.unionByName(others)
-
-
-def without_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
-    """The rows that belong to none of the groups, found in the same way."""
-    large, small = _by_size(groups.select(key, size), size)
-    return rows.join(F.broadcast(large), key, "left_anti").join(small, key, "left_anti")

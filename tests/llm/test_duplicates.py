@@ -126,5 +126,4 @@ def test_large_groups_meet_their_rows(spark):
         for how in ("inner", "left"):
             found = large_groups.join_groups(rows, groups, "k", "n", how)
             assert sorted(found.collect(), key=str) == sorted(rows.join(groups, "k", how).collect(), key=str)
-        assert large_groups.without_groups(rows, groups, "k", "n").count() == rows.filter("k = 'k0'").count() > 0
     large_groups.LARGE_SHARE = 1000
