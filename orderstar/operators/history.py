@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.calendar import year_month
 from orderstar.functions.timestamps import utc_date
+from orderstar.operators import staging
 from orderstar.operators.current import latest_per_key
 from orderstar.schemas import SUM_TYPE
 
@@ -55,6 +56,22 @@ def revenue_restatements(versions: DataFrame, loads: DataFrame) -> DataFrame:
         F.when(changed, F.col("amount")).otherwise(0).cast(SUM_TYPE).alias("change"))
 
 
+def order_line_changes(versions: DataFrame) -> DataFrame:
+    """By load, each distinct order line whose number of copies changed, and by how much.
+
+    ``versions`` are the records of ``load_versions``. A version's lines come with
+    its load and go when the order's next version lands, so no state is built
+    in full, and lines that stay the same cancel out.
+    """
+    next_version = F.lead("load_id").over(Window.partitionBy("gid").orderBy("load_id"))
+    lines = staging.stg_order_items(versions.withColumn("replaced_in", next_version), "load_id", "replaced_in")
+    line = [c for c in lines.columns if c not in ("load_id", "replaced_in")]
+    steps = F.array(F.struct("load_id", F.lit(1).alias("copies")), F.struct(F.col("replaced_in").alias("load_id"), F.lit(-1).alias("copies")))
+    changes = lines.select(*line, F.explode(steps).alias("c")).filter(F.col("c.load_id").isNotNull())
+    return (changes.groupBy("c.load_id", *line).agg(F.sum("c.copies").alias("copies"))
+            .filter(F.col("copies") != 0))
+
+
 def reject_resolution(judged: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) -> DataFrame:
     """What became of each rejected line: ``replaced``, ``outdated``, ``missing`` or ``unknown``.
 

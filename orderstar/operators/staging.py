@@ -39,20 +39,20 @@ def stg_orders(current: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def stg_order_items(current: DataFrame) -> DataFrame:
+def stg_order_items(current: DataFrame, *carried: str) -> DataFrame:
     """One typed row per line item of a current order (a lateral unnest).
 
     Orders whose ``lineItems`` or ``edges`` is absent, null or empty give no rows;
     the unnest is a narrow ``explode``, not a shuffle.
     """
-    return sold_lines(current).drop("processed_at")
+    return sold_lines(current, *carried).drop("processed_at")
 
 
-def sold_lines(current: DataFrame) -> DataFrame:
-    """Staged line items with the time of their order, read from the same record."""
-    r = _records(current, "orders", ORDER_RECORD)
+def sold_lines(current: DataFrame, *carried: str) -> DataFrame:
+    """Staged line items with the time of their order, read from the same record, and its ``carried`` columns."""
+    r = _records(current, "orders", ORDER_RECORD, *carried)
     lines = r.select(F.col("r.id").alias("order_gid"), F.col("r.processedAt").alias("processed"),
-                     F.explode("r.lineItems.edges").alias("e"))
+                     F.explode("r.lineItems.edges").alias("e"), *carried)
     n = F.col("e.node")
     return lines.select(
         "order_gid",
@@ -62,7 +62,7 @@ def sold_lines(current: DataFrame) -> DataFrame:
         n["sku"].alias("sku"),
         n["product"]["id"].alias("product_gid"),
         n["originalUnitPriceSet"]["shopMoney"]["amount"].cast(MONEY_TYPE).alias("unit_price"),
-        iso_instant(F.col("processed")).alias("processed_at"),
+        iso_instant(F.col("processed")).alias("processed_at"), *carried,
     )
 
 

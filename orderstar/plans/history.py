@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.operators import history, staging
+from orderstar.operators import history, payloads, staging
 from orderstar.operators.current import current_records, latest_per_key
 from orderstar.plans import jobs
 from orderstar.plans.model import StarModel
@@ -26,6 +26,25 @@ def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return history.revenue_restatements(orders, model.feed("orders"))
 
 
+def write_line_changes(changes: DataFrame, path: str) -> None:
+    """Write each load's changes as a batch of its own; a repeated run replaces the batches it wrote."""
+    (changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(path))
+
+
+def order_line_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each load added to, changed in or removed from the sold order lines, for copies kept elsewhere."""
+    changes = history.order_line_changes(history.load_versions(StarModel(spark, folder).judged("orders")))
+    path = f"{fresh_dir(spark, 'line-changes')}/order_lines"
+    write_line_changes(changes, path)
+    return spark.read.schema(changes.schema).parquet(path).select(*changes.columns)
+
+
+def payload_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields the records of each load carry, and of which type, to notice when the shop's API changes."""
+    counts = payloads.field_counts(StarModel(spark, folder).feeds)
+    return payloads.payload_drift(written_table(spark, "field_counts", counts))
+
+
 def reject_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a valid copy of each rejected line arrived later, to see which rejects still need work."""
     judged = StarModel(spark, folder).validated.select("entity", "gid", "load_id", "record_no", "reason_path", "valid")

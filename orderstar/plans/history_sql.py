@@ -70,3 +70,34 @@ SELECT sku, strftime(processed_at, '%Y-%m') AS year_month, count(*) AS lines, CA
   CAST(sum(revenue - quantity * cost_now) AS DECIMAL(22,2)) AS margin,
   CAST(sum(revenue - quantity * cost_then) AS DECIMAL(22,2)) AS margin_at_sale
 FROM costed GROUP BY ALL"""
+
+ORDER_LINE_CHANGES_SQL = f"""
+WITH valid AS (SELECT * FROM ({judged_sql('orders')}) WHERE reason_path IS NULL),
+loads AS (SELECT load_id, lead(load_id) OVER (ORDER BY load_id) AS next_load FROM (SELECT DISTINCT load_id FROM order_feed)),
+states AS (
+  SELECT l.load_id, l.next_load, v.payload,
+    row_number() OVER (PARTITION BY l.load_id, v.gid ORDER BY v.load_id DESC, v.record_no DESC) AS age
+  FROM loads l JOIN valid v ON v.load_id <= l.load_id),
+nodes AS (
+  SELECT load_id, next_load, payload->>'$.id' AS order_gid, unnest(from_json(payload->'$.lineItems.edges', '["JSON"]'))->'$.node' AS n
+  FROM states WHERE age = 1),
+lines AS (
+  SELECT load_id, next_load, order_gid, n->>'$.id' AS line_item_gid, n->>'$.title' AS title, CAST(n->>'$.quantity' AS INT) AS quantity,
+    n->>'$.sku' AS sku, n->>'$.product.id' AS product_gid,
+    CAST(n->>'$.originalUnitPriceSet.shopMoney.amount' AS DECIMAL(12,2)) AS unit_price
+  FROM nodes),
+counted AS (
+  SELECT load_id, * EXCLUDE (load_id, next_load), 1 AS copies FROM lines
+  UNION ALL SELECT next_load, * EXCLUDE (load_id, next_load), -1 FROM lines WHERE next_load IS NOT NULL)
+SELECT load_id, order_gid, line_item_gid, title, quantity, sku, product_gid, unit_price, CAST(sum(copies) AS BIGINT) AS copies
+FROM counted GROUP BY ALL HAVING sum(copies) <> 0"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH sold AS (SELECT DISTINCT order_gid, product_gid FROM ({STG_ORDER_ITEMS_SQL}) WHERE product_gid IS NOT NULL),
+per AS (SELECT product_gid, count(*) AS n FROM sold GROUP BY ALL),
+pairs AS (
+  SELECT a.product_gid AS product_a, b.product_gid AS product_b, count(*) AS orders_together
+  FROM sold a JOIN sold b ON a.order_gid = b.order_gid AND a.product_gid < b.product_gid GROUP BY ALL)
+SELECT product_a, product_b, orders_together, pa.n AS orders_a, pb.n AS orders_b,
+  orders_together * CAST((SELECT count(DISTINCT order_gid) FROM sold) AS DOUBLE) / (CAST(pa.n AS DOUBLE) * pb.n) AS lift
+FROM pairs JOIN per pa ON pa.product_gid = product_a JOIN per pb ON pb.product_gid = product_b"""

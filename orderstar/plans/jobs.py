@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.timestamps import collected_instant
 from orderstar.operators import costs, intake, quality
-from orderstar.operators.current import latest_per_key
+from orderstar.operators.current import current_records, latest_per_key
 from orderstar.plans import loads
 from orderstar.plans.erp import ERP_ENTITY, stored_bookmark
 from orderstar.plans.model import DEFAULT_AS_OF, StarModel
 from orderstar.plans.rebuild import write_star
 from orderstar.plans.warehouse import Warehouse, committed_bookmarks, fold_audit
+from orderstar.schemas import RAW_RECORDS
 from orderstar.session import ensure_session, fresh_dir
 from orderstar.sources import erp
-from orderstar.sources.feeds import ENTITIES, read_feeds
+from orderstar.sources.feeds import ENTITIES, FEED_COLUMNS, read_feeds
 from orderstar.sources.tables import read_table
 
 
@@ -123,6 +124,23 @@ def run_quality_report(spark: SparkSession, folder: str) -> list[tuple[str, int]
     return counts
 
 
+def rebuild_with_quarantine(spark: SparkSession, wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Rebuild and publish a warehouse from its raw tables as a run of its own; returns the records set aside."""
+    run = (wh.raw_records().agg(F.max("load_id")).first()[0] or 0) + 1
+    nothing = spark.createDataFrame([], RAW_RECORDS).select(*FEED_COLUMNS)
+    result = loads.run_load(spark, wh, nothing, run, wh.erp_costs(), full=True, as_of=as_of, archive=False,
+                            move_bookmarks=False, quarantine=True)
+    return spark.read.parquet(wh.build_path(result.build, "raw.quarantine"))
+
+
+def quarantine_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that would break the warehouse, with the reason; all others are rebuilt, checked and published."""
+    wh = _warehouse(spark, "quarantine")
+    wh.write_raw(current_records(StarModel(spark, folder).validated))
+    wh.write_erp_costs(_erp_table(spark, folder))
+    return rebuild_with_quarantine(spark, wh)
+
+
 def reject_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Append every invalid feed line to a dead-letter table per load; rows read back."""
     wh = _warehouse(spark, "rejects")

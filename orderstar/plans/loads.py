@@ -30,6 +30,7 @@ from orderstar.operators import intake, merge, quality
 from orderstar.operators.current import latest_per_key
 from orderstar.operators.validate import validate_records
 from orderstar.plans.model import DEFAULT_AS_OF
+from orderstar.plans.quarantine import set_aside
 from orderstar.plans.rebuild import rebuild_from
 from orderstar.plans.warehouse import Warehouse, committed_bookmarks
 from orderstar.sources.feeds import ENTITIES, LOAD_ORDER
@@ -79,11 +80,12 @@ def archive_records(records: DataFrame, path: str) -> None:
 
 
 def rebuild(spark: SparkSession, wh: Warehouse, build: str, erp_costs: DataFrame,
-            as_of: dt.date = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+            as_of: dt.date = DEFAULT_AS_OF, quarantine: bool = False) -> dict[str, DataFrame]:
     """Rebuild the ten star-schema tables from the whole raw state; returns them as written.
 
     Orders that arrived by webhook take part: per order the write made last wins.
     The winning records are written first, as the build's table ``raw.current``.
+    With ``quarantine``, records that would stop the build are set aside in ``raw.quarantine``.
     """
     raw = wh.raw_records()
     current = latest_per_key(raw, ["entity", "gid"], ["load_id", "record_no"],
@@ -95,9 +97,11 @@ def rebuild(spark: SparkSession, wh: Warehouse, build: str, erp_costs: DataFrame
     hooks = wh.webhook_orders().select(
         "order_gid", F.lit("webhook").alias("source"), "load_id", F.col("received_at").alias("written_at"),
         F.col("seq").alias("arrival"), "payload", F.lit(None).cast("timestamp").alias("record_updated_at"))
-    orders = merge.merge_feeds(batch, hooks).select(F.lit("orders").alias("entity"), F.col("order_gid").alias("gid"), "payload", "source")
-    others = current.filter(F.col("entity") != "orders").select("entity", "gid", "payload", F.lit("batch").alias("source"))
+    orders = merge.merge_feeds(batch, hooks).select(F.lit("orders").alias("entity"), F.col("order_gid").alias("gid"), "load_id", "payload", "source")
+    others = current.filter(F.col("entity") != "orders").select("entity", "gid", "load_id", "payload", F.lit("batch").alias("source"))
     current = wh.write_build(build, {"raw.current": others.unionByName(orders)})["raw.current"]
+    if quarantine:
+        current = set_aside(wh, build, current, as_of)
     return rebuild_from(spark, wh, build, current=current, erp_costs=erp_costs, as_of=as_of)
 
 
@@ -108,11 +112,12 @@ def run_gates(tables: dict[str, DataFrame]) -> list[tuple[str, int]]:
 
 def run_load(spark: SparkSession, wh: Warehouse, lines: DataFrame, load_id: int, erp_costs: DataFrame,
              full: bool = False, as_of: dt.date = DEFAULT_AS_OF, archive: bool = True,
-             move_bookmarks: bool = True) -> RunResult:
+             move_bookmarks: bool = True, quarantine: bool = False) -> RunResult:
     """One batch run over ``lines`` (feed rows of any of the three entities).
 
     ``move_bookmarks=False`` is for lines from elsewhere than the feeds, which say
-    nothing about how far the feeds were read.
+    nothing about how far the feeds were read. ``quarantine=True`` publishes the
+    rest when some records would stop the build.
     """
     wh.append_audit([(load_id, "start", "RUNNING", _now(), None, None, None, None, None)])
     old = dict.fromkeys(ENTITIES) | ({} if full else current_bookmarks(wh))
@@ -140,7 +145,7 @@ def run_load(spark: SparkSession, wh: Warehouse, lines: DataFrame, load_id: int,
         if archive:
             archive_records(kept.withColumn("load_id", F.lit(load_id).cast("long")), wh.path("archive"))
 
-        tables = rebuild(spark, wh, build, erp_costs, as_of)
+        tables = rebuild(spark, wh, build, erp_costs, as_of, quarantine)
         quality.require_clean(run_gates(tables))
         failure = None
     except Exception as exc:  # audited below; anything but a rejected build is then raised again

@@ -6,12 +6,18 @@ rows, so they number nothing and look nothing up that they do not show.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderstar.operators import facts, reports, staging
+from orderstar.operators import baskets, facts, forecast, reports, staging
 from orderstar.plans.model import StarModel
+from orderstar.plans.warehouse import written_table
 from orderstar.sources import erp
 
+# Sales before this instant are the history of the demand forecast.
+FORECAST_FROM = dt.datetime(2026, 4, 20, tzinfo=dt.timezone.utc)
+
 
 def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and revenue per calendar month."""
@@ -123,3 +129,15 @@ def sku_margin_trend(spark: SparkSession, folder: str) -> DataFrame:
     m = StarModel(spark, folder)
     changes = erp.as_instants(erp.read_cost_log(spark, folder))
     return reports.sku_margin_trend(staging.sold_lines(m.current("orders")), changes, m.dim_inventory)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that sell in the same order, and how much more often than by chance."""
+    return baskets.bought_together(written_table(spark, "baskets", baskets.baskets(StarModel(spark, folder).current("orders"))))
+
+
+def sku_demand_forecast(spark: SparkSession, folder: str, cut_off: dt.datetime = FORECAST_FROM) -> DataFrame:
+    """Units of each SKU expected in the four weeks from ``cut_off``, beside the stock on hand, to reorder in time."""
+    sold = staging.sold_lines(StarModel(spark, folder).current("orders"))
+    stock = forecast.stock_at(erp.as_instants(erp.read_cost_log(spark, folder)), cut_off)
+    return forecast.demand_forecast(written_table(spark, "units", forecast.units_by_period(sold, cut_off)), stock)

@@ -42,6 +42,8 @@ PAIRS = {
     "revenue_restatements": (history.revenue_restatements, HS.REVENUE_RESTATEMENTS_SQL),
     "reject_resolution": (history.reject_resolution, HS.REJECT_RESOLUTION_SQL),
     "gate_offenders": (gates.gate_offenders, HS.GATE_OFFENDERS_SQL),
+    "order_line_changes": (history.order_line_changes, HS.ORDER_LINE_CHANGES_SQL),
+    "products_bought_together": (reporting.products_bought_together, HS.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "sku_margin_trend": (reporting.sku_margin_trend, HS.SKU_MARGIN_TREND_SQL),
 }
 
