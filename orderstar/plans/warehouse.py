@@ -12,13 +12,15 @@ Layout under the warehouse root::
     control/audit/                        start and finish rows of every run
     control/watermarks/                   bookmark rows, which count once their run succeeded
     control/erp_costs/                    versions of the ERP cost table, the newest is current
+    control/numbers/                      one empty file per commit number
 
 The raw records of a load count, for all entities at once, when its commit is
 written: a load that stops half-way leaves readers the old state, and a repeated
 one replaces exactly what it wrote before; only its rejects are added again. Raw
 rows are never deleted. A build counts only once its run's audit row says SUCCESS:
 ``published`` reads the newest such build. Every run writes a build of its own,
-so repeating a load never touches what readers see.
+so repeating a load never touches what readers see. What is newest follows the
+numbers of commits, each of which only one run can take, never a host's clock.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,15 +36,17 @@ from orderstar.schemas import ERP_COSTS
 from orderstar.session import ensure_session, fresh_dir
 
 AUDIT_SCHEMA = ("load_id bigint, event string, status string, at timestamp, rows_extracted bigint, "
-                "rows_loaded bigint, rows_rejected bigint, error string, build string")
-WATERMARK_SCHEMA = "entity string, last_updated_at timestamp, load_id bigint, at timestamp"
+                "rows_loaded bigint, rows_rejected bigint, error string, build string, number bigint")
+WATERMARK_SCHEMA = "entity string, last_updated_at timestamp, load_id bigint, at timestamp, number bigint"
 RAW_SCHEMA = ("gid string, record_no bigint, extracted_at timestamp, updated_at timestamp, "
               "payload string, entity string, load_id bigint")
 RAW_COLUMNS = [column.split()[0] for column in RAW_SCHEMA.split(", ")]
 WEBHOOK_ORDER_SCHEMA = "order_gid string, seq bigint, received_at timestamp, payload string, load_id bigint"
 COMMIT_SCHEMA = "number bigint, load_id bigint, version string"
-VERSION_SCHEMA = "version string, at timestamp"
+VERSION_SCHEMA = "version string, at timestamp, number bigint"
 REJECT_SCHEMA = "reject_id bigint, entity string, payload string, reason string, load_id bigint"
+#: Orders control rows; those written before commits were numbered come first, by time.
+COMMIT_ORDER = ["number", "at"]
 
 
 class Warehouse:
@@ -63,6 +68,23 @@ class Warehouse:
                 return self.spark.createDataFrame([], schema)
             raise
 
+    def take_number(self) -> int:
+        """A commit number above all taken so far; its file can be created only once."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        folder = hadoop.Path(self.path("control/numbers"))
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        files.mkdirs(folder)
+        number = max((int(file.getPath().getName()) for file in files.listStatus(folder)), default=0)
+        while True:
+            number += 1
+            taken = hadoop.Path(folder, str(number))
+            try:
+                files.create(taken, False).close()
+                return number
+            except Py4JJavaError:
+                if not files.exists(taken):
+                    raise
+
     # raw layer
     def raw_records(self) -> DataFrame:
         """The records of all committed loads, each by its newest commit."""
@@ -83,9 +105,9 @@ class Warehouse:
 
     def commit_raw(self, version: str, loads: list[int]) -> None:
         """Make staged loads count, all of them with one file."""
-        last = self._read("control/raw_commits", COMMIT_SCHEMA).agg(F.max("number")).first()[0] or 0
-        rows = [(last + 1, load_id, version) for load_id in loads]
-        if rows:
+        if loads:
+            number = self.take_number()
+            rows = [(number, load_id, version) for load_id in loads]
             self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("control/raw_commits"))
 
     def write_raw(self, records: DataFrame) -> None:
@@ -106,7 +128,7 @@ class Warehouse:
 
     def erp_costs(self) -> DataFrame:
         """The current version of the cost table."""
-        newest = self._read("control/erp_costs", VERSION_SCHEMA).agg(F.max_by("version", "at")).first()[0]
+        newest = self._read("control/erp_costs", VERSION_SCHEMA).agg(F.max_by("version", F.struct(*COMMIT_ORDER))).first()[0]
         if newest is None:
             return self.spark.createDataFrame([], ERP_COSTS)
         return self._read(f"raw/erp_costs/{newest}", ERP_COSTS)
@@ -117,7 +139,7 @@ class Warehouse:
         costs.select("sku", "unit_cost", "on_hand", "erp_updated_at").write.parquet(
             self.path("raw/erp_costs", version))
         now = dt.datetime.now(dt.timezone.utc)
-        self.spark.createDataFrame([(version, now)], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(
+        self.spark.createDataFrame([(version, now, self.take_number())], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.path("control/erp_costs"))
 
     def webhook_orders(self) -> DataFrame:
@@ -129,7 +151,8 @@ class Warehouse:
         return self._read("control/audit", AUDIT_SCHEMA)
 
     def append_audit(self, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        number = self.take_number()
+        self.spark.createDataFrame([(*row, number) for row in rows], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.path("control/audit"))
 
     def watermark_rows(self) -> DataFrame:
@@ -137,7 +160,8 @@ class Warehouse:
 
     def append_watermarks(self, rows: list[tuple]) -> None:
         if rows:
-            self.spark.createDataFrame(rows, WATERMARK_SCHEMA).coalesce(1).write.mode("append").parquet(
+            number = self.take_number()
+            self.spark.createDataFrame([(*row, number) for row in rows], WATERMARK_SCHEMA).coalesce(1).write.mode("append").parquet(
                 self.path("control/watermarks"))
 
     # builds
@@ -154,7 +178,7 @@ class Warehouse:
 
     def published(self, table: str) -> DataFrame | None:
         """A staging or curated table of the newest successful build; None before the first one."""
-        newest = succeeded(self.audit_rows()).agg(F.max_by("build", "at")).first()[0]
+        newest = succeeded(self.audit_rows()).agg(F.max_by("build", F.struct(*COMMIT_ORDER))).first()[0]
         return None if newest is None else self.spark.read.parquet(self.build_path(newest, table))
 
 
@@ -182,7 +206,7 @@ def committed_bookmarks(watermarks: DataFrame, audit: DataFrame) -> DataFrame:
     counted = watermarks.filter(outside).unionByName(
         watermarks.filter(~outside).join(loads, "load_id", "left_semi"))
     latest = counted.groupBy("entity").agg(
-        F.max_by(F.struct("last_updated_at", "load_id"), F.struct("at", "load_id")).alias("w"))
+        F.max_by(F.struct("last_updated_at", "load_id"), F.struct(*COMMIT_ORDER, "load_id")).alias("w"))
     return latest.select("entity", F.col("w.last_updated_at").alias("last_updated_at"),
                          F.col("w.load_id").alias("set_by_load"))
 
@@ -192,7 +216,7 @@ def fold_audit(audit: DataFrame) -> DataFrame:
     ranked = audit.withColumn("_final", F.when(F.col("event") == "finish", 1).otherwise(0))
     latest = ranked.groupBy("load_id").agg(
         F.max_by(F.struct("status", "rows_extracted", "rows_loaded", "rows_rejected", "error"),
-                 F.struct("_final", "at")).alias("a"),
+                 F.struct("_final", *COMMIT_ORDER)).alias("a"),
         F.min(F.when(F.col("event") == "start", F.col("at"))).alias("started_at"),
         F.max(F.when(F.col("event") == "finish", F.col("at"))).alias("finished_at"))
     return latest.select("load_id", "a.status", "a.rows_extracted", "a.rows_loaded", "a.rows_rejected",

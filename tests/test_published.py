@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from orderstar.operators import intake
 from orderstar.plans import loads
-from orderstar.plans.warehouse import RAW_SCHEMA, WEBHOOK_ORDER_SCHEMA, Warehouse
+from orderstar.plans.warehouse import RAW_SCHEMA, WEBHOOK_ORDER_SCHEMA, Warehouse, fold_audit
 from orderstar.session import fresh_dir
 from tests.fixtures import FEED, feed_rows, money, order_records, shop_feed
 
@@ -39,6 +39,21 @@ def test_successful_build_is_published_with_webhook_orders(spark):
     assert loads.current_bookmarks(wh) == marks
 
 
+def test_the_newest_commit_counts_whatever_the_clocks_say(spark):
+    wh = Warehouse(spark, fresh_dir(spark, "clocks"))
+    numbers = [wh.take_number() for _ in range(3)]
+    assert numbers == [1, 2, 3]
+    for load, day in ((1, 9), (2, 3)):  # the second run's host is days behind
+        at = dt.datetime(2026, 5, day, tzinfo=dt.timezone.utc)
+        wh.write_build(f"build-{load}", {"staging.orders": spark.range(load)})
+        wh.append_watermarks([("orders", dt.datetime(2026, 4, load, tzinfo=dt.timezone.utc), load, at)])
+        wh.append_audit([(load, "finish", "SUCCESS", at, 1, 1, 0, None, f"build-{load}")])
+        wh.append_audit([(7, "finish", "FAILED" if load == 1 else "SUCCESS", at, 1, 1, 0, None, "build-1" if load == 1 else "build-2")])
+    assert wh.published("staging.orders").count() == 2
+    assert loads.current_bookmarks(wh) == {"orders": dt.datetime(2026, 4, 2, tzinfo=dt.timezone.utc)}
+    assert {r.load_id: r.status for r in fold_audit(wh.audit_rows()).collect()} == {1: "SUCCESS", 2: "SUCCESS", 7: "SUCCESS"}
+
+
 def test_a_load_counts_with_all_entities_or_not_at_all(spark):
     wh = Warehouse(spark, fresh_dir(spark, "commits"))
     rows = lambda load, *payloads: spark.createDataFrame(
