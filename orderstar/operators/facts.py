@@ -3,7 +3,8 @@
 Lookups into dimensions are plain left joins: unmatched rows keep a NULL key.
 Adaptive execution turns them into broadcast joins when the dimension's
 measured size allows and splits the partition of a hot key (the wholesale
-customer) otherwise. Rows without a key are dealt to all partitions.
+customer) otherwise. Rows without a key are dealt to all partitions. Rebuilds,
+which read written rows, find the hot keys first and deal their rows out, too.
 """
 
 from __future__ import annotations
@@ -16,6 +17,10 @@ from orderstar.operators.ordering import PLACE, in_order, numbered, ordered_inde
 from orderstar.schemas import MONEY_TYPE, SUM_TYPE
 
 ORDER_SEQUENCE = ["processed_at", "order_gid"]
+#: Rows of one key beyond this part of a task's share are dealt out.
+PARTS_PER_TASK = 4
+#: Keys with fewer rows than this are never dealt out.
+HOT_ROWS = 10_000
 
 
 def customer_order_seq(stg_orders: DataFrame, ranges: int | None = None) -> DataFrame:
@@ -43,30 +48,53 @@ def priced_lines(stg_items: DataFrame) -> DataFrame:
     return stg_items.withColumn("line_revenue", (F.col("quantity") * F.col("unit_price")).cast(MONEY_TYPE))
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, *row_id: str) -> DataFrame:
+def hot_keys(rows: DataFrame, key: str, least: int = HOT_ROWS) -> DataFrame:
+    """Values of ``key`` with an outsized share of the rows, and over how many ``parts`` to deal each.
+
+    A part holds at most a fraction of what a shuffle task gets on average, so
+    there are at most ``PARTS_PER_TASK`` hot keys for each task: few enough to
+    broadcast whatever the data. ``rows`` are read twice.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.greatest(F.ceil(rows.agg(F.count("*")).scalar() / (tasks * PARTS_PER_TASK)), F.lit(least))
+    counts = rows.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("hot_key")).agg(F.count("*").alias("n"))
+    return counts.filter(F.col("n") > share).select("hot_key", F.ceil(F.col("n") / share).cast("int").alias("parts"))
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, *row_id: str, hot: DataFrame | None = None) -> DataFrame:
     """``rows`` with the other columns of ``table`` at the same ``key``, NULL where there is none.
 
     A NULL key matches nothing; a hash of ``row_id`` stands in for it, so that
-    such rows do not all meet in one task.
+    such rows do not all meet in one task. Rows of ``hot`` keys (see
+    ``hot_keys``) are dealt over parts, each of which meets its own copy of the table's row.
     """
     stand_in = F.xxhash64(*row_id).cast(rows.schema[key].dataType)
     met = (F.coalesce(F.col(key), stand_in) == F.col("_key")) & F.col(key).isNotNull()
-    return rows.join(table.withColumnRenamed(key, "_key"), met, "left").drop("_key")
+    table = table.withColumnRenamed(key, "_key")
+    if hot is not None:
+        part = F.coalesce(F.pmod(F.xxhash64(*row_id), F.col("parts")), F.lit(0)).cast("int")
+        rows = rows.join(F.broadcast(hot), F.col(key) == F.col("hot_key"), "left").withColumn("_part", part).drop("hot_key", "parts")
+        every_part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
+        table = table.join(F.broadcast(hot), F.col("_key") == F.col("hot_key"), "left").withColumn("_copy", every_part).drop("hot_key", "parts")
+        met = met & (F.col("_part") == F.col("_copy"))
+    return rows.join(table, met, "left").drop("_key", "_part", "_copy")
 
 
-def keyed_orders(stg_orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def keyed_orders(stg_orders: DataFrame, dim_customer: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Staged orders with their UTC date and customer key, without sequences or sums."""
-    return lookup(dated_orders(stg_orders), dim_customer.select("customer_gid", "customer_key"), "customer_gid", "order_gid")
+    return lookup(dated_orders(stg_orders), dim_customer.select("customer_gid", "customer_key"), "customer_gid", "order_gid", hot=hot)
 
 
-def fact_orders(stg_orders: DataFrame, dim_customer: DataFrame, ranges: int | None = None) -> DataFrame:
+def fact_orders(stg_orders: DataFrame, dim_customer: DataFrame, ranges: int | None = None, written: bool = False) -> DataFrame:
     """Order-grain fact with customer key, date key, sequence and running revenue.
 
-    The orders are put in order once, for both.
+    The orders are put in order once, for both. ``written`` says that ``stg_orders``
+    are a written table, cheap enough to look for hot customers in.
     """
     placed = in_order(stg_orders, ORDER_SEQUENCE, ranges)
     ran = running_sum(placed, "total_amount", "running_revenue")
-    return keyed_orders(numbered(placed, "customer_order_seq", ["customer_gid"], rows=ran), dim_customer).select(
+    return keyed_orders(numbered(placed, "customer_order_seq", ["customer_gid"], rows=ran), dim_customer,
+                        hot_keys(stg_orders, "customer_gid") if written else None).select(
         "order_gid", "order_name", "processed_at", "date_key", "customer_key", "currency", "subtotal_amount", "total_amount",
         "customer_order_seq", F.col("running_revenue").cast(SUM_TYPE).alias("running_revenue"))
 
@@ -78,15 +106,17 @@ def line_measures(quantity, unit_price, unit_cost):
     return (revenue.cast(MONEY_TYPE), cost.cast(MONEY_TYPE), (revenue - cost).cast(MONEY_TYPE))
 
 
-def fact_order_items(stg_items: DataFrame, dim_product: DataFrame, dim_inventory: DataFrame) -> DataFrame:
+def fact_order_items(stg_items: DataFrame, dim_product: DataFrame, dim_inventory: DataFrame, written: bool = False) -> DataFrame:
     """Line-grain fact: product key, current ERP cost by exact SKU, line measures.
 
     A NULL SKU or product never matches; cost is today's, not the one at order time.
+    Hot products and SKUs are looked for if ``stg_items`` are a ``written`` table.
     """
     products = dim_product.select("product_gid", "product_key")
     costs = dim_inventory.select("sku", "unit_cost")
     line = ("order_gid", "line_item_gid")
-    joined = lookup(lookup(stg_items, products, "product_gid", *line), costs, "sku", *line)
+    hot = {key: hot_keys(stg_items, key) if written else None for key in ("product_gid", "sku")}
+    joined = lookup(lookup(stg_items, products, "product_gid", *line, hot=hot["product_gid"]), costs, "sku", *line, hot=hot["sku"])
     revenue, cost, margin = line_measures(F.col("quantity"), F.col("unit_price"), F.col("unit_cost"))
     return joined.select(
         "line_item_gid", "order_gid", "product_key", "title", "sku", "quantity", "unit_price",

@@ -47,9 +47,9 @@ def write_star(model: StarModel, wh: Warehouse, build: str) -> dict[str, DataFra
         "curated.dim_customer": dimensions.dim_customer(customers, model.ranges),
     })
     fact_tables = _write_layer(wh, build, {
-        "curated.fact_orders": facts.fact_orders(orders, dims["curated.dim_customer"], model.ranges),
+        "curated.fact_orders": facts.fact_orders(orders, dims["curated.dim_customer"], model.ranges, written=True),
         "curated.fact_order_items": facts.fact_order_items(items, dims["curated.dim_product"],
-                                                           staged["curated.dim_inventory"]),
+                                                           staged["curated.dim_inventory"], written=True),
     })
     return {**staged, **dims, **fact_tables}
 
