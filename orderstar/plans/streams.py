@@ -12,18 +12,15 @@ from orderstar.streaming import webhook_stream as W
 
 
 def _source(folder: str) -> str:
-    return folder.rstrip("/")
-
-
-GLOB = f"{DELIVERY_TABLE}.parquet"
+    """The delivery table as a pattern: a stream takes it whether it is one file or a folder of files."""
+    return f"{folder.rstrip('/')}/{{{DELIVERY_TABLE}.parquet}}"
 
 
 def delivery_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries read as a checkpointed stream and landed unchanged; the landing read back."""
     ensure_session(spark)
     root = fresh_dir(spark, "delivery-stream")
-    q = W.copy_stream(spark, _source(folder), f"{root}/deliveries", f"{root}/_checkpoint",
-                      file_glob=GLOB)
+    q = W.copy_stream(spark, _source(folder), f"{root}/deliveries", f"{root}/_checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{root}/deliveries")
 
@@ -32,7 +29,7 @@ def ingest(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SECRET) ->
     """Run the ingestion stream over a folder's deliveries; its sink."""
     ensure_session(spark)
     root = fresh_dir(spark, "webhook-ingest")
-    W.start_ingest(spark, _source(folder), root, secret, file_glob=GLOB).awaitTermination()
+    W.start_ingest(spark, _source(folder), root, secret).awaitTermination()
     return W.WebhookSink(spark, root)
 
 
@@ -49,5 +46,5 @@ def hourly_delivery_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_deliveries(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SECRET) -> DataFrame:
     """Authorized deliveries that are not redeliveries of an event id seen before, by a stream with keyed state."""
     root = fresh_dir(ensure_session(spark), "first-deliveries")
-    first_deliveries.follow(spark, _source(folder), root, secret, file_glob=GLOB)
+    first_deliveries.follow(spark, _source(folder), root, secret)
     return first_deliveries.first_deliveries(spark, root)

@@ -28,15 +28,12 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return with_headers_filled(read_table(spark, folder, DELIVERY_TABLE))
 
 
-def stream_deliveries(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                      file_glob: str | None = None) -> DataFrame:
-    """Deliveries landed as Parquet files in the folder ``path``, read as a stream with a fixed schema.
+def stream_deliveries(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Deliveries landed as Parquet files in the folder, or folders, that ``path`` names, read as a stream with a fixed schema.
 
-    ``file_glob`` limits the files taken (e.g. one table's file in a landing folder).
+    A pattern may also match single files (e.g. one table's file in a landing folder).
     """
     reader = spark.readStream.schema(DELIVERY_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return with_headers_filled(reader.parquet(path))

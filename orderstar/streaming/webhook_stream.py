@@ -99,15 +99,14 @@ def process_batch(sink: WebhookSink, deliveries: DataFrame, batch_id: int, secre
 
 
 def start_ingest(spark: SparkSession, source: str, root: str, secret: bytes,
-                 max_files_per_trigger: int | None = None, available_now: bool = True,
-                 file_glob: str | None = None):
+                 max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the ingestion stream over Parquet deliveries landing under ``source``.
 
     The checkpoint lives under ``root``; restarting with the same ``root``
     resumes after the last committed micro-batch.
     """
     sink = WebhookSink(spark, root)
-    stream = stream_deliveries(spark, source, max_files_per_trigger, file_glob)
+    stream = stream_deliveries(spark, source, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(lambda df, bid: process_batch(sink, df, bid, secret))
               .option("checkpointLocation", sink.path("_checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -133,9 +132,9 @@ def hourly_outcomes(sink: WebhookSink) -> DataFrame:
 
 
 def copy_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                max_files_per_trigger: int | None = None, file_glob: str | None = None):
+                max_files_per_trigger: int | None = None):
     """Land a delivery stream unchanged (headers filled) into Parquet with a checkpoint."""
-    stream = stream_deliveries(spark, source, max_files_per_trigger, file_glob)
+    stream = stream_deliveries(spark, source, max_files_per_trigger)
     q = (stream.writeStream.format("parquet").option("path", target)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return q

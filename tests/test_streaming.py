@@ -93,3 +93,19 @@ def test_landed_deliveries_give_the_batch_answer(spark, data_dir):
     assert sorted(streams.dedup_deliveries(spark, folder).collect()) == sorted(out.collect())
     landed = streams.delivery_stream(spark, folder)
     assert landed.exceptAll(read_deliveries(spark, folder)).count() == 0 and landed.count() == read_deliveries(spark, folder).count()
+
+
+def _landing_in_parts(spark) -> str:
+    """A landing folder whose delivery table is a folder of files; the three deliveries are made up, two share an id."""
+    folder, body = tempfile.mkdtemp(prefix="run-"), b'{"id": 71}'
+    signature = base64.b64encode(hmac.new(DEFAULT_SECRET, body, "sha256").digest()).decode()
+    rows = [(seq, dt.datetime(2026, 5, 1), bytearray(body), signature, event, None) for seq, event in ((1, "a"), (2, "a"), (3, None))]
+    spark.createDataFrame(rows, DELIVERY_SCHEMA).repartition(3, "seq").write.parquet(f"{folder}/deliveries.parquet")
+    return folder
+
+
+def test_redeliveries_are_skipped_in_a_table_of_several_files(spark):
+    folder = _landing_in_parts(spark)
+    assert sorted(map(tuple, streams.dedup_deliveries(spark, folder).collect())) == [(1, "a"), (3, "")]
+    hours = streams.hourly_delivery_outcomes(spark, folder).collect()
+    assert {r["outcome"]: r["deliveries"] for r in hours} == {"duplicate": 1, "validation_reject": 2}
