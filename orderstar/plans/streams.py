@@ -22,7 +22,7 @@ def delivery_stream(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "delivery-stream")
     q = W.copy_stream(spark, _source(folder), f"{root}/deliveries", f"{root}/_checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/deliveries")
+    return spark.read.schema(W.DELIVERY_SCHEMA).parquet(f"{root}/deliveries")
 
 
 def ingest(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SECRET) -> W.WebhookSink:

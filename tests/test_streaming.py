@@ -109,3 +109,9 @@ def test_redeliveries_are_skipped_in_a_table_of_several_files(spark):
     assert sorted(map(tuple, streams.dedup_deliveries(spark, folder).collect())) == [(1, "a"), (3, "")]
     hours = streams.hourly_delivery_outcomes(spark, folder).collect()
     assert {r["outcome"]: r["deliveries"] for r in hours} == {"duplicate": 1, "validation_reject": 2}
+
+
+def test_every_delivery_of_several_files_is_landed(spark):
+    landed = streams.delivery_stream(spark, _landing_in_parts(spark))
+    assert sorted((r["seq"], bytes(r["body"]), r["event_id"], r["topic"]) for r in landed.collect()) == [
+        (1, b'{"id": 71}', "a", ""), (2, b'{"id": 71}', "a", ""), (3, b'{"id": 71}', "", "")]
