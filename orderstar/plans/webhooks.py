@@ -25,6 +25,15 @@ def outcomes(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SECRET) -
     return webhooks.delivery_outcomes(read_deliveries(spark, folder), secret)
 
 
+def judged(spark: SparkSession, folder: str, secret: bytes, *columns: str) -> DataFrame:
+    """The named columns of the outcomes, written once and read back.
+
+    Filters on an outcome then read a column. On unwritten rows Spark would put the
+    whole parse into the filter, once for each place that uses a parsed value.
+    """
+    return written_table(spark, "judged_deliveries", outcomes(spark, folder, secret).select(*columns))
+
+
 def verify_signature(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SECRET) -> DataFrame:
     """Whether each delivery's signature is the HMAC of its exact body."""
     ensure_session(spark)
@@ -103,5 +112,5 @@ def webhook_to_star(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SE
 
 def webhook_latency(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SECRET) -> DataFrame:
     """Hours between an order's change and its webhook per topic and month, to see how late raw orders are."""
-    delays = written_table(spark, "delays", webhooks.arrival_delays(outcomes(spark, folder, secret)))
-    return webhooks.delay_summary(delays)
+    delivered = judged(spark, folder, secret, "topic", "received_at", "updated_at", "outcome")
+    return webhooks.delay_summary(webhooks.arrival_delays(delivered))
