@@ -34,6 +34,10 @@ BODY_FIELDS = ", ".join(f"`{n}`: variant" for n in (
     "id", "admin_graphql_api_id", "name", "created_at", "processed_at", "updated_at",
     "currency", "total_price", "subtotal_price", "customer", "line_items"))
 
+#: What ``normalize_orders`` gives for an order, and ``canonical_record`` writes.
+ORDER_FIELDS = ("order_gid", "order_name", "created_at", "processed_at", "updated_at", "currency", "total_amount",
+                "subtotal_amount", "customer_gid", "line_nodes")
+
 LINE_FIELDS = ("id", "admin_graphql_api_id", "title", "quantity", "sku", "price", "product_id")
 
 

@@ -84,8 +84,9 @@ def event_ledger(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SECRE
 
 def _writes(spark: SparkSession, folder: str, secret: bytes):
     m = StarModel(spark, folder)
-    batch = merge.batch_writes(m.judged("orders"))
-    hooks = merge.webhook_writes(webhooks.processed_orders(outcomes(spark, folder, secret)))
+    batch = merge.batch_writes(written_table(spark, "judged_orders", m.judged("orders")))
+    hooks = merge.webhook_writes(webhooks.processed_orders(judged(
+        spark, folder, secret, "seq", "received_at", "outcome", *webhooks.ORDER_FIELDS)))
     return m, batch, hooks
 
 
