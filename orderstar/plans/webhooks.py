@@ -48,7 +48,8 @@ def delivery_outcomes(spark: SparkSession, folder: str, secret: bytes = DEFAULT_
 
 def parse_rejects(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SECRET) -> DataFrame:
     """Authorized new deliveries whose body is not an order-shaped JSON object, as written."""
-    return written_table(spark, "parse_rejects", webhooks.parse_rejects(outcomes(spark, folder, secret)))
+    return written_table(spark, "parse_rejects", webhooks.parse_rejects(
+        judged(spark, folder, secret, "seq", "raw_text", "parse_error", "outcome")))
 
 
 def webhook_rejects(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SECRET) -> DataFrame:
