@@ -11,7 +11,8 @@ from orderstar.plans import model, warehouse, webhooks
 from orderstar.sources.deliveries import DELIVERY_SCHEMA
 from tests.fixtures import gid, shop_feed
 
-QUERIES = [("webhook_latency", 1), ("stale_webhook_overwrites", 1), ("parse_rejects", 1), ("merge_feeds", 4)]
+QUERIES = [("webhook_latency", 1), ("stale_webhook_overwrites", 1), ("parse_rejects", 1), ("merge_feeds", 4),
+           ("webhook_to_star", 4)]
 
 
 @pytest.fixture(scope="module")
