@@ -54,7 +54,7 @@ def parse_rejects(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SECR
 
 def webhook_rejects(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SECRET) -> DataFrame:
     """All rejected deliveries, parse and validation."""
-    return webhooks.webhook_rejects(outcomes(spark, folder, secret))
+    return webhooks.webhook_rejects(judged(spark, folder, secret, "seq", "order_gid", "reason_path", "outcome"))
 
 
 def normalize_order(spark: SparkSession, folder: str) -> DataFrame:
