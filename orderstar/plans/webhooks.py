@@ -80,7 +80,8 @@ def normalize_line_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_ledger(spark: SparkSession, folder: str, secret: bytes = DEFAULT_SECRET) -> DataFrame:
     """The event ledger after all deliveries: first handled delivery per event id, as written."""
-    return written_table(spark, "event_ledger", webhooks.event_ledger(outcomes(spark, folder, secret)))
+    return written_table(spark, "event_ledger", webhooks.event_ledger(
+        judged(spark, folder, secret, "ledger_id", "seq", "topic", "order_gid", "outcome")))
 
 
 def _writes(spark: SparkSession, folder: str, secret: bytes):

@@ -12,7 +12,7 @@ from orderstar.sources.deliveries import DELIVERY_SCHEMA
 from tests.fixtures import gid, shop_feed
 
 QUERIES = [("webhook_latency", 1), ("stale_webhook_overwrites", 1), ("parse_rejects", 1), ("merge_feeds", 4),
-           ("webhook_to_star", 4), ("webhook_rejects", 1)]
+           ("webhook_to_star", 4), ("webhook_rejects", 1), ("event_ledger", 2)]
 
 
 @pytest.fixture(scope="module")
