@@ -38,3 +38,15 @@ def test_global_running_sum_over_ranges(spark):
         total += r["v"] or 0
         assert r["n"] == r["t"] + 1
         assert (r["running"] or 0) == total
+
+
+def test_columns_of_a_group_come_with_its_numbers(spark):
+    rows = [("hot" if i % 2 else [None, "a", "b"][i % 3], i) for i in range(200)]
+    placed = in_order(spark.createDataFrame(rows, "g string, t int"), ["t"], ranges=9)
+    keys = spark.createDataFrame([("hot", 1), ("a", 2), ("unused", 3)], "g string, key int")
+    seen, want = {}, []
+    for group, t in rows:
+        seen[group] = seen.get(group, 0) + 1
+        want.append((t, group, seen[group], {"hot": 1, "a": 2}.get(group)))
+    got = numbered(placed, "n", ["g"], groups=keys).select("t", "g", "n", "key").collect()
+    assert sorted(map(tuple, got), key=lambda r: r[0]) == want
